@@ -35,7 +35,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, 6)
+        return v
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dt.datetime):
@@ -65,4 +65,18 @@ def assert_same_bag(df, con, sql: str, ordered: bool = False) -> None:
         want = sorted(want, key=_key)
     assert len(got) == len(want), (len(got), len(want))
     for i, (a, b) in enumerate(zip(got, want)):
-        assert a == b, f"row {i}: spark {a} != duckdb {b}"
+        assert same_row(a, b), f"row {i}: spark {a} != duckdb {b}"
+
+
+def same_value(a, b, rel: float = 1e-9) -> bool:
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is b
+        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(same_value(x, y, rel) for x, y in zip(a, b))
+    return a == b
+
+
+def same_row(a, b) -> bool:
+    return len(a) == len(b) and all(same_value(x, y) for x, y in zip(a, b))
