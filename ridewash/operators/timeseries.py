@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from ridewash.functions import calendar as cal
 
-EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def epoch() -> Column:
+    """1970-01-01 00:00 as a wall-clock timestamp."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def epoch_micros(ts) -> Column:
     """Microseconds since 1970-01-01 00:00 of a wall-clock timestamp."""
-    return cal.elapsed_micros(EPOCH, F.col(ts) if isinstance(ts, str) else ts)
+    return cal.elapsed_micros(epoch(), F.col(ts) if isinstance(ts, str) else ts)
 
 
 def hour_index_floor(ts) -> Column:
@@ -32,7 +34,7 @@ def hour_index_ceil(ts) -> Column:
 
 def hour_start(index) -> Column:
     """Timestamp of an hour index."""
-    return F.timestamp_add("HOUR", index, EPOCH)
+    return F.timestamp_add("HOUR", index, epoch())
 
 
 def station_daily_departures(df: DataFrame, station: str = "start_station_name_3") -> DataFrame:

@@ -103,3 +103,18 @@ d AS (
   FROM u CROSS JOIN stations s),
 r AS (SELECT *, row_number() OVER (PARTITION BY rn ORDER BY km, station_id) AS k FROM d)
 SELECT ride_id, file_id, started_at, station_id AS nearest_station_id, km * 1000.0 AS distance_m FROM r WHERE k = 1"""
+
+
+def _unknown_sql() -> str:
+    from ridewash.plans.cleaning_sql import _first_pass, _second_pass
+
+    return f"""WITH {CLEANED_CTE},
+known AS (SELECT DISTINCT {_second_pass(_first_pass('station_name'))} AS name_3 FROM stations),
+uses AS (
+  SELECT start_station_name_3 AS name_3, 1 AS s, 0 AS e FROM cleaned
+  UNION ALL SELECT end_station_name_3, 0, 1 FROM cleaned)
+SELECT name_3, sum(s)::BIGINT AS start_uses, sum(e)::BIGINT AS end_uses FROM uses
+WHERE name_3 NOT IN (SELECT name_3 FROM known) GROUP BY name_3"""
+
+
+UNKNOWN_STATION_NAMES_SQL = _unknown_sql()
