@@ -50,17 +50,34 @@ def any_first_pass_match(c, rules: NameRules) -> Column:
     return out
 
 
-def strip_first_affix(c, rules: NameRules, longest_first: bool = False) -> Column:
-    """Apply the first matching first-pass rule once; unchanged if none matches.
+def first_affix_cut(c, rules: NameRules, longest_first: bool = False) -> Column:
+    """How much the first matching first-pass rule removes from ``c``.
 
-    The result is one ordered ``CASE WHEN`` over literal suffix and prefix
-    tests, so there is no regex and no Python evaluation.
+    A positive value is the length of a suffix to cut from the end, a
+    negative one the length of a prefix to cut from the start, 0 means no
+    rule matches.  Every branch yields an integer literal, which keeps the
+    generated code small enough for the JVM to compile to native code.
     """
     c = _col(c)
     out = None
     for r in rules.first_pass_order(longest_first):
-        out = F.when(matches(c, r), remove(c, r)) if out is None else out.when(matches(c, r), remove(c, r))
-    return c if out is None else out.otherwise(c)
+        v = F.lit(len(r.literal) if r.kind == "suffix" else -len(r.literal))
+        out = F.when(matches(c, r), v) if out is None else out.when(matches(c, r), v)
+    return F.lit(0) if out is None else out.otherwise(F.lit(0))
+
+
+def apply_cut(c, cut) -> Column:
+    """Cut ``cut`` characters from the end (positive) or start (negative) of ``c``."""
+    c, cut = _col(c), _col(cut)
+    return F.substring(c, F.lit(1) + F.greatest(-cut, F.lit(0)), F.length(c) - F.abs(cut))
+
+
+def strip_first_affix(c, rules: NameRules, longest_first: bool = False) -> Column:
+    """Apply the first matching first-pass rule once; unchanged if none matches.
+
+    Literal suffix and prefix tests in rule order, no regex and no Python.
+    """
+    return apply_cut(c, first_affix_cut(c, rules, longest_first))
 
 
 def first_affix_rule_no(c, rules: NameRules, longest_first: bool = False) -> Column:

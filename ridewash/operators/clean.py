@@ -129,8 +129,17 @@ def fill_missing_labels(
 def strip_first_affix(
     df: DataFrame, rules: NameRules, mapping: Mapping[str, str] = FIRST_PASS_COLUMNS, longest_first: bool = False
 ) -> DataFrame:
-    """Append names with the first matching first-pass rule removed once."""
-    return df.withColumns({dst: nm.strip_first_affix(src, rules, longest_first) for src, dst in mapping.items()})
+    """Append names with the first matching first-pass rule removed once.
+
+    The rule match is computed into a temporary integer column first, so
+    the matching chain is evaluated once per name and the final cut is a
+    single ``substring``.
+    """
+    cuts = {f"_cut_{dst}": nm.first_affix_cut(src, rules, longest_first) for src, dst in mapping.items()}
+    out = df.withColumns(cuts).withColumns(
+        {dst: nm.apply_cut(src, F.col(f"_cut_{dst}")) for src, dst in mapping.items()}
+    )
+    return out.drop(*cuts)
 
 
 def strip_prefix(df: DataFrame, rules: NameRules, mapping: Mapping[str, str] = SECOND_PASS_COLUMNS) -> DataFrame:

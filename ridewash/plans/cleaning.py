@@ -132,8 +132,8 @@ def strip_affixes_to_fixpoint(spark: SparkSession, table_dir: str) -> DataFrame:
         return F.struct(after.alias("name"), (acc["rounds"] + changed.cast("int")).alias("rounds"))
 
     state = F.aggregate(F.sequence(F.lit(0), F.length("raw_name")), init, one_round)
-    return names.select(
-        "raw_name", state["name"].alias("final_name"), state["rounds"].cast("int").alias("rounds")
+    return names.select("raw_name", state.alias("_s")).select(
+        "raw_name", F.col("_s.name").alias("final_name"), F.col("_s.rounds").cast("int").alias("rounds")
     )
 
 

@@ -226,7 +226,7 @@ def test_schema_check_rejects_mistyped_column(spark):
 def test_fixpoint_is_stable(spark, sf001):
     from ridewash.plans.cleaning import strip_affixes_to_fixpoint
 
-    out = strip_affixes_to_fixpoint(spark, sf001)
+    out = spark.createDataFrame(strip_affixes_to_fixpoint(spark, sf001).collect())
     again = out.select("final_name", nm.normalize_name("final_name", RULES).alias("next"))
     assert again.filter(F.col("final_name") != F.col("next")).count() == 0
     row = dict(
