@@ -107,3 +107,42 @@ def casual_share_by_station(df: DataFrame, station: str = "start_station_name_3"
         .withColumn("casual_share", F.col("casual_rides") / F.col("rides"))
         .orderBy(F.col("casual_rides").desc(), F.col(station).asc_nulls_last())
     )
+
+
+# Upper bounds (minutes, exclusive) of the duration bands; the last band is open.
+DURATION_BANDS = (5, 10, 20, 30, 60)
+
+
+def duration_band(col: str = "trip_duration_minutes", bounds=DURATION_BANDS):
+    """Label such as '0-5', '5-10', ... or '60+' for a duration in minutes."""
+    d = F.col(col)
+    expr = None
+    lo = 0
+    for hi in bounds:
+        label = F.lit(f"{lo}-{hi}")
+        expr = F.when(d < F.lit(hi), label) if expr is None else expr.when(d < F.lit(hi), label)
+        lo = hi
+    return expr.otherwise(F.lit(f"{lo}+"))
+
+
+def duration_bands(df: DataFrame) -> DataFrame:
+    """Rides per rider class and duration band, with the band's share of the class."""
+    counts = df.groupBy(MEMBER, duration_band().alias("duration_band")).agg(F.count(F.lit(1)).alias("rides"))
+    return _share_within(counts, MEMBER)
+
+
+def weekday_hour_shares(df: DataFrame) -> DataFrame:
+    """Rides per rider class, weekday and start hour, with the cell's share of the class."""
+    counts = df.groupBy(MEMBER, "day_of_week", "start_hour").agg(F.count(F.lit(1)).alias("rides"))
+    return _share_within(counts, MEMBER)
+
+
+def casual_routes(df: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` routes with most casual rides, with all rides and the casual share."""
+    return (
+        df.groupBy("start_station_name_3", "end_station_name_3")
+        .agg(F.count(F.lit(1)).alias("rides"), F.count_if(F.col(MEMBER) == F.lit("casual")).alias("casual_rides"))
+        .withColumn("casual_share", F.col("casual_rides") / F.col("rides"))
+        .orderBy(F.col("casual_rides").desc(), F.col("casual_share").desc(), "start_station_name_3", "end_station_name_3")
+        .limit(k)
+    )

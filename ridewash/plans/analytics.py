@@ -101,6 +101,21 @@ def peak_hour_by_station(spark: SparkSession, table_dir: str) -> DataFrame:
     return timeseries.peak_hour_by_station(cleaned(spark, table_dir))
 
 
+def duration_buckets_by_member(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Rides per duration band and rider class, with each band's share of the class."""
+    return member.duration_bands(cleaned(spark, table_dir))
+
+
+def rides_by_member_weekday_hour(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Rides per rider class, weekday and start hour, with each cell's share of the class."""
+    return member.weekday_hour_shares(cleaned(spark, table_dir))
+
+
+def casual_routes_for_offers(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The twenty routes most used by casual riders, with their casual share."""
+    return member.casual_routes(cleaned(spark, table_dir), 20)
+
+
 _W = f"WITH {CLEANED_CTE}"
 
 RIDES_BY_MEMBER_WEEKDAY_SQL = f"""{_W} SELECT member_casual, day_of_week, count(*) AS rides,
@@ -188,3 +203,20 @@ PEAK_HOUR_BY_STATION_SQL = f"""{_W}, h AS (SELECT start_station_name_3, start_ho
 r AS (SELECT *, row_number() OVER (PARTITION BY start_station_name_3 ORDER BY n DESC, start_hour) AS k,
   sum(n) OVER (PARTITION BY start_station_name_3) AS rides FROM h)
 SELECT start_station_name_3, rides::BIGINT AS rides, start_hour AS peak_hour, n AS peak_rides FROM r WHERE k = 1"""
+
+DURATION_BUCKETS_BY_MEMBER_SQL = f"""{_W}, b AS (
+  SELECT member_casual, CASE WHEN trip_duration_minutes < 5 THEN '0-5' WHEN trip_duration_minutes < 10 THEN '5-10'
+    WHEN trip_duration_minutes < 20 THEN '10-20' WHEN trip_duration_minutes < 30 THEN '20-30'
+    WHEN trip_duration_minutes < 60 THEN '30-60' ELSE '60+' END AS duration_band FROM cleaned),
+c AS (SELECT member_casual, duration_band, count(*) AS rides FROM b GROUP BY ALL)
+SELECT member_casual, duration_band, rides, rides / sum(rides) OVER (PARTITION BY member_casual) AS share FROM c"""
+
+RIDES_BY_MEMBER_WEEKDAY_HOUR_SQL = f"""{_W}, c AS (
+  SELECT member_casual, day_of_week, start_hour, count(*) AS rides FROM cleaned GROUP BY ALL)
+SELECT member_casual, day_of_week, start_hour, rides, rides / sum(rides) OVER (PARTITION BY member_casual) AS share FROM c"""
+
+CASUAL_ROUTES_FOR_OFFERS_SQL = f"""{_W} SELECT start_station_name_3, end_station_name_3, count(*) AS rides,
+  count(*) FILTER (WHERE member_casual = 'casual') AS casual_rides,
+  count(*) FILTER (WHERE member_casual = 'casual') / count(*) AS casual_share
+FROM cleaned GROUP BY ALL
+ORDER BY casual_rides DESC, casual_share DESC, start_station_name_3, end_station_name_3 LIMIT 20"""

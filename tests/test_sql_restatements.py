@@ -14,6 +14,7 @@ ORDERED = {
     "duplicate_rows",
     "casual_share_by_station",
     "top_routes",
+    "casual_routes_for_offers",
 }
 
 CASES = [
@@ -76,6 +77,9 @@ CASES += [
         "bikes_in_use_by_hour",
         "daily_count_anomalies",
         "peak_hour_by_station",
+        "duration_buckets_by_member",
+        "rides_by_member_weekday_hour",
+        "casual_routes_for_offers",
     )
 ]
 CASES += [
