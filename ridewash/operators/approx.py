@@ -48,11 +48,12 @@ def heavy_hitters(df: DataFrame, keys: Sequence[str], share: float = 0.005, name
     """Key combinations carrying at least ``share`` of all rows, with their counts.
 
     Counts are exact (a grouped count aggregates partially per task, so the
-    shuffle carries at most one row per key per task); the total comes from
-    one scalar count.
+    shuffle carries at most one row per key per task).  The per-key counts
+    are checkpointed and the total is summed from them, so the rows are
+    scanned once.
     """
-    total = df.count()
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).checkpoint(eager=True)
+    total = counts.agg(F.sum("_n")).first()[0] or 0
     return counts.filter(F.col("_n") >= F.lit(share * total)).select(*keys, F.col("_n").cast("double").alias(name))
 
 

@@ -151,21 +151,22 @@ def exact_duplicate_removal(df: DataFrame) -> DataFrame:
 def ride_id_conflicts(df: DataFrame, key: str = "ride_id", cols: Sequence[str] = TRIP_COLUMNS, file_col: str = "file_id") -> DataFrame:
     """Keys delivered with at least two distinct value combinations of ``cols``.
 
-    Three grouped steps, each aggregating partially before its shuffle:
-    rows per (version, file), then per version, then per key.  A key with
-    many rows therefore never gathers its raw rows in one task.
+    Rows are first counted per (value combination, file), which collapses
+    exact copies in every task before the shuffle.  One grouped pass per
+    key then counts the distinct combinations, the distinct files and the
+    rows; Spark aggregates each distinct count per (key, value) first, so a
+    key with many rows never gathers them raw in one task.
     """
     per_version_file = df.groupBy(*cols, file_col).agg(F.count(F.lit(1)).alias("n"))
-    versions = (
-        per_version_file.groupBy(*cols)
-        .agg(F.sum("n").alias("n"))
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("versions"), F.sum("n").alias("rows"))
+    return (
+        per_version_file.groupBy(key)
+        .agg(
+            F.count_distinct(F.struct(*[F.col(c) for c in cols])).alias("versions"),
+            F.sum("n").alias("rows"),
+            F.count_distinct(F.col(file_col)).alias("files"),
+        )
         .filter(F.col("versions") >= 2)
-    )
-    files = per_version_file.select(key, file_col).distinct().groupBy(key).agg(F.count(F.lit(1)).alias("files"))
-    return versions.join(files, on=key, how="inner").select(
-        key, F.col("versions").cast("long"), F.col("rows").cast("long"), F.col("files").cast("long")
+        .select(key, F.col("versions").cast("long"), F.col("rows").cast("long"), F.col("files").cast("long"))
     )
 
 

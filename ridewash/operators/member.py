@@ -53,21 +53,27 @@ def bike_type_shares(df: DataFrame) -> DataFrame:
 
 
 def weekend_weekday(df: DataFrame) -> DataFrame:
-    """Weekend versus weekday riding per class, normalised by the days of each kind."""
+    """Weekend versus weekday riding per class, normalised by the days of each kind.
+
+    Rides are first counted per (class, day kind, date); rides, mean
+    duration and the distinct dates of each kind all derive from that one
+    aggregate (checkpointed: it is small), so the trips are scanned once.
+    """
     kind = F.when(F.col("day_of_week").isin("SAT", "SUN"), F.lit("weekend")).otherwise(F.lit("weekday"))
-    tagged = df.withColumn("day_kind", kind)
-    per_class = tagged.groupBy(MEMBER, "day_kind").agg(
-        F.count(F.lit(1)).alias("rides"),
-        F.avg(F.col("trip_duration_minutes").cast("double")).alias("avg_duration_minutes"),
-    )
-    days = (
-        tagged.select("day_kind", F.to_date("started_at").alias("d"))
-        .distinct()
-        .groupBy("day_kind")
-        .agg(F.count(F.lit(1)).alias("days"))
+    per_day = df.groupBy(MEMBER, kind.alias("day_kind"), F.to_date("started_at").alias("d")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("trip_duration_minutes").cast("double")).alias("minutes")
+    ).checkpoint(eager=True)
+    per_class = per_day.groupBy(MEMBER, "day_kind").agg(
+        F.sum("n").alias("rides"), (F.sum("minutes") / F.sum("n")).alias("avg_duration_minutes")
     )
+    days = per_day.select("day_kind", "d").distinct().groupBy("day_kind").agg(F.count(F.lit(1)).alias("days"))
     return per_class.join(days, "day_kind").select(
-        MEMBER, "day_kind", "rides", "avg_duration_minutes", "days", (F.col("rides") / F.col("days")).alias("rides_per_day")
+        MEMBER,
+        "day_kind",
+        F.col("rides").cast("long"),
+        "avg_duration_minutes",
+        "days",
+        (F.col("rides") / F.col("days")).alias("rides_per_day"),
     )
 
 

@@ -102,7 +102,7 @@ def demand_forecast(df: DataFrame, horizon_hours: int = 168, history_weeks: int
     a (station, hour) whose slot saw no departure in the window is omitted
     and forecasts zero, so the output stays proportional to activity.
     """
-    hourly = hourly_departures(df, station)
+    hourly = hourly_departures(df, station).checkpoint(eager=True)
     lo, last = hourly.agg(F.min("h"), F.max("h")).first()
     if last is None:
         return df.sparkSession.createDataFrame([], f"{station} string, forecast_hour timestamp_ntz, expected_departures double")
@@ -134,9 +134,13 @@ def dockless_start_clusters(trips: DataFrame, k: int = 20, seed: int = 7, max_it
     directions.  Output: cluster_id, center_lat, center_lng, trips, and
     mean_km, the mean distance of members to the centre.
     """
-    pts = trips.filter(
-        F.col("start_station_name").isNull() & F.col("start_lat").isNotNull() & F.col("start_lng").isNotNull()
-    ).select("start_lat", "start_lng")
+    # k-means passes over the points many times; a checkpoint keeps those
+    # passes off the trips table and survives the loss of an executor.
+    pts = (
+        trips.filter(F.col("start_station_name").isNull() & F.col("start_lat").isNotNull() & F.col("start_lng").isNotNull())
+        .select("start_lat", "start_lng")
+        .checkpoint(eager=True)
+    )
     mean_lat = pts.agg(F.avg("start_lat")).first()[0]
     if mean_lat is None:
         return trips.sparkSession.createDataFrame(

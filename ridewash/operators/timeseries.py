@@ -72,20 +72,23 @@ def station_daily_net_flow(df: DataFrame) -> DataFrame:
     )
 
 
-def date_range(df: DataFrame, col: str = "started_at") -> DataFrame:
-    """One row per calendar date from the earliest to the latest date of ``col``."""
-    bounds = df.agg(F.min(F.to_date(col)).alias("lo"), F.max(F.to_date(col)).alias("hi"))
-    return bounds.filter(F.col("lo").isNotNull()).select(F.explode(F.sequence("lo", "hi")).alias("ride_date"))
+def date_range(daily: DataFrame, col: str = "ride_date") -> DataFrame:
+    """One row per calendar date from the earliest to the latest ``col`` of a per-date table."""
+    bounds = daily.agg(F.min(col).alias("lo"), F.max(col).alias("hi"))
+    return bounds.filter(F.col("lo").isNotNull()).select(F.explode(F.sequence("lo", "hi")).alias(col))
 
 
 def daily_rides_rolling(df: DataFrame, days: int = 7) -> DataFrame:
     """Rides per date (zeros included) and the trailing mean over ``days`` dates.
 
     The window runs over one row per calendar date, a set bounded by the
-    calendar span.
+    calendar span.  The per-date counts are checkpointed and the date range
+    comes from them, so the trips are scanned once.
     """
-    daily = df.groupBy(F.to_date("started_at").alias("ride_date")).agg(F.count(F.lit(1)).alias("rides"))
-    full = date_range(df).join(daily, "ride_date", "left").withColumn("rides", F.coalesce("rides", F.lit(0)).cast("long"))
+    daily = (
+        df.groupBy(F.to_date("started_at").alias("ride_date")).agg(F.count(F.lit(1)).alias("rides")).checkpoint(eager=True)
+    )
+    full = date_range(daily).join(daily, "ride_date", "left").withColumn("rides", F.coalesce("rides", F.lit(0)).cast("long"))
     w = Window.orderBy("ride_date").rowsBetween(-(days - 1), 0)
     return full.withColumn("rolling_7d_mean", F.avg("rides").over(w).cast("double"))
 
@@ -101,16 +104,28 @@ def bikes_in_use_by_hour(df: DataFrame) -> DataFrame:
     """
     first = hour_index_ceil("started_at")
     stop = hour_index_ceil("ended_at")
-    valid = stop > first
-    deltas = df.filter(valid).select(
-        F.inline(F.array(F.struct(first.alias("h"), F.lit(1).alias("d")), F.struct(stop.alias("h"), F.lit(-1).alias("d"))))
+    valid = F.coalesce(stop > first, F.lit(False))
+    # Each ride adds its +1/-1 events (when it covers any hour) and two
+    # markers at the hours containing its start and end, which bound the span.
+    events = F.array(
+        F.struct(first.alias("h"), F.when(valid, F.lit(1)).otherwise(F.lit(0)).alias("d"), F.lit(False).alias("m")),
+        F.struct(stop.alias("h"), F.when(valid, F.lit(-1)).otherwise(F.lit(0)).alias("d"), F.lit(False).alias("m")),
+        F.struct(hour_index_floor("started_at").alias("h"), F.lit(0).alias("d"), F.lit(True).alias("m")),
+        F.struct(hour_index_floor("ended_at").alias("h"), F.lit(0).alias("d"), F.lit(True).alias("m")),
+    )
+    per_hour = (
+        df.select(F.inline(events))
+        .filter(F.col("h").isNotNull())
+        .groupBy("h")
+        .agg(F.sum("d").alias("d"), F.max("m").alias("m"))
+        .checkpoint(eager=True)
     )
-    per_hour = deltas.groupBy("h").agg(F.sum("d").alias("d"))
-    bounds = df.agg(F.min(hour_index_floor("started_at")).alias("lo"), F.max(hour_index_floor("ended_at")).alias("hi"))
+    marks = per_hour.filter("m")
+    bounds = marks.agg(F.min("h").alias("lo"), F.max("h").alias("hi"))
     hours = bounds.filter(F.col("lo").isNotNull()).select(F.explode(F.sequence("lo", "hi")).alias("h"))
     w = Window.orderBy("h").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        hours.join(per_hour, "h", "left")
+        hours.join(per_hour.select("h", "d"), "h", "left")
         .withColumn("in_use", F.sum(F.coalesce("d", F.lit(0))).over(w).cast("long"))
         .select(hour_start(F.col("h")).alias("hour_start"), "in_use")
     )
@@ -124,9 +139,10 @@ def daily_count_anomalies(df: DataFrame, threshold: float = 3.0, station: str =
     the day count and the squared-deviation sum.  Zero days are listed only
     for stations where a zero day itself is anomalous.
     """
-    daily = station_daily_departures(df, station)
-    # The span is one aggregated row, so fetching it is bounded work.
-    lo, hi = df.agg(F.min(F.to_date("started_at")), F.max(F.to_date("started_at"))).first()
+    # Per station-day counts are small next to the trips; they are
+    # checkpointed so the trips are scanned once for the span and the stats.
+    daily = station_daily_departures(df, station).checkpoint(eager=True)
+    lo, hi = daily.agg(F.min("ride_date"), F.max("ride_date")).first()
     if lo is None:
         return daily.select(station, "ride_date", "departures", F.lit(None).cast("double").alias("z")).limit(0)
     n_days = (hi - lo).days + 1
