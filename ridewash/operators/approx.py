@@ -12,6 +12,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridewash.session import reliable_checkpoint
+
 DEFAULT_QUANTILES = (0.25, 0.5, 0.75, 0.9, 0.99)
 # Rank error of percentile_approx is about 1 / accuracy of the group size.
 QUANTILE_ACCURACY = 10_000
@@ -52,7 +54,7 @@ def heavy_hitters(df: DataFrame, keys: Sequence[str], share: float = 0.005, name
     are checkpointed and the total is summed from them, so the rows are
     scanned once.
     """
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).checkpoint(eager=True)
+    counts = reliable_checkpoint(df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")))
     total = counts.agg(F.sum("_n")).first()[0] or 0
     return counts.filter(F.col("_n") >= F.lit(share * total)).select(*keys, F.col("_n").cast("double").alias(name))
 

@@ -13,6 +13,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridewash.session import reliable_checkpoint
+
 CHECKPOINT_EVERY = 5
 
 
@@ -24,19 +26,18 @@ def connected_components(edges: DataFrame, left: str = "name", right: str = "id"
     node's label changes.  Returns (side, node, component, component_size)
     with side ``"left"`` or ``"right"``.
     """
-    e = edges.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct().checkpoint(eager=True)
-    labels = e.select("r").distinct().withColumn("label", F.col("r")).checkpoint(eager=True)
+    e = reliable_checkpoint(edges.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct())
+    labels = reliable_checkpoint(e.select("r").distinct().withColumn("label", F.col("r")))
     rounds = 0
     while True:
         rounds += 1
         left_labels = e.join(labels, "r").groupBy("l").agg(F.min("label").alias("label"))
-        new = (
+        new = reliable_checkpoint(
             e.join(left_labels, "l")
             .groupBy("r")
             .agg(F.min("label").alias("new"))
             .join(labels, "r")
             .select("r", F.least("new", "label").alias("label"), (F.col("new") < F.col("label")).alias("changed"))
-            .checkpoint(eager=True)
         )
         changed = new.filter("changed").limit(1).count() > 0
         labels = new.select("r", "label")
@@ -79,15 +80,15 @@ def pagerank(
     e = edges.select(F.col(src).alias("s"), F.col(dst).alias("d"), F.col(weight).cast("double").alias("w"))
     out_w = e.groupBy("s").agg(F.sum("w").alias("ow"))
     e = e.join(out_w, "s").select("s", "d", (F.col("w") / F.col("ow")).alias("p"))
-    e = e.repartition("d").checkpoint(eager=True)
-    nodes = e.select(F.col("s").alias("n")).union(e.select(F.col("d").alias("n"))).distinct().checkpoint(eager=True)
+    e = reliable_checkpoint(e.repartition("d"))
+    nodes = reliable_checkpoint(e.select(F.col("s").alias("n")).union(e.select(F.col("d").alias("n"))).distinct())
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("n").alias("node"), F.lit(0.0).alias("score"))
     small = n <= MAX_BROADCAST_ROWS
     base = 1.0 / n
     # x holds nodes with incoming edges; every other node stays at ``base``.
-    x = e.select("d").distinct().select(F.col("d").alias("s"), F.lit(base).alias("x")).checkpoint(eager=True)
+    x = reliable_checkpoint(e.select("d").distinct().select(F.col("d").alias("s"), F.lit(base).alias("x")))
     prev = x
     for i in range(1, max_iter + 1):
         vec = F.broadcast(x) if small else x
@@ -98,7 +99,7 @@ def pagerank(
             .withColumnRenamed("d", "s")
         )
         if i % CHECKPOINT_EVERY == 0:
-            x = x.checkpoint(eager=True)
+            x = reliable_checkpoint(x)
             diff, norm = (
                 x.join(prev.withColumnRenamed("x", "px"), "s")
                 .agg(F.sum(F.abs(F.col("x") - F.col("px"))), F.sum(F.abs("x")))
@@ -108,7 +109,7 @@ def pagerank(
             if diff <= tol * norm:
                 break
     scores = nodes.join(x.withColumnRenamed("s", "n"), "n", "left").select("n", F.coalesce("x", F.lit(base)).alias("x"))
-    scores = scores.checkpoint(eager=True)
+    scores = reliable_checkpoint(scores)
     total = scores.agg(F.sum("x")).first()[0]
     return scores.select(F.col("n").alias("node"), (F.col("x") / F.lit(total)).alias("score"))
 
@@ -126,9 +127,9 @@ def label_propagation(edges: DataFrame, a: str = "a", b: str = "b", weight: str
         edges.select(F.col(a).alias("u"), F.col(b).alias("v"), F.col(weight).cast("double").alias("w"))
         .filter(F.col("u") != F.col("v"))
     )
-    und = und.union(und.select(F.col("v").alias("u"), F.col("u").alias("v"), "w")).groupBy("u", "v").agg(F.sum("w").alias("w")).checkpoint(eager=True)
+    und = reliable_checkpoint(und.union(und.select(F.col("v").alias("u"), F.col("u").alias("v"), "w")).groupBy("u", "v").agg(F.sum("w").alias("w")))
     nodes = edges.select(F.col(a).alias("n")).union(edges.select(F.col(b).alias("n"))).distinct()
-    labels = nodes.withColumn("label", F.col("n")).checkpoint(eager=True)
+    labels = reliable_checkpoint(nodes.withColumn("label", F.col("n")))
     for _ in range(iterations):
         votes = (
             und.join(labels.withColumnRenamed("n", "v"), "v")
@@ -144,9 +145,9 @@ def label_propagation(edges: DataFrame, a: str = "a", b: str = "b", weight: str
             .agg(F.min("label").alias("min_label"), F.max((F.col("label") == F.col("own")).cast("int")).alias("own_top"))
             .select(F.col("u").alias("n"), F.when(F.col("own_top") == 1, F.col("own")).otherwise(F.col("min_label")).alias("label"))
         )
-        new = labels.join(chosen.withColumnRenamed("label", "nl"), "n", "left").select(
+        new = reliable_checkpoint(labels.join(chosen.withColumnRenamed("label", "nl"), "n", "left").select(
             "n", F.coalesce("nl", "label").alias("label"), (F.coalesce("nl", "label") != F.col("label")).alias("changed")
-        ).checkpoint(eager=True)
+        ))
         changed = new.filter("changed").limit(1).count() > 0
         labels = new.select("n", "label")
         if not changed:

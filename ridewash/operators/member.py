@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridewash.functions.geo import haversine_km
+from ridewash.session import reliable_checkpoint
 
 MEMBER = "member_casual"
 
@@ -60,9 +61,9 @@ def weekend_weekday(df: DataFrame) -> DataFrame:
     aggregate (checkpointed: it is small), so the trips are scanned once.
     """
     kind = F.when(F.col("day_of_week").isin("SAT", "SUN"), F.lit("weekend")).otherwise(F.lit("weekday"))
-    per_day = df.groupBy(MEMBER, kind.alias("day_kind"), F.to_date("started_at").alias("d")).agg(
+    per_day = reliable_checkpoint(df.groupBy(MEMBER, kind.alias("day_kind"), F.to_date("started_at").alias("d")).agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.col("trip_duration_minutes").cast("double")).alias("minutes")
-    ).checkpoint(eager=True)
+    ))
     per_class = per_day.groupBy(MEMBER, "day_kind").agg(
         F.sum("n").alias("rides"), (F.sum("minutes") / F.sum("n")).alias("avg_duration_minutes")
     )

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ridewash.functions.geo import haversine_km
 from ridewash.operators import timeseries
+from ridewash.session import reliable_checkpoint
 
 NUMERIC_FEATURES = ("log_minutes", "minutes", "km", "has_coords", "round_trip", "weekend", "hour_sin", "hour_cos")
 CATEGORICAL_FEATURES = ("rideable_type", "day_of_week", "month", "start_hour_s", "start_station_name_3", "end_station_name_3")
@@ -102,7 +103,7 @@ def demand_forecast(df: DataFrame, horizon_hours: int = 168, history_weeks: int
     a (station, hour) whose slot saw no departure in the window is omitted
     and forecasts zero, so the output stays proportional to activity.
     """
-    hourly = hourly_departures(df, station).checkpoint(eager=True)
+    hourly = reliable_checkpoint(hourly_departures(df, station))
     lo, last = hourly.agg(F.min("h"), F.max("h")).first()
     if last is None:
         return df.sparkSession.createDataFrame([], f"{station} string, forecast_hour timestamp_ntz, expected_departures double")
@@ -136,10 +137,9 @@ def dockless_start_clusters(trips: DataFrame, k: int = 20, seed: int = 7, max_it
     """
     # k-means passes over the points many times; a checkpoint keeps those
     # passes off the trips table and survives the loss of an executor.
-    pts = (
+    pts = reliable_checkpoint(
         trips.filter(F.col("start_station_name").isNull() & F.col("start_lat").isNotNull() & F.col("start_lng").isNotNull())
         .select("start_lat", "start_lng")
-        .checkpoint(eager=True)
     )
     mean_lat = pts.agg(F.avg("start_lat")).first()[0]
     if mean_lat is None:

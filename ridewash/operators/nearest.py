@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ridewash.functions.geo import EARTH_RADIUS_KM, haversine_km
 from ridewash.operators.joins import bounded_broadcast
+from ridewash.session import reliable_checkpoint
 
 FIRST_CELL_DEGREES = 0.01
 CELL_GROWTH = 8
@@ -83,7 +84,7 @@ def nearest_for_points(points: DataFrame, stations: DataFrame, lat: str = "lat",
     grid level reached (eager), so it is not lazy.
     """
     stations = stations.select("station_id", "lat", "lng").filter(F.col("lat").isNotNull() & F.col("lng").isNotNull())
-    pending = points.select(F.col(lat).alias("p_lat"), F.col(lng).alias("p_lng")).distinct().checkpoint(eager=True)
+    pending = reliable_checkpoint(points.select(F.col(lat).alias("p_lat"), F.col(lng).alias("p_lng")).distinct())
     levels = grid_levels()
     settled = []
     for level, size in enumerate(levels):
@@ -113,7 +114,7 @@ def nearest_for_points(points: DataFrame, stations: DataFrame, lat: str = "lat",
                 F.lit(False),
             ),
         )
-        result = result.checkpoint(eager=True)
+        result = reliable_checkpoint(result)
         settled.append(
             result.filter("settled").select(
                 "p_lat", "p_lng", F.col("best.sid").alias("nearest_station_id"), F.col("best.km").alias("km")

@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridewash.functions import calendar as cal
+from ridewash.session import reliable_checkpoint
+
 
 def epoch() -> Column:
     """1970-01-01 00:00 as a wall-clock timestamp."""
@@ -86,7 +88,7 @@ def daily_rides_rolling(df: DataFrame, days: int = 7) -> DataFrame:
     comes from them, so the trips are scanned once.
     """
     daily = (
-        df.groupBy(F.to_date("started_at").alias("ride_date")).agg(F.count(F.lit(1)).alias("rides")).checkpoint(eager=True)
+        reliable_checkpoint(df.groupBy(F.to_date("started_at").alias("ride_date")).agg(F.count(F.lit(1)).alias("rides")))
     )
     full = date_range(daily).join(daily, "ride_date", "left").withColumn("rides", F.coalesce("rides", F.lit(0)).cast("long"))
     w = Window.orderBy("ride_date").rowsBetween(-(days - 1), 0)
@@ -113,12 +115,11 @@ def bikes_in_use_by_hour(df: DataFrame) -> DataFrame:
         F.struct(hour_index_floor("started_at").alias("h"), F.lit(0).alias("d"), F.lit(True).alias("m")),
         F.struct(hour_index_floor("ended_at").alias("h"), F.lit(0).alias("d"), F.lit(True).alias("m")),
     )
-    per_hour = (
+    per_hour = reliable_checkpoint(
         df.select(F.inline(events))
         .filter(F.col("h").isNotNull())
         .groupBy("h")
         .agg(F.sum("d").alias("d"), F.max("m").alias("m"))
-        .checkpoint(eager=True)
     )
     marks = per_hour.filter("m")
     bounds = marks.agg(F.min("h").alias("lo"), F.max("h").alias("hi"))
@@ -141,7 +142,7 @@ def daily_count_anomalies(df: DataFrame, threshold: float = 3.0, station: str =
     """
     # Per station-day counts are small next to the trips; they are
     # checkpointed so the trips are scanned once for the span and the stats.
-    daily = station_daily_departures(df, station).checkpoint(eager=True)
+    daily = reliable_checkpoint(station_daily_departures(df, station))
     lo, hi = daily.agg(F.min("ride_date"), F.max("ride_date")).first()
     if lo is None:
         return daily.select(station, "ride_date", "departures", F.lit(None).cast("double").alias("z")).limit(0)

@@ -65,3 +65,14 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return os.path.abspath(path)
+
+
+def reliable_checkpoint(df):
+    """``df.checkpoint(eager=True)`` into the shared checkpoint folder.
+
+    Materialises ``df`` to reliable storage and cuts its lineage, so later
+    steps (and retries after a lost executor) read the stored result
+    instead of recomputing the whole plan.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -16,6 +16,7 @@ from ridewash.operators import versions
 from ridewash.schema import RAW_COLUMNS, TRIP_COLUMNS, TRIPS_SCHEMA, check_schema
 from ridewash.sources.ledger import FileLedger
 from ridewash.sources.writers import overwrite_partitions, path_exists
+from ridewash.session import reliable_checkpoint
 
 
 class TripFileLoader:
@@ -34,7 +35,7 @@ class TripFileLoader:
         missing or mistyped column fails before anything is written.
         """
         delivered = check_schema(delivered, TRIPS_SCHEMA, "delivered trips").select(*RAW_COLUMNS)
-        pending = self.ledger.pending(delivered).checkpoint(eager=True)
+        pending = reliable_checkpoint(self.ledger.pending(delivered))
         if pending.isEmpty():
             return self.ledger.last_step()[0]
         step = self.ledger.last_step()[0] + 1

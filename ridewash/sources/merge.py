@@ -27,6 +27,7 @@ from ridewash.rules import NameRules
 from ridewash.schema import CLEAN_SCHEMA, RAW_COLUMNS, TRIPS_SCHEMA, check_schema
 from ridewash.sources.ledger import FileLedger
 from ridewash.sources.writers import write_table
+from ridewash.session import reliable_checkpoint
 
 
 class CleanedTableMerger:
@@ -53,7 +54,7 @@ class CleanedTableMerger:
         no-op because the ledger already lists them.
         """
         delivered = check_schema(delivered, TRIPS_SCHEMA, "delivered trips").select(*RAW_COLUMNS)
-        pending = self.ledger.pending(delivered).checkpoint(eager=True)
+        pending = reliable_checkpoint(self.ledger.pending(delivered))
         if pending.isEmpty():
             return self.ledger.last_step()[0]
         step = self.ledger.last_step()[0] + 1
