@@ -182,3 +182,37 @@ def service_station_usage(df: DataFrame, rules: NameRules) -> DataFrame:
         F.count_if(F.col("is_start") == 1).alias("start_trips"),
         F.count_if(F.col("is_start") == 0).alias("end_trips"),
     )
+
+
+# Named one-row counts, each 0 on empty input.
+
+
+def count_rows_with_nulls(df: DataFrame, cols: Sequence[str] = NULL_AUDIT_COLUMNS) -> DataFrame:
+    """Rows with a NULL in any of ``cols`` (names, ids and end coordinates by default)."""
+    return count_where(df, any_null(cols))
+
+
+def count_category(df: DataFrame, col: str = "rideable_type", value: str = "docked_bike") -> DataFrame:
+    """Rows whose ``col`` equals ``value`` exactly."""
+    return count_where(df, is_category(col, value))
+
+
+def count_affixed_names(
+    df: DataFrame, rules: NameRules, cols: Sequence[str] = ("start_station_name", "end_station_name")
+) -> DataFrame:
+    """Rows where either name carries a decoration a first-pass rule removes."""
+    return count_where(df, has_affix(rules, cols))
+
+
+def count_non_service_trips(
+    df: DataFrame, rules: NameRules, cols: Sequence[str] = ("start_station_name", "end_station_name")
+) -> DataFrame:
+    """Rows that start or end at a testing, repair or vaccination station."""
+    return count_where(df, at_service_station(rules, cols))
+
+
+def count_short_trips(df: DataFrame, col: str = "trip_duration_minutes", threshold: float = 1.0) -> DataFrame:
+    """Rows of a table with durations whose duration is below ``threshold`` (negatives included)."""
+    from decimal import Decimal
+
+    return count_where(df, F.coalesce(F.col(col) < F.lit(Decimal(str(threshold))), F.lit(False)))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ridewash.operators import audit
 from ridewash.operators import rank
-from ridewash.plans.pipeline import pre_duration_kept, raw_duration
+from ridewash.plans.steps import pre_duration_kept, raw_duration
 from ridewash.schema import TRIP_COLUMNS
 from ridewash.sources.tables import load_name_rules, scan_trips
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridewash.operators import versions
 from ridewash.plans.cleaning_sql import cleaned_cte
-from ridewash.plans.pipeline import clean_trips as run_clean, kept
+from ridewash.plans.steps import clean_trips as run_clean, kept
 from ridewash.sources.tables import load_name_rules, read_trip_files, scan_trips
 
 

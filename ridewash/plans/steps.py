@@ -1,4 +1,4 @@
-"""The cleaning pipeline: raw trips in, the cleaned 27-column table out."""
+"""The cleaning steps chained: raw trips in, the cleaned 27-column table out."""
 
 from __future__ import annotations
 

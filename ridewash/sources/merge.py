@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ridewash.operators.joins import bounded_broadcast
 from ridewash.operators.versions import latest_versions
-from ridewash.plans.pipeline import CleanOptions, clean_trips
+from ridewash.plans.steps import CleanOptions, clean_trips
 from ridewash.rules import NameRules
 from ridewash.schema import CLEAN_SCHEMA, RAW_COLUMNS, TRIPS_SCHEMA, check_schema
 from ridewash.sources.ledger import FileLedger

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ridewash.operators.joins import bounded_broadcast
-from ridewash.plans.pipeline import CleanOptions, clean_trips, kept
+from ridewash.plans.steps import CleanOptions, clean_trips, kept
 from ridewash.rules import NameRules
 from ridewash.schema import TRIPS_SCHEMA
 from ridewash.sources.writers import path_exists

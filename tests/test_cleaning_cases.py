@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ridewash.functions import names as nm
 from ridewash.operators import audit, rank
 from ridewash.operators import clean as op
-from ridewash.plans.pipeline import CleanOptions, clean_trips
+from ridewash.plans.steps import CleanOptions, clean_trips
 from ridewash.rules import DEFAULT_RULE_ROWS, NameRules
 from ridewash.schema import CLEAN_COLUMNS, NAME_RULES_SCHEMA, TRIPS_SCHEMA
 
