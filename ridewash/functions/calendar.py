@@ -60,13 +60,39 @@ def micros_to_minutes(d) -> Column:
     return (hundredths.cast("decimal(17,0)") * F.lit(0.01).cast("decimal(2,2)")).cast(DURATION_TYPE)
 
 
+def _sql_ident(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _sql_micros_of_day(ts: str) -> str:
+    t = _sql_ident(ts)
+    return (
+        f"((CAST(hour({t}) AS BIGINT) * 3600 + CAST(minute({t}) AS BIGINT) * 60) * {MICROS_PER_SECOND}"
+        f" + CAST(extract(SECOND FROM {t}) * {MICROS_PER_SECOND} AS BIGINT))"
+    )
+
+
+def _sql_duration(start: str, end: str, basis: str) -> str:
+    if basis == "clock":
+        d = f"({_sql_micros_of_day(end)} - {_sql_micros_of_day(start)})"
+    else:
+        d = f"timestampdiff(MICROSECOND, {_sql_ident(start)}, {_sql_ident(end)})"
+    hundredths = f"CAST(signum({d}) AS BIGINT) * CAST(floor((abs({d}) + 300000) / 600000) AS BIGINT)"
+    return f"CAST(CAST({hundredths} AS DECIMAL(17,0)) * CAST(0.01 AS DECIMAL(2,2)) AS DECIMAL(15,2))"
+
+
 def duration_minutes(start, end, basis: str = "clock") -> Column:
     """Trip duration in minutes as ``decimal(15,2)``.
 
     ``basis="clock"`` compares the times of day only (dates ignored), so a
     trip from 23:50 to 00:10 gives -1420.00; ``basis="elapsed"`` uses the
-    real elapsed time.  NULL when either end is NULL.
+    real elapsed time.  NULL when either end is NULL.  Given column names,
+    the expression is built from one SQL string (one call into the JVM).
     """
+    if basis not in ("clock", "elapsed"):
+        raise ValueError(f"unknown duration basis {basis!r}")
+    if isinstance(start, str) and isinstance(end, str):
+        return F.expr(_sql_duration(start, end, basis))
     if basis == "clock":
         d = micros_of_day(end) - micros_of_day(start)
     elif basis == "elapsed":

@@ -14,6 +14,21 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def sql_string(text: str) -> str:
+    """``text`` as a Spark SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_ident(name: str) -> str:
+    """A column name as a quoted Spark SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _sql_test(ref: str, rule: Rule) -> str:
+    fn = "endswith" if rule.kind == "suffix" else "startswith"
+    return f"{fn}({ref}, {sql_string(rule.literal)})"
+
+
 def matches(c, rule: Rule) -> Column:
     """True where ``c`` ends (suffix) or starts (prefix) with the literal."""
     c = _col(c)
@@ -31,6 +46,10 @@ def remove(c, rule: Rule) -> Column:
 
 def ends_with_any(c, suffixes: Iterable[str]) -> Column:
     """True where ``c`` ends with one of ``suffixes``; NULL where ``c`` is NULL."""
+    suffixes = list(suffixes)
+    if isinstance(c, str) and suffixes:
+        ref = sql_ident(c)
+        return F.expr(" OR ".join(f"endswith({ref}, {sql_string(x)})" for x in suffixes))
     c = _col(c)
     conds = [c.endswith(F.lit(s)) for s in suffixes]
     if not conds:
@@ -43,6 +62,9 @@ def ends_with_any(c, suffixes: Iterable[str]) -> Column:
 
 def any_first_pass_match(c, rules: NameRules) -> Column:
     """True where any first-pass rule matches ``c``."""
+    if isinstance(c, str) and rules.first_pass:
+        ref = sql_ident(c)
+        return F.expr(" OR ".join(_sql_test(ref, r) for r in rules.first_pass))
     conds = [matches(c, r) for r in rules.first_pass]
     out = F.lit(False)
     for cond in conds:
@@ -57,10 +79,21 @@ def first_affix_cut(c, rules: NameRules, longest_first: bool = False) -> Column:
     negative one the length of a prefix to cut from the start, 0 means no
     rule matches.  Every branch yields an integer literal, which keeps the
     generated code small enough for the JVM to compile to native code.
+    Given a column name, the chain is built as one SQL expression, which
+    costs one call into the JVM instead of several per rule.
     """
+    order = rules.first_pass_order(longest_first)
+    if isinstance(c, str):
+        if not order:
+            return F.lit(0)
+        ref = sql_ident(c)
+        branches = " ".join(
+            f"WHEN {_sql_test(ref, r)} THEN {len(r.literal) if r.kind == 'suffix' else -len(r.literal)}" for r in order
+        )
+        return F.expr(f"CASE {branches} ELSE 0 END")
     c = _col(c)
     out = None
-    for r in rules.first_pass_order(longest_first):
+    for r in order:
         v = F.lit(len(r.literal) if r.kind == "suffix" else -len(r.literal))
         out = F.when(matches(c, r), v) if out is None else out.when(matches(c, r), v)
     return F.lit(0) if out is None else out.otherwise(F.lit(0))
@@ -82,6 +115,11 @@ def strip_first_affix(c, rules: NameRules, longest_first: bool = False) -> Colum
 
 def first_affix_rule_no(c, rules: NameRules, longest_first: bool = False) -> Column:
     """``rule_no`` of the first-pass rule ``strip_first_affix`` applies; NULL if none."""
+    order = rules.first_pass_order(longest_first)
+    if isinstance(c, str) and order:
+        ref = sql_ident(c)
+        branches = " ".join(f"WHEN {_sql_test(ref, r)} THEN {int(r.rule_no)}" for r in order)
+        return F.expr(f"CAST(CASE {branches} END AS INT)")
     c = _col(c)
     out = None
     for r in rules.first_pass_order(longest_first):

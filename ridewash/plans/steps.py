@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from ridewash.functions import calendar as cal
 from ridewash.operators import clean as op
-from ridewash.rules import NameRules
+from ridewash.functions import names as nm
+from ridewash.rules import OUT_OF_STATION, NameRules
 from ridewash.schema import CLEAN_EXTRA_SCHEMA, RAW_COLUMNS
 
 
@@ -34,23 +35,42 @@ class CleanOptions:
 def clean_trips(df: DataFrame, rules: NameRules, options: CleanOptions = CleanOptions()) -> DataFrame:
     """Run every cleaning step and return the input columns plus 13 derived ones.
 
-    The plan is a single narrow stage (scan, filter, project): no shuffle
-    and no Python evaluation.  Extra input columns (such as ``file_id``)
-    pass through after the thirteen trip attributes.
+    The steps are those of ``ridewash.operators.clean`` (endpoints, bike
+    type, labels, service stations, first- and second-pass names, calendar
+    parts, duration, short trips), composed as one filter over the raw
+    columns followed by three projections.  Keeping the plan this compact
+    makes it cheap to build, and it runs as a single narrow stage (scan,
+    filter, project): no shuffle and no Python evaluation.  Extra input
+    columns (such as ``file_id``) pass through after the trip attributes.
     """
-    passthrough = [c for c in df.columns if c not in set(CLEAN_EXTRA_SCHEMA.fieldNames())]
-    out = (
-        df.transform(op.require_endpoints)
-        .transform(op.exclude_category)
-        .transform(op.fill_missing_labels)
-        .transform(op.exclude_non_service_trips, rules, keep_unnamed=options.keep_unnamed)
-        .transform(op.strip_first_affix, rules, longest_first=options.longest_first)
-        .transform(op.strip_prefix, rules)
-        .transform(op.add_calendar_parts)
-        .transform(op.add_duration_minutes, basis=options.basis)
-        .transform(op.drop_short_trips, threshold=options.min_minutes)
+    extra = CLEAN_EXTRA_SCHEMA.fieldNames()
+    passthrough = [c for c in df.columns if c not in set(extra)]
+    duration = cal.duration_minutes("started_at", "ended_at", options.basis)
+    kept_rows = df.filter(pre_duration_kept(rules, options) & duration_passes(duration, options))
+    labelled = kept_rows.select(
+        *passthrough,
+        *[F.coalesce(F.col(src), F.lit(OUT_OF_STATION)).alias(dst) for src, dst in op.LABEL_COLUMNS.items()],
+        cal.weekday_label("started_at").alias("day_of_week"),
+        cal.month_label("started_at").alias("month"),
+        F.hour("started_at").alias("start_hour"),
+        F.hour("ended_at").alias("end_hour"),
+        duration.alias("trip_duration_minutes"),
     )
-    return out.select(*passthrough, *CLEAN_EXTRA_SCHEMA.fieldNames())
+    cuts = {dst: f"_cut_{dst}" for dst in op.FIRST_PASS_COLUMNS.values()}
+    with_cuts = labelled.select(
+        "*",
+        *[
+            nm.first_affix_cut(src, rules, options.longest_first).alias(cuts[dst])
+            for src, dst in op.FIRST_PASS_COLUMNS.items()
+        ],
+    )
+    first_pass = {dst: nm.apply_cut(src, F.col(cuts[dst])) for src, dst in op.FIRST_PASS_COLUMNS.items()}
+    second_pass = {
+        dst: nm.strip_prefixes_once(first_pass[src], rules.second_pass_prefixes)
+        for src, dst in op.SECOND_PASS_COLUMNS.items()
+    }
+    names = {**first_pass, **second_pass}
+    return with_cuts.select(*passthrough, *[names[c].alias(c) if c in names else F.col(c) for c in extra])
 
 
 def pre_duration_kept(rules: NameRules, options: CleanOptions = CleanOptions()) -> Column:

@@ -45,6 +45,33 @@ def read_name_rules_table(spark: SparkSession, table_dir: str) -> DataFrame:
     return read_table(spark, table_path(table_dir, "name_rules"), NAME_RULES_SCHEMA, "name_rules")
 
 
+_RULES_CACHE: dict[tuple, NameRules] = {}
+
+
+def _files_signature(spark: SparkSession, path: str) -> tuple:
+    """(latest modification time, total bytes, file count) of the files under ``path``."""
+    jvm = spark._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    it = fs.listFiles(jpath, True)
+    latest, size, count = 0, 0, 0
+    while it.hasNext():
+        st = it.next()
+        latest, size, count = max(latest, st.getModificationTime()), size + st.getLen(), count + 1
+    return latest, size, count
+
+
 def load_name_rules(spark: SparkSession, table_dir: str) -> NameRules:
-    """The rule table as a ``NameRules`` set (collected after a size check)."""
-    return NameRules.from_dataframe(read_name_rules_table(spark, table_dir))
+    """The rule table as a ``NameRules`` set (collected after a size check).
+
+    Parsed rule sets are reused while the table's files are unchanged (same
+    latest modification time, total size and file count), which spares a
+    Spark job per query; an edited table is read again.
+    """
+    path = table_path(table_dir, "name_rules")
+    key = (spark.sparkContext.applicationId, path, _files_signature(spark, path))
+    rules = _RULES_CACHE.get(key)
+    if rules is None:
+        rules = NameRules.from_dataframe(read_name_rules_table(spark, table_dir))
+        _RULES_CACHE[key] = rules
+    return rules

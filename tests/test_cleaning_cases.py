@@ -246,3 +246,15 @@ def test_fixpoint_examples(spark, tmp_path):
     spark.createDataFrame(list(DEFAULT_RULE_ROWS), NAME_RULES_SCHEMA).write.parquet(str(d / "name_rules.parquet"))
     got = {r.raw_name: (r.final_name, r.rounds) for r in strip_affixes_to_fixpoint(spark, str(d)).collect()}
     assert got == {"Oak N*": ("Oak", 2), "Oak - SW": ("Oak -", 1)}
+
+
+def test_rule_literals_with_quotes_and_backslashes(spark):
+    # Made-up rules whose literals need escaping in SQL text.
+    rules = NameRules.from_rows(
+        [(1, "suffix", " O'Neil", "first_pass"), (2, "suffix", "\\x", "first_pass"), (3, "prefix", "A'\\ ", "first_pass")]
+    )
+    df = spark.createDataFrame([("Oak O'Neil",), ("Oak\\x",), ("A'\\ Oak",), ("Oak",)], "raw string")
+    by_name = [r[0] for r in df.select(nm.strip_first_affix("raw", rules)).collect()]
+    by_column = [r[0] for r in df.select(nm.strip_first_affix(F.col("raw"), rules)).collect()]
+    assert by_name == by_column == ["Oak", "Oak", "Oak", "Oak"]
+    assert [r[0] for r in df.select(nm.first_affix_rule_no("raw", rules)).collect()] == [1, 2, 3, None]
