@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridewash.functions.geo import EARTH_RADIUS_KM, haversine_km
-from ridewash.operators.joins import bounded_broadcast
 from ridewash.session import reliable_checkpoint
 
 FIRST_CELL_DEGREES = 0.01
@@ -83,13 +82,17 @@ def nearest_for_points(points: DataFrame, stations: DataFrame, lat: str = "lat",
     Ties go to the smallest ``station_id``.  Triggers one checkpoint per
     grid level reached (eager), so it is not lazy.
     """
+    from ridewash.operators.joins import MAX_BROADCAST_ROWS
+
     stations = stations.select("station_id", "lat", "lng").filter(F.col("lat").isNotNull() & F.col("lng").isNotNull())
+    # Every level ships each station nine times; count once to bound that.
+    small = 9 * stations.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
     pending = reliable_checkpoint(points.select(F.col(lat).alias("p_lat"), F.col(lng).alias("p_lng")).distinct())
     levels = grid_levels()
     settled = []
     for level, size in enumerate(levels):
         final = level == len(levels) - 1
-        cand = bounded_broadcast(_block_stations(stations, size))
+        cand = F.broadcast(_block_stations(stations, size)) if small else _block_stations(stations, size)
         keyed = pending.select(
             "p_lat", "p_lng", _cell(F.col("p_lat"), size).alias("ci"), _cell(F.col("p_lng"), size).alias("cj")
         )
