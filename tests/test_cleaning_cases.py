@@ -258,3 +258,39 @@ def test_rule_literals_with_quotes_and_backslashes(spark):
     by_column = [r[0] for r in df.select(nm.strip_first_affix(F.col("raw"), rules)).collect()]
     assert by_name == by_column == ["Oak", "Oak", "Oak", "Oak"]
     assert [r[0] for r in df.select(nm.first_affix_rule_no("raw", rules)).collect()] == [1, 2, 3, None]
+
+
+def test_schema_check_rejects_missing_column(spark, sf001):
+    from ridewash.schema import SchemaMismatch, check_schema
+    from ridewash.sources.tables import scan_trips
+
+    with pytest.raises(SchemaMismatch, match="member_casual"):
+        check_schema(scan_trips(spark, sf001).drop("member_casual"), TRIPS_SCHEMA)
+
+
+def test_all_null_rows(spark):
+    # Made-up rows where every column except the promised ones is NULL.
+    blank = tuple(
+        {"ride_id": "N1", "started_at": dt.datetime(2023, 1, 1), "file_id": 1}.get(c) for c in TRIPS_SCHEMA.fieldNames()
+    )
+    df = spark.createDataFrame([blank, blank], TRIPS_SCHEMA)
+    assert clean_trips(df, RULES).count() == 0
+    assert audit.find_duplicate_rows(df).first()["count"] == 2
+    assert audit.count_rows_with_nulls(df).first()[0] == 2
+    assert audit.count_affixed_names(df, RULES).first()[0] == 0
+    assert audit.count_non_service_trips(df, RULES).first()[0] == 0
+    assert audit.count_category(df).first()[0] == 0
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf001):
+    from ridewash.plans.audits import raw_audit_summary
+    from ridewash.sources.tables import load_name_rules, scan_trips
+
+    rules = load_name_rules(spark, sf001)
+    raw = scan_trips(spark, sf001)
+    one = sorted(map(tuple, clean_trips(raw, rules).collect()))
+    many = sorted(map(tuple, clean_trips(raw.repartition(7), rules).collect()))
+    assert one == many
+    counts = rank.station_counts(clean_trips(raw.repartition(5, "ride_id"), rules)).collect()
+    assert [tuple(r) for r in counts] == [tuple(r) for r in rank.station_counts(clean_trips(raw, rules)).collect()]
+    assert raw_audit_summary(spark, sf001).count() == 1
