@@ -13,19 +13,13 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridewash.session import reliable_checkpoint
+from ridewash.session import conf_override, reliable_checkpoint
 
 CHECKPOINT_EVERY = 5
 
 
-def connected_components(edges: DataFrame, left: str = "name", right: str = "id") -> DataFrame:
-    """Components of a bipartite graph, labelled by their smallest ``right`` value.
-
-    ``edges`` holds distinct (left, right) pairs.  Labels spread by min-label
-    propagation (two hops per round: right -> left -> right) until no right
-    node's label changes.  Returns (side, node, component, component_size)
-    with side ``"left"`` or ``"right"``.
-    """
+def _connected_components(edges: DataFrame, left: str = "name", right: str = "id") -> DataFrame:
+    """Implementation of ``connected_components``, run with adaptive execution off."""
     e = reliable_checkpoint(edges.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct())
     labels = reliable_checkpoint(e.select("r").distinct().withColumn("label", F.col("r")))
     rounds = 0
@@ -51,7 +45,7 @@ def connected_components(edges: DataFrame, left: str = "name", right: str = "id"
     return nodes.join(sizes, "label").select("side", "node", F.col("label").alias("component"), "component_size")
 
 
-def pagerank(
+def _pagerank(
     edges: DataFrame,
     src: str = "src",
     dst: str = "dst",
@@ -60,21 +54,7 @@ def pagerank(
     tol: float = 1e-6,
     max_iter: int = 1000,
 ) -> DataFrame:
-    """Weighted PageRank with uniform teleport; dangling nodes jump uniformly.
-
-    Iterates ``x <- d * W x + 1/N`` (``W`` column-normalised by out-weight),
-    whose solution is proportional to the PageRank vector with dangling
-    mass spread uniformly, so no global sum is needed inside the loop; the
-    result is normalised to sum to 1 at the end.
-
-    The edge table is hash-partitioned by destination once and
-    checkpointed; each iteration joins it with the node vector and sums per
-    destination without another shuffle.  The vector is broadcast when its
-    size is within the checked bound.  Stops when the L1 change over
-    ``CHECKPOINT_EVERY`` iterations is below ``tol`` times the L1 norm
-    (the remaining error is then under ``tol * d / (1 - d)`` relative);
-    ``max_iter`` only guards against a non-converging input.
-    """
+    """Implementation of ``pagerank``, run with adaptive execution off."""
     from ridewash.operators.joins import MAX_BROADCAST_ROWS
 
     e = edges.select(F.col(src).alias("s"), F.col(dst).alias("d"), F.col(weight).cast("double").alias("w"))
@@ -114,15 +94,8 @@ def pagerank(
     return scores.select(F.col("n").alias("node"), (F.col("x") / F.lit(total)).alias("score"))
 
 
-def label_propagation(edges: DataFrame, a: str = "a", b: str = "b", weight: str = "weight", iterations: int = 10) -> DataFrame:
-    """Weighted community detection by synchronous label propagation.
-
-    Edges are undirected (both directions are added); self loops are
-    ignored.  Each round every node takes the neighbouring label with the
-    largest total edge weight, ties to the smallest label, and keeps its own
-    label when that is tied for the largest.  Runs ``iterations`` rounds or
-    until no label changes.  Returns (node, community).
-    """
+def _label_propagation(edges: DataFrame, a: str = "a", b: str = "b", weight: str = "weight", iterations: int = 10) -> DataFrame:
+    """Implementation of ``label_propagation``, run with adaptive execution off."""
     und = (
         edges.select(F.col(a).alias("u"), F.col(b).alias("v"), F.col(weight).cast("double").alias("w"))
         .filter(F.col("u") != F.col("v"))
@@ -158,3 +131,54 @@ def label_propagation(edges: DataFrame, a: str = "a", b: str = "b", weight: str
 def iterations_for(tol: float, damping: float = 0.85) -> int:
     """Power iterations after which the error factor ``damping**k`` is below ``tol``."""
     return int(math.ceil(math.log(tol) / math.log(damping)))
+
+
+# Iterations run with adaptive execution off: their tables are small and
+# pre-partitioned, so re-planning each stage only adds driver work.
+ITERATIVE_CONF = {"spark.sql.adaptive.enabled": "false"}
+
+
+def connected_components(edges: DataFrame, left: str = "name", right: str = "id") -> DataFrame:
+    """Components of a bipartite graph, labelled by their smallest ``right`` value.
+
+    ``edges`` holds distinct (left, right) pairs.  Labels spread by min-label
+    propagation (two hops per round: right -> left -> right) until no right
+    node's label changes.  Returns (side, node, component, component_size)
+    with side ``"left"`` or ``"right"``.
+    """
+    with conf_override(edges.sparkSession, ITERATIVE_CONF):
+        return reliable_checkpoint(_connected_components(edges, left, right))
+
+
+def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight", damping: float = 0.85, tol: float = 1e-6, max_iter: int = 1000) -> DataFrame:
+    """Weighted PageRank with uniform teleport; dangling nodes jump uniformly.
+
+    Iterates ``x <- d * W x + 1/N`` (``W`` column-normalised by out-weight),
+    whose solution is proportional to the PageRank vector with dangling
+    mass spread uniformly, so no global sum is needed inside the loop; the
+    result is normalised to sum to 1 at the end.
+
+    The edge table is hash-partitioned by destination once and
+    checkpointed; each iteration joins it with the node vector and sums per
+    destination without another shuffle.  The vector is broadcast when its
+    size is within the checked bound.  Stops when the L1 change over
+    ``CHECKPOINT_EVERY`` iterations is below ``tol`` times the L1 norm
+    (the remaining error is then under ``tol * d / (1 - d)`` relative);
+    ``max_iter`` only guards against a non-converging input.
+    """
+    with conf_override(edges.sparkSession, ITERATIVE_CONF):
+        return reliable_checkpoint(_pagerank(edges, src, dst, weight, damping, tol, max_iter))
+
+
+def label_propagation(edges: DataFrame, a: str = "a", b: str = "b", weight: str = "weight", iterations: int = 10) -> DataFrame:
+    """Weighted community detection by synchronous label propagation.
+
+    Edges are undirected (both directions are added); self loops are
+    ignored.  Each round every node takes the neighbouring label with the
+    largest total edge weight, ties to the smallest label, and keeps its own
+    label when that is tied for the largest.  Runs ``iterations`` rounds or
+    until no label changes.  Returns (node, community).
+    """
+    with conf_override(edges.sparkSession, ITERATIVE_CONF):
+        return reliable_checkpoint(_label_propagation(edges, a, b, weight, iterations))
+
