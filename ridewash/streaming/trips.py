@@ -6,18 +6,20 @@ unit of progress.  Progress and aggregation state live in each query's
 checkpoint folder, so a restarted query resumes without losing or
 repeating rows.
 
-Aggregates run in update mode; every micro-batch writes the keys it
-changed to its own ``epoch=<batch id>`` folder, overwriting that folder if
-the batch is replayed after a failure.  Reading takes, per key, the row of
-the highest epoch, so the result is exact and idempotent without ever
-rewriting earlier output.
+Every aggregate writes each micro-batch's output to its own
+``epoch=<batch id>`` folder, overwriting that folder if the batch is
+replayed after a failure, so results are exact and idempotent without
+ever rewriting earlier output.  Running station counts keep their state in
+the query's state store (update mode; reading takes each key's newest
+epoch); hourly departures and the ingest log write per-batch increments
+that reading adds up.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -175,7 +177,9 @@ def hourly_departures_stream(
         hour = hour_index_floor("started_at")
         cleaned = clean_trips(rows, rules)
         if wm is not None:
-            limit = F.timestamp_add("MICROSECOND", F.lit(-delay), F.lit(wm).cast("timestamp_ntz"))
+            # The mark is a wall-clock time; pass it as text so no zone applies.
+            mark = F.lit(wm.isoformat(sep=" ")).cast("timestamp_ntz")
+            limit = F.timestamp_add("MICROSECOND", F.lit(-delay), mark)
             cleaned = cleaned.filter(hour_start(hour + 1) > limit)
         counts = cleaned.groupBy("start_station_name_3", hour_start(hour).alias("window_start")).agg(
             F.count(F.lit(1)).alias("departures")
