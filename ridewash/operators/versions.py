@@ -52,19 +52,25 @@ def file_rank(published_at: Column, file_id: Column) -> Column:
 def latest_versions(trips: DataFrame, files: DataFrame) -> DataFrame:
     """The distinct rows of each ride in the latest published file that carries it.
 
-    The latest file per ride is found with a grouped ``max`` (partial
-    aggregation, so a ride delivered many times costs one row per task),
-    then rows are kept by an equi-join on (ride, file) and deduplicated.
+    Rows are deduplicated first (a grouped distinct, so copies of a row
+    collapse in every task before the shuffle, however many there are).
+    The latest file per ride is then a grouped ``max`` over the distinct
+    rows, and an equi-join on (ride, file) keeps that file's rows.
     """
+    rows = trips.select(*RAW_COLUMNS).distinct()
     dim = bounded_broadcast(files.select("file_id", "published_at"))
-    ranked = trips.join(dim, "file_id", "left").withColumn("_rank", file_rank(F.col("published_at"), F.col("file_id")))
-    latest = ranked.groupBy("ride_id").agg(F.max("_rank")["file_id"].alias("_latest_file"))
-    kept = trips.join(
+    ranked = rows.select("ride_id", "file_id").join(dim, "file_id", "left")
+    latest = ranked.groupBy("ride_id").agg(
+        F.max(file_rank(F.col("published_at"), F.col("file_id")))["file_id"].alias("_latest_file")
+    )
+    # Null-safe equality keeps Spark from inferring extra filters on one
+    # side only, so both uses of ``rows`` plan identically and share one
+    # shuffle (ride ids and file ids are never NULL, so the result is the same).
+    return rows.join(
         latest,
-        (trips["ride_id"] == latest["ride_id"]) & (trips["file_id"] == latest["_latest_file"]),
+        rows["ride_id"].eqNullSafe(latest["ride_id"]) & rows["file_id"].eqNullSafe(latest["_latest_file"]),
         "left_semi",
     )
-    return kept.select(*RAW_COLUMNS).distinct()
 
 
 def file_ingest_counts(trips: DataFrame, files: DataFrame, kept: Column) -> DataFrame:
