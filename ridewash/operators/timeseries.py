@@ -178,12 +178,18 @@ def daily_count_anomalies(df: DataFrame, threshold: float = 3.0, station: str =
 
 
 def peak_hour_by_station(df: DataFrame, station: str = "start_station_name_3") -> DataFrame:
-    """Each station's busiest start hour (ties to the earliest) and its rides."""
-    per_hour = df.groupBy(station, "start_hour").agg(F.count(F.lit(1)).alias("n"))
-    best = F.max(F.struct(F.col("n"), (-F.col("start_hour")).alias("neg_hour")))
-    return per_hour.groupBy(station).agg(F.sum("n").cast("long").alias("rides"), best.alias("best")).select(
+    """Each station's busiest start hour (ties to the earliest) and its rides.
+
+    Counts per (station, hour) are packed with the hour into one long,
+    ``rides * 32 + (31 - hour)``, so the busiest hour is a plain ``max``
+    that hash-aggregates (a struct ``max`` would need a sort-based plan).
+    """
+    per_hour = df.filter(F.col("start_hour").isNotNull()).groupBy(station, "start_hour").agg(F.count(F.lit(1)).alias("n"))
+    packed = F.col("n") * F.lit(32) + (F.lit(31) - F.col("start_hour").cast("long"))
+    best = per_hour.groupBy(station).agg(F.sum("n").cast("long").alias("rides"), F.max(packed).alias("_best"))
+    return best.select(
         station,
         "rides",
-        (-F.col("best.neg_hour")).cast("int").alias("peak_hour"),
-        F.col("best.n").cast("long").alias("peak_rides"),
+        (F.lit(31) - F.pmod(F.col("_best"), F.lit(32))).cast("int").alias("peak_hour"),
+        F.floor(F.col("_best") / F.lit(32)).cast("long").alias("peak_rides"),
     )
