@@ -91,12 +91,13 @@ def unknown_station_names(cleaned: DataFrame, stations: DataFrame, rules: NameRu
 
 
 def median_position(df: DataFrame, key: str) -> DataFrame:
-    """Rides and exact median start coordinates per ``key``."""
-    return df.groupBy(key).agg(
-        F.count(F.lit(1)).alias("rides"),
-        F.median("start_lat").cast("double").alias("median_lat"),
-        F.median("start_lng").cast("double").alias("median_lng"),
-    )
+    """Rides and exact median start coordinates per ``key`` (NULL keys excluded), in one pass."""
+    from ridewash.operators.quantiles import exact_medians
+
+    df = df.filter(F.col(key).isNotNull())
+    medians = exact_medians(df, [key], ["start_lat", "start_lng"], ["median_lat", "median_lng"])
+    rides = df.groupBy(key).agg(F.count(F.lit(1)).alias("rides"))
+    return rides.join(medians, key).select(key, "rides", "median_lat", "median_lng")
 
 
 def classic_starts(df: DataFrame) -> DataFrame:

@@ -36,14 +36,25 @@ def rides_by_hour_share(df: DataFrame) -> DataFrame:
 
 
 def duration_stats(df: DataFrame) -> DataFrame:
-    """Count, mean, exact median, min and max duration per rider class."""
-    d = F.col("trip_duration_minutes")
-    return df.groupBy(MEMBER).agg(
-        F.count(F.lit(1)).alias("rides"),
-        F.avg(d.cast("double")).alias("mean_minutes"),
-        F.median(d).cast("double").alias("median_minutes"),
-        F.min(d).alias("min_minutes"),
-        F.max(d).alias("max_minutes"),
+    """Count, mean, exact median, min and max duration per rider class.
+
+    Durations are counted per (class, value) once; every statistic derives
+    from those counts, so trips are scanned once and no class's rows are
+    gathered in memory.  The mean divides the exact decimal sum by the
+    count.
+    """
+    from ridewash.operators.quantiles import median_from_counts, value_counts
+
+    counted = value_counts(df, [MEMBER], "trip_duration_minutes")
+    stats = counted.groupBy(MEMBER).agg(
+        F.sum("_c").cast("long").alias("rides"),
+        (F.sum(F.col("_v") * F.col("_c")).cast("double") / F.sum("_c")).alias("mean_minutes"),
+        F.min("_v").alias("min_minutes"),
+        F.max("_v").alias("max_minutes"),
+    )
+    medians = median_from_counts(counted, [MEMBER], "median_minutes")
+    return stats.join(medians, stats[MEMBER].eqNullSafe(medians[MEMBER]), "left").select(
+        stats[MEMBER], "rides", "mean_minutes", "median_minutes", "min_minutes", "max_minutes"
     )
 
 

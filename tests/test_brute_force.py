@@ -189,3 +189,24 @@ def test_communities_cover_every_station(spark, sf001):
     rows = out.collect()
     assert {r.station for r in rows} == stations
     assert all(r.community in stations for r in rows)
+
+
+def test_exact_median_matches_statistics(spark):
+    import statistics
+
+    from ridewash.operators.quantiles import exact_median, exact_medians
+
+    rnd = random.Random(31)
+    rows = [("hot", float(rnd.randint(0, 50))) for _ in range(3001)]
+    rows += [("even", float(x)) for x in (4, 1, 3, 2)]
+    rows += [("ties", 5.0)] * 6 + [("ties", 7.0)] * 6
+    rows += [("one", 2.5), ("nulls", None), ("nulls", 9.0), ("nulls", 1.0)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    got = {r.g: r.median for r in exact_median(df, ["g"], "x").collect()}
+    groups = {}
+    for g, x in rows:
+        if x is not None:
+            groups.setdefault(g, []).append(x)
+    assert got == {g: statistics.median(v) for g, v in groups.items()}
+    both = {r.g: (r.a, r.b) for r in exact_medians(df.withColumn("y", -F.col("x")), ["g"], ["x", "y"], ["a", "b"]).collect()}
+    assert all(both[g] == (statistics.median(v), -statistics.median(v)) for g, v in groups.items())
