@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridewash.rules import NameRules
 from ridewash.schema import (
+    CLEAN_SCHEMA,
     NAME_RULES_SCHEMA,
     STATIONS_SCHEMA,
     TRIP_FILES_SCHEMA,
@@ -33,6 +34,15 @@ def scan_trips(spark: SparkSession, table_dir: str) -> DataFrame:
     return read_table(spark, table_path(table_dir, "trips"), TRIPS_SCHEMA, "trips")
 
 
+def read_cleaned(spark: SparkSession, path: str) -> DataFrame:
+    """A cleaned trips table written by ``write_clean_trips``, schema-checked.
+
+    Reports built by the operators accept it directly, so a table cleaned
+    once can feed many reports without repeating the cleaning.
+    """
+    return read_table(spark, path, CLEAN_SCHEMA, "cleaned trips")
+
+
 def read_stations(spark: SparkSession, table_dir: str) -> DataFrame:
     return read_table(spark, table_path(table_dir, "stations"), STATIONS_SCHEMA, "stations")
 

@@ -93,3 +93,15 @@ def test_merge_in_steps_equals_one_merge(spark, sf001, tmp_path):
     got = sorted(map(tuple, merger.current().collect()), key=repr)
     want = sorted(map(tuple, merged_cleaned_trips(spark, sf001).collect()), key=repr)
     assert got == want
+
+
+def test_reports_run_on_a_written_cleaned_table(spark, sf001, tmp_path):
+    from ridewash.operators import member
+    from ridewash.sources.tables import read_cleaned
+
+    target = str(tmp_path / "cleaned_for_reports")
+    write_table(cleaning.clean_trips(spark, sf001), target)
+    from_table = sorted(map(tuple, member.rides_by(read_cleaned(spark, target), "month").collect()))
+    direct = sorted(map(tuple, member.rides_by(cleaning.clean_trips(spark, sf001), "month").collect()))
+    assert len(from_table) == len(direct)
+    assert all(a[:3] == b[:3] and abs(a[3] - b[3]) < 1e-9 for a, b in zip(from_table, direct))
