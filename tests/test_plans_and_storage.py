@@ -101,7 +101,8 @@ def test_reports_run_on_a_written_cleaned_table(spark, sf001, tmp_path):
 
     target = str(tmp_path / "cleaned_for_reports")
     write_table(cleaning.clean_trips(spark, sf001), target)
-    from_table = sorted(map(tuple, member.rides_by(read_cleaned(spark, target), "month").collect()))
-    direct = sorted(map(tuple, member.rides_by(cleaning.clean_trips(spark, sf001), "month").collect()))
+    key = repr
+    from_table = sorted(map(tuple, member.rides_by(read_cleaned(spark, target), "month").collect()), key=key)
+    direct = sorted(map(tuple, member.rides_by(cleaning.clean_trips(spark, sf001), "month").collect()), key=key)
     assert len(from_table) == len(direct)
     assert all(a[:3] == b[:3] and abs(a[3] - b[3]) < 1e-9 for a, b in zip(from_table, direct))
