@@ -144,7 +144,7 @@ def nearest_station_for_unnamed(trips: DataFrame, stations: DataFrame) -> DataFr
 
 
 def brute_force_nearest(points: list[tuple[float, float]], stations: list[tuple[str, float, float]]):
-    """Plain-Python reference used by tests: nearest (station_id, km) per point."""
+    """Plain-Python brute force used by tests: nearest (station_id, km) per point."""
     out = []
     for plat, plng in points:
         best = None

@@ -33,7 +33,7 @@ FRAGMENTS = [
 ]
 
 
-def reference_normalize(name: str, rules: NameRules, longest_first: bool = False) -> tuple[str, str, int | None]:
+def plain_normalize(name: str, rules: NameRules, longest_first: bool = False) -> tuple[str, str, int | None]:
     rule_no = None
     out = name
     for r in rules.first_pass_order(longest_first):
@@ -51,7 +51,7 @@ def reference_normalize(name: str, rules: NameRules, longest_first: bool = False
     return out, third, rule_no
 
 
-def test_generated_names_match_reference(spark):
+def test_generated_names_match_plain_rules(spark):
     rnd = random.Random(17)
     names = {"".join(rnd.choice(FRAGMENTS) for _ in range(rnd.randint(1, 4))) for _ in range(600)}
     names |= {"", "Ünïcødé St *", "Šárka (Temp)"}
@@ -65,7 +65,7 @@ def test_generated_names_match_reference(spark):
             nm.first_affix_rule_no("raw", RULES, longest).alias("rule"),
         ).collect()
         for r in got:
-            assert (r.n2, r.n3, r.rule) == reference_normalize(r.raw, RULES, longest), r.raw
+            assert (r.n2, r.n3, r.rule) == plain_normalize(r.raw, RULES, longest), r.raw
 
 
 def test_operator_and_expression_agree(spark):
