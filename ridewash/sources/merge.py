@@ -1,11 +1,17 @@
 """Keep the cleaned table current by upserting delivered files by ride id.
 
-The table is stored as immutable snapshots under ``<root>/snapshots``; a
-ledger under ``<root>/ledger`` records which files each merge step covered
-and which snapshot it produced.  A step writes a complete new snapshot
-first and records it second, so a stop at any point leaves the last
-recorded snapshot intact and the next run resumes at the first unmerged
-file.
+Layout: the table is stored by start month (``start_month`` = 'YYYY-MM' of
+``started_at``).  Every merge step writes new folders only for the months
+it changes and a small manifest (month -> folder) for the whole table;
+a ledger under ``<root>/ledger`` records which files each step covered
+and which manifest it produced.  Readers follow the latest recorded
+manifest, so a stop at any point leaves the last complete version intact
+and the next run resumes at the first unmerged file.
+
+A delivered file covers a period, and its rides (and their earlier
+versions) start in few months, so a step rewrites those months only,
+not the table.  Finding where earlier versions live reads just the
+``ride_id`` and ``started_at`` columns.
 
 One step may merge many files at once: within a step each ride takes the
 rows of its latest file in delivery order (files unknown to the file list
@@ -19,15 +25,22 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ridewash.operators.joins import bounded_broadcast
 from ridewash.operators.versions import latest_versions
 from ridewash.plans.steps import CleanOptions, clean_trips
 from ridewash.rules import NameRules
 from ridewash.schema import CLEAN_SCHEMA, RAW_COLUMNS, TRIPS_SCHEMA, check_schema
-from ridewash.sources.ledger import FileLedger
-from ridewash.sources.writers import write_table
 from ridewash.session import reliable_checkpoint
+from ridewash.sources.ledger import FileLedger
+from ridewash.sources.writers import path_exists
+
+MANIFEST_SCHEMA = T.StructType([T.StructField("start_month", T.StringType()), T.StructField("path", T.StringType())])
+
+
+def start_month(col: str = "started_at"):
+    return F.date_format(F.col(col), "yyyy-MM")
 
 
 class CleanedTableMerger:
@@ -38,12 +51,22 @@ class CleanedTableMerger:
         self.options = options
         self.ledger = FileLedger(spark, f"{self.root}/ledger")
 
+    def _manifest(self) -> list[tuple[str, str]]:
+        """(month, folder) pairs of the latest recorded version; one row per month."""
+        _, manifest = self.ledger.last_step()
+        if manifest is None:
+            return []
+        rows = self.spark.read.schema(MANIFEST_SCHEMA).parquet(manifest).collect()
+        return [(r.start_month, r.path) for r in rows]
+
+    def _read(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return self.spark.createDataFrame([], CLEAN_SCHEMA)
+        return self.spark.read.schema(CLEAN_SCHEMA).parquet(*paths)
+
     def current(self) -> DataFrame:
         """The cleaned table as of the last recorded merge step."""
-        _, snapshot = self.ledger.last_step()
-        if snapshot is None:
-            return self.spark.createDataFrame([], CLEAN_SCHEMA)
-        return self.spark.read.schema(CLEAN_SCHEMA).parquet(snapshot)
+        return self._read([p for _, p in self._manifest()])
 
     def merge(self, delivered: DataFrame, files: DataFrame) -> int:
         """Upsert every file of ``delivered`` not yet merged; return the step number.
@@ -59,10 +82,35 @@ class CleanedTableMerger:
             return self.ledger.last_step()[0]
         step = self.ledger.last_step()[0] + 1
         batch = delivered.join(bounded_broadcast(pending), "file_id", "left_semi")
-        newest = clean_trips(latest_versions(batch, files), self.rules, self.options)
-        touched = batch.select("ride_id").distinct()
-        kept_old = self.current().join(touched, "ride_id", "left_anti")
-        snapshot = f"{self.root}/snapshots/{step:08d}-{uuid.uuid4().hex[:8]}"
-        write_table(kept_old.unionByName(newest).select(*CLEAN_SCHEMA.fieldNames()), snapshot)
-        self.ledger.record(pending, snapshot, step)
+        newest = reliable_checkpoint(
+            clean_trips(latest_versions(batch, files), self.rules, self.options).withColumn("start_month", start_month())
+        )
+        rides = reliable_checkpoint(batch.select("ride_id").distinct())
+        manifest = dict(self._manifest())
+        table = self._read(list(manifest.values()))
+        # Months holding earlier versions of the batch's rides, and months of the new rows.
+        old_months = (
+            table.select("ride_id", start_month().alias("start_month"))
+            .join(rides, "ride_id", "left_semi")
+            .select("start_month")
+            .distinct()
+        )
+        months = {r.start_month for r in old_months.union(newest.select("start_month").distinct()).distinct().collect()}
+        touched = [manifest[m] for m in months if m in manifest]
+        kept_old = (
+            self._read(touched)
+            .join(rides, "ride_id", "left_anti")
+            .withColumn("start_month", start_month())
+        )
+        changed = kept_old.unionByName(newest)
+        folder = f"{self.root}/data/{step:08d}-{uuid.uuid4().hex[:8]}"
+        changed.write.mode("errorifexists").partitionBy("start_month").parquet(folder)
+        for m in months:
+            manifest.pop(m, None)
+            part = f"{folder}/start_month={m}"
+            if path_exists(self.spark, part):
+                manifest[m] = part
+        manifest_path = f"{self.root}/manifests/{step:08d}-{uuid.uuid4().hex[:8]}"
+        self.spark.createDataFrame(sorted(manifest.items()), MANIFEST_SCHEMA).coalesce(1).write.parquet(manifest_path)
+        self.ledger.record(pending, manifest_path, step)
         return step

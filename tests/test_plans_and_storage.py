@@ -106,3 +106,23 @@ def test_reports_run_on_a_written_cleaned_table(spark, sf001, tmp_path):
     direct = sorted(map(tuple, member.rides_by(cleaning.clean_trips(spark, sf001), "month").collect()), key=key)
     assert len(from_table) == len(direct)
     assert all(a[:3] == b[:3] and abs(a[3] - b[3]) < 1e-9 for a, b in zip(from_table, direct))
+
+
+def test_merge_rewrites_only_touched_months(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from ridewash.sources.merge import CleanedTableMerger
+    from ridewash.sources.tables import load_name_rules, read_trip_files, scan_trips
+
+    trips = scan_trips(spark, sf001)
+    files = read_trip_files(spark, sf001)
+    merger = CleanedTableMerger(spark, str(tmp_path / "merge_months"), load_name_rules(spark, sf001))
+    first = [r.file_id for r in files.orderBy("published_at", "file_id").limit(3).collect()]
+    merger.merge(trips.filter(F.col("file_id").isin(first)), files)
+    before = dict(merger._manifest())
+    last = [r.file_id for r in files.orderBy(F.col("published_at").desc(), F.col("file_id").desc()).limit(1).collect()]
+    merger.merge(trips.filter(F.col("file_id").isin(last)), files)
+    after = dict(merger._manifest())
+    kept = [m for m in before if after.get(m) == before[m]]
+    assert kept, "a step that touches a few months must keep the other months' folders"
+    assert all("/data/00000001-" in after[m] for m in kept)
