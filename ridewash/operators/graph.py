@@ -134,8 +134,18 @@ def iterations_for(tol: float, damping: float = 0.85) -> int:
 
 
 # Iterations run with adaptive execution off: their tables are small and
-# pre-partitioned, so re-planning each stage only adds driver work.
-ITERATIVE_CONF = {"spark.sql.adaptive.enabled": "false"}
+# pre-partitioned, so re-planning each stage only adds driver work.  The
+# shuffle width is then set from the edge count (about a million edges per
+# partition) instead of relying on adaptive coalescing.
+EDGES_PER_PARTITION = 1_000_000
+
+
+def iterative_conf(edges: DataFrame) -> dict:
+    spark = edges.sparkSession
+    n = edges.count()
+    cap = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    parts = max(1, min(cap, math.ceil(n / EDGES_PER_PARTITION)))
+    return {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(parts)}
 
 
 def connected_components(edges: DataFrame, left: str = "name", right: str = "id") -> DataFrame:
@@ -146,7 +156,8 @@ def connected_components(edges: DataFrame, left: str = "name", right: str = "id"
     node's label changes.  Returns (side, node, component, component_size)
     with side ``"left"`` or ``"right"``.
     """
-    with conf_override(edges.sparkSession, ITERATIVE_CONF):
+    edges = reliable_checkpoint(edges)
+    with conf_override(edges.sparkSession, iterative_conf(edges)):
         return reliable_checkpoint(_connected_components(edges, left, right))
 
 
@@ -166,7 +177,8 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
     (the remaining error is then under ``tol * d / (1 - d)`` relative);
     ``max_iter`` only guards against a non-converging input.
     """
-    with conf_override(edges.sparkSession, ITERATIVE_CONF):
+    edges = reliable_checkpoint(edges)
+    with conf_override(edges.sparkSession, iterative_conf(edges)):
         return reliable_checkpoint(_pagerank(edges, src, dst, weight, damping, tol, max_iter))
 
 
@@ -179,6 +191,7 @@ def label_propagation(edges: DataFrame, a: str = "a", b: str = "b", weight: str
     label when that is tied for the largest.  Runs ``iterations`` rounds or
     until no label changes.  Returns (node, community).
     """
-    with conf_override(edges.sparkSession, ITERATIVE_CONF):
+    edges = reliable_checkpoint(edges)
+    with conf_override(edges.sparkSession, iterative_conf(edges)):
         return reliable_checkpoint(_label_propagation(edges, a, b, weight, iterations))
 
