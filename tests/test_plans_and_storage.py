@@ -126,3 +126,31 @@ def test_merge_rewrites_only_touched_months(spark, sf001, tmp_path):
     kept = [m for m in before if after.get(m) == before[m]]
     assert kept, "a step that touches a few months must keep the other months' folders"
     assert all("/data/00000001-" in after[m] for m in kept)
+
+
+def tree(df):
+    text = plan(df)
+    return text[: text.index("\n\n")]
+
+
+def test_top_k_per_class_limits_before_the_shuffle(spark, sf001):
+    from ridewash.plans import analytics
+
+    assert "WindowGroupLimit" in tree(analytics.top_stations_by_member_type(spark, sf001))
+
+
+def test_one_pass_reports_scan_once(spark, sf001):
+    from ridewash.plans import audits
+
+    for df in (audits.raw_audit_summary(spark, sf001), cleaning.cleaning_funnel(spark, sf001)):
+        t = tree(df)
+        assert t.count("Scan parquet") == 1
+        assert "SortMergeJoin" not in t and "CartesianProduct" not in t and "BroadcastNestedLoopJoin" not in t
+
+
+def test_grouped_counts_aggregate_before_the_shuffle(spark, sf001):
+    from ridewash.plans import audits
+
+    t = tree(audits.duplicate_rows(spark, sf001))
+    exchange = t.index("Exchange")
+    assert "HashAggregate" in t[exchange:]
