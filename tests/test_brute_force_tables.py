@@ -122,3 +122,19 @@ def test_forecast_is_the_seasonal_mean(spark, small, con):
         got[(r.start_station_name_3, h)] = r.expected_departures
     assert set(got) == set(want)
     assert all(math.isclose(got[k], want[k], rel_tol=1e-12) for k in want)
+
+
+def test_clusters_hold_the_points_nearest_to_them(spark, small, con):
+    pts = con.execute(
+        "SELECT start_lat, start_lng FROM trips WHERE start_station_name IS NULL "
+        "AND start_lat IS NOT NULL AND start_lng IS NOT NULL").fetchall()
+    mean_lat = sum(p[0] for p in pts) / len(pts)
+    kx, ky = 111.32 * math.cos(math.radians(mean_lat)), 110.57
+    clusters = models.start_point_clusters(spark, small, k=6).collect()
+    centers = {r.cluster_id: (r.center_lng * kx, r.center_lat * ky) for r in clusters}
+    counts = defaultdict(int)
+    for lat, lng in pts:
+        x, y = lng * kx, lat * ky
+        best = min(centers, key=lambda c: ((x - centers[c][0]) ** 2 + (y - centers[c][1]) ** 2, c))
+        counts[best] += 1
+    assert {r.cluster_id: r.trips for r in clusters} == dict(counts)
