@@ -79,9 +79,14 @@ def load_name_rules(spark: SparkSession, table_dir: str) -> NameRules:
     Spark job per query; an edited table is read again.
     """
     path = table_path(table_dir, "name_rules")
-    key = (spark.sparkContext.applicationId, path, _files_signature(spark, path))
-    rules = _RULES_CACHE.get(key)
+    try:
+        key = (spark.sparkContext.applicationId, path, _files_signature(spark, path))
+    except Exception:
+        # Sessions without a JVM gateway (Spark Connect) read the rules every time.
+        key = None
+    rules = _RULES_CACHE.get(key) if key else None
     if rules is None:
         rules = NameRules.from_dataframe(read_name_rules_table(spark, table_dir))
-        _RULES_CACHE[key] = rules
+        if key:
+            _RULES_CACHE[key] = rules
     return rules
