@@ -294,3 +294,15 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     counts = rank.station_counts(clean_trips(raw.repartition(5, "ride_id"), rules)).collect()
     assert [tuple(r) for r in counts] == [tuple(r) for r in rank.station_counts(clean_trips(raw, rules)).collect()]
     assert raw_audit_summary(spark, sf001).count() == 1
+
+
+def test_edited_rule_table_is_read_again(spark, tmp_path):
+    from ridewash.sources.tables import load_name_rules
+
+    folder = str(tmp_path / "tables")
+    path = folder + "/name_rules.parquet"
+    spark.createDataFrame(list(DEFAULT_RULE_ROWS), NAME_RULES_SCHEMA).write.parquet(path)
+    assert load_name_rules(spark, folder) == RULES
+    fewer = [r for r in DEFAULT_RULE_ROWS if r[0] != 2]
+    spark.createDataFrame(fewer, NAME_RULES_SCHEMA).write.mode("overwrite").parquet(path)
+    assert [r.rule_no for r in load_name_rules(spark, folder).rules] == [r[0] for r in fewer]
