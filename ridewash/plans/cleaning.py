@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from ridewash.functions import names as nm
 from ridewash.operators import clean as op
 from ridewash.operators import rank
-from ridewash.plans.steps import CleanOptions, clean_trips as run_clean, kept, pre_duration_kept, raw_duration
+from ridewash.plans.steps import CleanOptions, clean_trips as run_clean, kept, raw_duration
 from ridewash.schema import CLEAN_SCHEMA, RAW_COLUMNS
 from ridewash.sources.tables import load_name_rules, scan_trips
 from ridewash.sources.writers import overwrite_partitions, write_table

@@ -12,7 +12,7 @@ from ridewash.functions import calendar as cal
 from ridewash.operators import clean as op
 from ridewash.functions import names as nm
 from ridewash.rules import OUT_OF_STATION, NameRules
-from ridewash.schema import CLEAN_EXTRA_SCHEMA, RAW_COLUMNS
+from ridewash.schema import CLEAN_EXTRA_SCHEMA
 
 
 @dataclass(frozen=True)
@@ -95,5 +95,3 @@ def duration_passes(duration: Column, options: CleanOptions = CleanOptions()) ->
     """The duration test of the cleaning job on an already computed duration."""
     return duration > F.lit(Decimal(str(options.min_minutes)))
 
-
-RAW_TRIP_COLUMNS = RAW_COLUMNS
