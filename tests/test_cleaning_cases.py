@@ -306,3 +306,17 @@ def test_edited_rule_table_is_read_again(spark, tmp_path):
     fewer = [r for r in DEFAULT_RULE_ROWS if r[0] != 2]
     spark.createDataFrame(fewer, NAME_RULES_SCHEMA).write.mode("overwrite").parquet(path)
     assert [r.rule_no for r in load_name_rules(spark, folder).rules] == [r[0] for r in fewer]
+
+
+def test_rewritten_table_is_checked_again(spark, tmp_path):
+    from ridewash.schema import SchemaMismatch
+    from ridewash.sources.tables import scan_trips
+
+    folder = str(tmp_path / "tables")
+    path = folder + "/trips.parquet"
+    spark.createDataFrame(CASES[:3], TRIPS_SCHEMA).write.parquet(path)
+    assert scan_trips(spark, folder).count() == 3
+    assert scan_trips(spark, folder).count() == 3
+    spark.createDataFrame(CASES[:3], TRIPS_SCHEMA).drop("member_casual").write.mode("overwrite").parquet(path)
+    with pytest.raises(SchemaMismatch):
+        scan_trips(spark, folder)
