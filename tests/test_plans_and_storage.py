@@ -154,3 +154,15 @@ def test_grouped_counts_aggregate_before_the_shuffle(spark, sf001):
     t = tree(audits.duplicate_rows(spark, sf001))
     exchange = t.index("Exchange")
     assert "HashAggregate" in t[exchange:]
+
+
+def test_conf_override_restores_settings(spark):
+    from ridewash.session import conf_override
+
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    with conf_override(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.files.maxRecordsPerFile": "7"}):
+        assert spark.conf.get("spark.sql.adaptive.enabled") == "false"
+        assert spark.conf.get("spark.sql.files.maxRecordsPerFile") == "7"
+    assert spark.conf.get("spark.sql.adaptive.enabled") == before
+    assert spark.conf.get("spark.sql.files.maxRecordsPerFile") == "0"
