@@ -166,3 +166,13 @@ def test_conf_override_restores_settings(spark):
         assert spark.conf.get("spark.sql.files.maxRecordsPerFile") == "7"
     assert spark.conf.get("spark.sql.adaptive.enabled") == before
     assert spark.conf.get("spark.sql.files.maxRecordsPerFile") == "0"
+
+
+def test_broadcast_only_within_the_checked_size(spark):
+    from ridewash.operators.joins import bounded_broadcast
+
+    dim = spark.createDataFrame([(1,), (2,), (3,)], "k int")
+    assert bounded_broadcast(dim, max_rows=2) is dim
+    hinted = bounded_broadcast(dim, max_rows=3)
+    assert hinted is not dim
+    assert "broadcast" in hinted._jdf.queryExecution().logical().toString().lower()
