@@ -4,18 +4,23 @@ from __future__ import annotations
 
 import json
 import re
+import unicodedata
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from ridewash.llm.packing import byte_characters
+
 CHUNKS = re.compile(r"[^ \t\n\r\f\v]+")
-CHUNKS_HELD = 200_000
+CHUNKS_HELD = 500_000
 TEXTS_AT_ONCE = 256
+# Latin letters, whose case and kind no Unicode version changes.
+LATIN_END = "\u0370"
 SYMBOLS_AT_ONCE = 1 << 18
 NONE = np.iinfo(np.int64).max
 
@@ -47,10 +52,10 @@ class SegmentTreeBpe:
         found = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
         return np.where(self.keys[found] == wanted, self.rank_of[found] * width + at, NONE)
 
-    def encode(self, words: list[str]) -> list[tuple[int, ...]]:
-        """The ids of each non-empty word of byte-level characters."""
+    def encode(self, words: list[str]) -> list[bytes]:
+        """The ids of each non-empty word of byte-level characters, 32 bits each."""
         lengths = np.fromiter(map(len, words), np.int64, len(words))
-        result: list[tuple[int, ...]] = [()] * len(words)
+        result = [b""] * len(words)
         widths = np.int64(1) << np.ceil(np.log2(lengths)).astype(np.int64)
         for width in np.unique(widths).tolist():
             rows = np.flatnonzero(widths == width)
@@ -58,10 +63,10 @@ class SegmentTreeBpe:
             for i in range(0, len(rows), step):
                 some = rows[i : i + step]
                 symbols, held = self._merge([words[r] for r in some], lengths[some], width)
-                ends = np.cumsum(held.sum(axis=1)).tolist()
-                ids = symbols[held].tolist()
+                ends = (4 * np.cumsum(held.sum(axis=1))).tolist()
+                ids = symbols[held].astype("<i4").tobytes()
                 for r, start, end in zip(some.tolist(), [0, *ends], ends):
-                    result[r] = tuple(ids[start:end])
+                    result[r] = ids[start:end]
         return result
 
     def _merge(self, words: list[str], lengths: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -115,16 +120,19 @@ class WordBpeTokenizer:
 
     def __init__(self, spec: str):
         parsed = json.loads(spec)
-        model = parsed["model"]
-        splits = [p["type"] for p in (parsed["pre_tokenizer"] or {}).get("pretokenizers", [])]
-        if model["type"] != "BPE" or splits != ["Split", "ByteLevel"] or parsed["decoder"]:
-            raise ValueError("not a BPE tokenizer of words without white space")
+        model, normal = parsed["model"], (parsed["normalizer"] or {}).get("normalizers", [])
+        splits = (parsed["pre_tokenizer"] or {}).get("pretokenizers", [])
+        kinds = [step["type"] for step in [*normal, *splits]]
+        if model["type"] != "BPE" or kinds != ["NFC", "Replace", "Lowercase", "Split", "ByteLevel"] or parsed["decoder"]:
+            raise ValueError("not a BPE tokenizer of lower-case words without white space")
         self.library = Tokenizer.from_str(spec)
+        self.words = regex.compile(splits[0]["pattern"]["Regex"])
+        self.byte_level = {byte: char for char, byte in byte_characters().items()}
         self.bpe = SegmentTreeBpe(model["vocab"], model["merges"], model["end_of_word_suffix"] or "")
         self.special = {token["content"]: token["id"] for token in parsed["added_tokens"]}
-        self.special_texts = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
+        self.special_texts = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         self.tokens = {i: token for token, i in (model["vocab"] | self.special).items()}
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """The token ids of each text.  Chunks between white space are encoded once while remembered."""
@@ -136,44 +144,58 @@ class WordBpeTokenizer:
                 self.known, new = {}, list(found)
             self._learn(new)
             for chunks in some:
-                yield np.fromiter(chain.from_iterable(map(self.known.__getitem__, chunks)), np.int32)
+                yield np.frombuffer(b"".join(map(self.known.__getitem__, chunks)), "<i4")
 
     def _learn(self, chunks: list[str]) -> None:
-        normal, split = self.library.normalizer, self.library.pre_tokenizer
-        parts: list[list[str | int]] = []
-        for chunk in chunks:
-            own: list[str | int] = []
-            for text in self.special_texts.split(chunk) if self.special_texts and "<" in chunk else [chunk]:
-                if text in self.special:
-                    own.append(self.special[text])
-                elif text:
-                    own += [word for word, _ in split.pre_tokenize_str(normal.normalize_str(text) if normal else text)]
-            parts.append(own)
-        words = list({part for own in parts for part in own if isinstance(part, str)})
-        ids = dict(zip(words, self.bpe.encode(words)))
-        for chunk, own in zip(chunks, parts):
-            self.known[chunk] = tuple(chain.from_iterable(ids[p] if isinstance(p, str) else (p,) for p in own))
+        latin = [chunk for chunk in chunks if chunk.isascii() or max(chunk) < LATIN_END]
+        rare = set(chunks).difference(latin)
+        rare.update(chunk for chunk in latin if "<|" in chunk)
+        latin = [chunk for chunk in latin if chunk not in rare] if rare else latin
+        lines = unicodedata.normalize("NFC", "\n".join(latin)).lower().split("\n")
+        words = dict(zip(latin, map(self.words.findall, lines)))
+        distinct = list(set().union(*words.values()))
+        ids = dict(zip(distinct, self.bpe.encode([w.encode().decode("latin-1").translate(self.byte_level) for w in distinct])))
+        self.known.update((chunk, b"".join(map(ids.__getitem__, own))) for chunk, own in words.items())
+        self.known.update((chunk, self._encode_rare(chunk)) for chunk in rare)
+
+    def _encode_rare(self, chunk: str) -> bytes:
+        """The ids of a chunk with special tokens or other scripts, split by the library itself."""
+        ids = []
+        for text in self.special_texts.split(chunk) if self.special else [chunk]:
+            if text in self.special:
+                ids.append(self.special[text].to_bytes(4, "little"))
+            elif text:
+                split = self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(text))
+                ids += self.bpe.encode([word for word, _ in split])
+        return b"".join(ids)
 
     def decode(self, ids: np.ndarray) -> str:
         """The tokens of ``ids``, special ones included, joined by spaces; unknown ids are left out."""
         return " ".join(filter(None, map(self.tokens.get, ids.tolist())))
 
 
-def encode(docs: DataFrame, tokenizer: str, text_col: str = "text") -> Column:
-    """The token ids of each text; a null text counts as empty.  ``tokenizer``: the JSON text of its file."""
+def encode_and_decode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(doc_id, ids, decoded) for every row of ``docs``: its token ids, and the text that they give.
+
+    ``tokenizer`` is the JSON text of the tokenizer's file.  A null text counts as empty; repeated rows
+    are returned as often as they occur.  Other columns of ``docs`` are ignored.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
-    @F.pandas_udf("array<int>")
-    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bpe = WordBpeTokenizer(shared.value)
-        for texts in batches:
-            yield pd.Series(list(bpe.encode(texts.fillna("").tolist())), dtype=object)
+        for batch in batches:
+            for i in range(0, len(batch), TEXTS_AT_ONCE):
+                some = batch.iloc[i : i + TEXTS_AT_ONCE]
+                ids = list(bpe.encode(some["text"].tolist()))
+                yield pd.DataFrame({"doc_id": some["doc_id"].astype("Int64").array, "ids": ids, "decoded": list(map(bpe.decode, ids))})
 
-    return ids(F.col(text_col))
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    return texts.mapInPandas(run, "doc_id long, ids array<int>, decoded string")
 
 
 def decode(docs: DataFrame, tokenizer: str, ids_col: str = "ids") -> Column:
-    """The text of each array of token ids; null stays null."""
+    """The text of each stored array of token ids; null stays null."""
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     @F.pandas_udf("string")

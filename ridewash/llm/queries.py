@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridewash.llm.bpe import decode, encode
+from ridewash.llm.bpe import encode_and_decode
 from ridewash.llm.embedding_dedup import similar_embeddings
 from ridewash.llm.exact_dedup import exact_groups
 from ridewash.llm.language_id import identify_language, learn_languages
@@ -58,10 +58,7 @@ def packed_sequences(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, table_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text that they decode to."""
-    docs, tokenizer = read_documents(spark, table_dir), tokenizer_text("word_bpe_49k.json")
-    ids = docs.select("doc_id", encode(docs, tokenizer).alias("ids"))
-    ids = ids.select("doc_id", "ids", decode(ids, tokenizer).alias("decoded"))
-    return ids.select(
+    return encode_and_decode(read_documents(spark, table_dir), tokenizer_text("word_bpe_49k.json")).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

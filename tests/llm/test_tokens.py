@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ridewash.llm import token_counts
-from ridewash.llm.bpe import WordBpeTokenizer, decode, encode
+from ridewash.llm.bpe import WordBpeTokenizer, decode, encode_and_decode
 from ridewash.llm.packing import pack_documents, piece_lengths, write_buckets
 from ridewash.llm.queries import tokenizer_path, tokenizer_text
 from ridewash.llm.token_counts import count_tokens
@@ -32,12 +32,16 @@ def test_encoding_equals_the_library_on_random_texts(word_tokenizer):
         assert own.decode(ids) == word_tokenizer.decode(encoding.ids, skip_special_tokens=False)
 
 
-def test_encoded_and_decoded_columns(spark, word_tokenizer):
-    docs, spec = documents(spark), tokenizer_text("word_bpe_49k.json")
-    ids = docs.select("text", encode(docs, spec).alias("ids"))
-    for row in ids.select("text", "ids", decode(ids, spec).alias("back")).collect():
-        expected = word_tokenizer.encode(row.text or "", add_special_tokens=False).ids
-        assert row.ids == expected and row.back == word_tokenizer.decode(expected, skip_special_tokens=False)
+def test_encoded_and_decoded_documents(spark, word_tokenizer):
+    spec = tokenizer_text("word_bpe_49k.json")
+    found = encode_and_decode(documents(spark), spec)
+    found = found.select("*", decode(found, spec).alias("again")).collect()
+    expected = []
+    for doc, text in TEXTS:
+        ids = word_tokenizer.encode(text or "", add_special_tokens=False).ids
+        expected.append((str(doc), ids, word_tokenizer.decode(ids, skip_special_tokens=False)))
+    assert sorted((str(r.doc_id), r.ids, r.decoded) for r in found) == sorted(expected)
+    assert all(r.decoded == r.again for r in found)
 
 
 def test_other_kinds_of_tokenizers_are_refused():
