@@ -80,14 +80,13 @@ def _pagerank(
         )
         if i % CHECKPOINT_EVERY == 0:
             x = reliable_checkpoint(x)
-            diff, norm = (
-                x.join(prev.withColumnRenamed("x", "px"), "s")
-                .agg(F.sum(F.abs(F.col("x") - F.col("px"))), F.sum(F.abs("x")))
-                .first()
-            )
+            change = F.abs(F.col("x") - F.col("px")) / F.col("x")
+            largest = x.join(prev.withColumnRenamed("x", "px"), "s").agg(F.max(change)).first()[0]
             prev = x
-            if diff <= tol * norm:
+            if largest <= tol:
                 break
+    else:
+        raise RuntimeError(f"PageRank did not settle within {max_iter} iterations")
     scores = nodes.join(x.withColumnRenamed("s", "n"), "n", "left").select("n", F.coalesce("x", F.lit(base)).alias("x"))
     scores = reliable_checkpoint(scores)
     total = scores.agg(F.sum("x")).first()[0]
@@ -128,11 +127,6 @@ def _label_propagation(edges: DataFrame, a: str = "a", b: str = "b", weight: str
     return labels.select(F.col("n").alias("node"), F.col("label").alias("community"))
 
 
-def iterations_for(tol: float, damping: float = 0.85) -> int:
-    """Power iterations after which the error factor ``damping**k`` is below ``tol``."""
-    return int(math.ceil(math.log(tol) / math.log(damping)))
-
-
 # Iterations run with adaptive execution off: their tables are small and
 # pre-partitioned, so re-planning each stage only adds driver work.  The
 # shuffle width is then set from the edge count (about a million edges per
@@ -172,10 +166,9 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
     The edge table is hash-partitioned by destination once and
     checkpointed; each iteration joins it with the node vector and sums per
     destination without another shuffle.  The vector is broadcast when its
-    size is within the checked bound.  Stops when the L1 change over
-    ``CHECKPOINT_EVERY`` iterations is below ``tol`` times the L1 norm
-    (the remaining error is then under ``tol * d / (1 - d)`` relative);
-    ``max_iter`` only guards against a non-converging input.
+    size is within the checked bound.  Stops when no node's score changes by
+    more than ``tol`` of itself over ``CHECKPOINT_EVERY`` iterations, so small
+    nodes are as exact as large ones; fails if ``max_iter`` comes first.
     """
     edges = reliable_checkpoint(edges)
     with conf_override(edges.sparkSession, iterative_conf(edges)):

@@ -155,12 +155,12 @@ def weekday_hour_shares(df: DataFrame) -> DataFrame:
     return _share_within(counts, MEMBER)
 
 
-def casual_routes(df: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` routes with most casual rides, with all rides and the casual share."""
+def casual_routes(df: DataFrame) -> DataFrame:
+    """Every route with a casual ride, most casual rides first, with all rides and the casual share."""
     return (
         df.groupBy("start_station_name_3", "end_station_name_3")
         .agg(F.count(F.lit(1)).alias("rides"), F.count_if(F.col(MEMBER) == F.lit("casual")).alias("casual_rides"))
+        .filter(F.col("casual_rides") > 0)
         .withColumn("casual_share", F.col("casual_rides") / F.col("rides"))
         .orderBy(F.col("casual_rides").desc(), F.col("casual_share").desc(), "start_station_name_3", "end_station_name_3")
-        .limit(k)
     )

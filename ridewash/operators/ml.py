@@ -7,6 +7,8 @@ distributed optimisers, so training data never leaves the executors.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -92,67 +94,59 @@ def hourly_departures(df: DataFrame, station: str = "start_station_name_3") -> D
     return df.groupBy(station, timeseries.hour_index_floor("started_at").alias("h")).agg(F.count(F.lit(1)).alias("n"))
 
 
-def demand_forecast(df: DataFrame, horizon_hours: int = 168, history_weeks: int = 8, station: str = "start_station_name_3") -> DataFrame:
+def demand_forecast(df: DataFrame, horizon_hours: int = 168, station: str = "start_station_name_3") -> DataFrame:
     """Seasonal forecast of hourly departures per station for the next ``horizon_hours``.
 
-    For each station and hour of the week, the forecast is the mean count
-    over the last ``history_weeks`` weeks of history (zeros included: a
-    slot's count is divided by how many times that slot occurs in the
-    window).  The window ends at the last observed hour; forecasts start at
-    the hour after it.  Output: station, forecast_hour, expected_departures;
-    a (station, hour) whose slot saw no departure in the window is omitted
-    and forecasts zero, so the output stays proportional to activity.
+    For each station and hour of the week, the forecast is the mean count over all past weeks
+    (zeros included: a slot's count is divided by how often that slot occurs in the history).
+    History ends at the last observed hour, and forecasts start at the hour after it.  Output:
+    station, forecast_hour, expected_departures, for every station and hour.
     """
     hourly = reliable_checkpoint(hourly_departures(df, station))
-    lo, last = hourly.agg(F.min("h"), F.max("h")).first()
+    first, last = hourly.agg(F.min("h"), F.max("h")).first()
     if last is None:
         return df.sparkSession.createDataFrame([], f"{station} string, forecast_hour timestamp_ntz, expected_departures double")
-    first = max(last - history_weeks * 168 + 1, lo)
     # Hour 0 of the epoch (1970-01-01) is a Thursday; the slot is the hour of the week.
-    slot = F.pmod(F.col("h") + F.lit(72), F.lit(168))
-    recent = hourly.filter(F.col("h") >= first)
-    per_slot = recent.groupBy(station, slot.alias("slot")).agg(F.sum("n").alias("n"))
-    horizon = df.sparkSession.range(last + 1, last + 1 + horizon_hours).select(F.col("id").alias("h"))
-    horizon = horizon.select("h", slot.alias("slot"))
-    # Occurrences of each slot in the history window, from the window's bounds.
-    occurrences = df.sparkSession.range(first, last + 1).select(F.col("id").alias("h")).select(slot.alias("slot")).groupBy("slot").agg(
-        F.count(F.lit(1)).alias("occ")
-    )
-    profile = per_slot.join(F.broadcast(occurrences), "slot").select(
-        station, "slot", (F.col("n") / F.col("occ")).alias("rate")
-    )
-    return (
-        profile.join(F.broadcast(horizon), "slot")
-        .select(station, timeseries.hour_start(F.col("h")).alias("forecast_hour"), F.col("rate").alias("expected_departures"))
+    slot = F.pmod(F.col("h") + F.lit(72), F.lit(168)).alias("slot")
+    per_slot = hourly.groupBy(station, slot).agg(F.sum("n").alias("n"))
+    ahead = F.explode(F.sequence(F.lit(last + 1), F.lit(last + horizon_hours))).alias("h")
+    wanted = per_slot.select(station).distinct().select(station, ahead).select(station, "h", slot)
+    # The history holds the hours h - 168, h - 336, ... that are not before its first one.
+    weeks_back = F.ceil((F.col("h") - F.lit(last)) / 168)
+    occurrences = F.floor((F.col("h") - weeks_back * 168 - F.lit(first)) / 168) + 1
+    rate = F.when(F.col("n").isNull(), 0.0).otherwise(F.col("n") / occurrences)
+    return wanted.join(per_slot, [station, "slot"], "left").select(
+        station, timeseries.hour_start(F.col("h")).alias("forecast_hour"), rate.alias("expected_departures")
     )
 
 
-def dockless_start_clusters(trips: DataFrame, k: int = 20, seed: int = 7, max_iter: int = 50) -> DataFrame:
+def dockless_start_clusters(trips: DataFrame, k: int | None = None, seed: int = 7, max_iter: int = 50) -> DataFrame:
     """K-means clusters of dockless trip start points, as candidate station sites.
 
     Points are projected to kilometres on a local plane (longitude scaled by
     the cosine of the mean latitude) so distances are comparable in both
-    directions.  Output: cluster_id, center_lat, center_lng, trips, and
+    directions.  Without ``k``, the number of sites follows the data: the root of half the number
+    of distinct points.  Output: cluster_id, center_lat, center_lng, trips, and
     mean_km, the mean distance of members to the centre.
     """
-    # k-means passes over the points many times; a checkpoint keeps those
-    # passes off the trips table and survives the loss of an executor.
+    # k-means passes over the points many times: it gets each distinct one once, weighted by its
+    # trips, from a checkpoint that survives the loss of an executor.
     pts = reliable_checkpoint(
         trips.filter(F.col("start_station_name").isNull() & F.col("start_lat").isNotNull() & F.col("start_lng").isNotNull())
-        .select("start_lat", "start_lng")
+        .groupBy("start_lat", "start_lng")
+        .agg(F.count(F.lit(1)).cast("double").alias("trips"))
     )
-    mean_lat = pts.agg(F.avg("start_lat")).first()[0]
+    mean_lat, points = pts.agg(F.sum(F.col("start_lat") * F.col("trips")) / F.sum("trips"), F.count(F.lit(1))).first()
     if mean_lat is None:
         return trips.sparkSession.createDataFrame(
             [], "cluster_id int, center_lat double, center_lng double, trips long, mean_km double"
         )
-    import math
-
+    k = k or math.ceil(math.sqrt(points / 2))
     kx = 111.32 * math.cos(math.radians(mean_lat))
     ky = 110.57
-    xy = pts.select("start_lat", "start_lng", (F.col("start_lng") * kx).alias("x"), (F.col("start_lat") * ky).alias("y"))
+    xy = pts.select("start_lat", "start_lng", "trips", (F.col("start_lng") * kx).alias("x"), (F.col("start_lat") * ky).alias("y"))
     feats = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(xy)
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster_id").fit(feats)
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster_id", weightCol="trips").fit(feats)
     assigned = model.transform(feats)
     centers = trips.sparkSession.createDataFrame(
         [(i, float(c[1]) / ky, float(c[0]) / kx) for i, c in enumerate(model.clusterCenters())],
@@ -162,7 +156,7 @@ def dockless_start_clusters(trips: DataFrame, k: int = 20, seed: int = 7, max_it
         assigned.join(F.broadcast(centers), "cluster_id")
         .groupBy("cluster_id", "center_lat", "center_lng")
         .agg(
-            F.count(F.lit(1)).alias("trips"),
-            F.avg(haversine_km("start_lat", "start_lng", "center_lat", "center_lng")).alias("mean_km"),
+            F.sum("trips").cast("long").alias("trips"),
+            (F.sum(haversine_km("start_lat", "start_lng", "center_lat", "center_lng") * F.col("trips")) / F.sum("trips")).alias("mean_km"),
         )
     )

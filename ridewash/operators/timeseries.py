@@ -110,20 +110,20 @@ def bikes_in_use_by_hour(df: DataFrame) -> DataFrame:
     # Each ride adds its +1/-1 events (when it covers any hour) and two
     # markers at the hours containing its start and end, which bound the span.
     events = F.array(
-        F.struct(first.alias("h"), F.when(valid, F.lit(1)).otherwise(F.lit(0)).alias("d"), F.lit(False).alias("m")),
-        F.struct(stop.alias("h"), F.when(valid, F.lit(-1)).otherwise(F.lit(0)).alias("d"), F.lit(False).alias("m")),
-        F.struct(hour_index_floor("started_at").alias("h"), F.lit(0).alias("d"), F.lit(True).alias("m")),
-        F.struct(hour_index_floor("ended_at").alias("h"), F.lit(0).alias("d"), F.lit(True).alias("m")),
+        F.struct(first.alias("h"), F.when(valid, F.lit(1)).otherwise(F.lit(0)).alias("d"), F.lit(None).cast("string").alias("m")),
+        F.struct(stop.alias("h"), F.when(valid, F.lit(-1)).otherwise(F.lit(0)).alias("d"), F.lit(None).cast("string").alias("m")),
+        F.struct(hour_index_floor("started_at").alias("h"), F.lit(0).alias("d"), F.lit("start").alias("m")),
+        F.struct(hour_index_floor("ended_at").alias("h"), F.lit(0).alias("d"), F.lit("end").alias("m")),
     )
     per_hour = reliable_checkpoint(
         df.select(F.inline(events))
         .filter(F.col("h").isNotNull())
         .groupBy("h")
-        .agg(F.sum("d").alias("d"), F.max("m").alias("m"))
+        .agg(F.sum("d").alias("d"), F.bool_or(F.col("m") == "start").alias("starts"), F.bool_or(F.col("m") == "end").alias("ends"))
     )
-    marks = per_hour.filter("m")
-    bounds = marks.agg(F.min("h").alias("lo"), F.max("h").alias("hi"))
-    hours = bounds.filter(F.col("lo").isNotNull()).select(F.explode(F.sequence("lo", "hi")).alias("h"))
+    # The span runs from the earliest start to the latest end, whatever a ride's other time says.
+    bounds = per_hour.agg(F.min(F.when(F.col("starts"), F.col("h"))).alias("lo"), F.max(F.when(F.col("ends"), F.col("h"))).alias("hi"))
+    hours = bounds.filter("lo <= hi").select(F.explode(F.sequence("lo", "hi")).alias("h"))
     w = Window.orderBy("h").rowsBetween(Window.unboundedPreceding, 0)
     return (
         hours.join(per_hour.select("h", "d"), "h", "left")

@@ -112,8 +112,8 @@ def rides_by_member_weekday_hour(spark: SparkSession, table_dir: str) -> DataFra
 
 
 def casual_routes_for_offers(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The twenty routes most used by casual riders, with their casual share."""
-    return member.casual_routes(cleaned(spark, table_dir), 20)
+    """Every route that casual riders use, most casual rides first, with their share."""
+    return member.casual_routes(cleaned(spark, table_dir))
 
 
 _W = f"WITH {CLEANED_CTE}"
@@ -218,5 +218,5 @@ SELECT member_casual, day_of_week, start_hour, rides, rides / sum(rides) OVER (P
 CASUAL_ROUTES_FOR_OFFERS_SQL = f"""{_W} SELECT start_station_name_3, end_station_name_3, count(*) AS rides,
   count(*) FILTER (WHERE member_casual = 'casual') AS casual_rides,
   count(*) FILTER (WHERE member_casual = 'casual') / count(*) AS casual_share
-FROM cleaned GROUP BY ALL
-ORDER BY casual_rides DESC, casual_share DESC, start_station_name_3, end_station_name_3 LIMIT 20"""
+FROM cleaned GROUP BY ALL HAVING casual_rides > 0
+ORDER BY casual_rides DESC, casual_share DESC, start_station_name_3, end_station_name_3"""

@@ -15,7 +15,8 @@ from ridewash.operators import clean as op
 from ridewash.operators import rank
 from ridewash.plans.steps import CleanOptions, clean_trips as run_clean, kept, raw_duration
 from ridewash.schema import CLEAN_SCHEMA, RAW_COLUMNS
-from ridewash.sources.tables import load_name_rules, scan_trips
+from ridewash.session import work_path
+from ridewash.sources.tables import load_name_rules, read_cleaned, scan_trips
 from ridewash.sources.writers import overwrite_partitions, write_table
 
 
@@ -54,6 +55,11 @@ def write_clean_trips(spark: SparkSession, table_dir: str, target: str, options:
     return write_table(cleaned(spark, table_dir, options), target)
 
 
+def clean_trips_into_work_folder(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Build the cleaned trips as a new table in the work folder and read it back."""
+    return read_cleaned(spark, write_clean_trips(spark, table_dir, work_path(spark, "cleaned")))
+
+
 def top_start_stations(spark: SparkSession, table_dir: str) -> DataFrame:
     """The ten busiest start stations after cleaning."""
     return rank.top_stations(cleaned(spark, table_dir), "start_station_name_3", 10)
@@ -186,6 +192,11 @@ def write_quarantine(spark: SparkSession, table_dir: str, target: str) -> str:
     return write_table(rejected_trips_with_reason(spark, table_dir), target)
 
 
+def quarantine_into_work_folder(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Write the rejected trips as a new quarantine table in the work folder and read it back."""
+    return spark.read.parquet(write_quarantine(spark, table_dir, work_path(spark, "quarantine")))
+
+
 def cleaned_with_month(spark: SparkSession, table_dir: str) -> DataFrame:
     """Cleaned trips plus ``start_month`` ('YYYY-MM' of ``started_at``)."""
     return cleaned(spark, table_dir).withColumn("start_month", F.date_format("started_at", "yyyy-MM"))
@@ -204,8 +215,6 @@ def read_export(spark: SparkSession, target: str) -> DataFrame:
 
 def export_cleaned_by_month(spark: SparkSession, table_dir: str) -> DataFrame:
     """Write the cleaned trips by start month into the work folder and read them back."""
-    from ridewash.session import work_path
-
     target = work_path(spark, "cleaned_by_month")
     export_by_month(cleaned_with_month(spark, table_dir), target)
     return read_export(spark, target)

@@ -19,6 +19,6 @@ def station_demand_forecast(spark: SparkSession, table_dir: str) -> DataFrame:
     return ml.demand_forecast(cleaned(spark, table_dir))
 
 
-def start_point_clusters(spark: SparkSession, table_dir: str, k: int = 20) -> DataFrame:
+def start_point_clusters(spark: SparkSession, table_dir: str, k: int | None = None) -> DataFrame:
     """Clusters of dockless trip start points, as candidate new station locations."""
     return ml.dockless_start_clusters(scan_trips(spark, table_dir), k=k)

@@ -20,29 +20,13 @@ def table_path(table_dir: str, name: str) -> str:
     return f"{table_dir.rstrip('/')}/{name}.parquet"
 
 
-_SCHEMA_CACHE: dict[tuple, object] = {}
-
-
 def read_table(spark: SparkSession, source: str, schema, name: str) -> DataFrame:
-    """Read a Parquet table and check it against ``schema``.
+    """Read a Parquet table and check its schema against ``schema``.
 
-    The schema is checked, not imposed: a file with a missing or mistyped
-    column fails here instead of producing NULLs later.  The checked schema
-    is remembered while the table's files are unchanged (same latest
-    modification time, total size and file count), so later reads skip
-    inferring it from the file footers.
+    The schema is checked, not imposed, so a missing or mistyped column fails here.  The driver
+    does nothing for each file beyond Spark's own listing.
     """
-    try:
-        key = (spark.sparkContext.applicationId, source, _files_signature(spark, source))
-    except Exception:
-        key = None
-    known = _SCHEMA_CACHE.get(key) if key else None
-    if known is not None:
-        return check_schema(spark.read.schema(known).parquet(source), schema, name)
-    df = check_schema(spark.read.parquet(source), schema, name)
-    if key:
-        _SCHEMA_CACHE[key] = df.schema
-    return df
+    return check_schema(spark.read.parquet(source), schema, name)
 
 
 def scan_trips(spark: SparkSession, table_dir: str) -> DataFrame:

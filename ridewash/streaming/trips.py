@@ -31,11 +31,19 @@ from ridewash.schema import TRIPS_SCHEMA
 from ridewash.sources.writers import path_exists
 
 
+ANY_AGE = "36500d"
+
+
 def read_trip_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream of delivered trip rows, oldest file first, ``files_per_batch`` files per micro-batch."""
+    """Stream of delivered trip rows, oldest file first, ``files_per_batch`` files per micro-batch.
+
+    A file counts whatever its age: Spark would otherwise ignore files that are more than a week
+    older than the newest one seen.
+    """
     return (
         spark.readStream.schema(TRIPS_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", ANY_AGE)
         .parquet(landing)
     )
 
@@ -248,4 +256,6 @@ def ingest_log_stream(
 def read_ingest_log(spark: SparkSession, target: str) -> DataFrame:
     if not path_exists(spark, target):
         return spark.createDataFrame([], INGEST_LOG_SCHEMA)
-    return spark.read.schema(INGEST_LOG_SCHEMA).parquet(f"{target}/epoch=*")
+    parts = spark.read.schema(INGEST_LOG_SCHEMA).parquet(f"{target}/epoch=*")
+    # A delivery may arrive as several Parquet files, each logged by its own micro-batch.
+    return parts.groupBy("file_id", "file_name", "published_at").agg(F.sum("rows").alias("rows"), F.sum("cleaned_rows").alias("cleaned_rows"))

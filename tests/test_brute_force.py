@@ -162,7 +162,7 @@ def test_member_classifier_auc(spark, sf001):
 def test_demand_forecast_is_seasonal_mean(spark, sf001, exact):
     fc = models.station_demand_forecast(spark, sf001)
     rows = fc.collect()
-    assert rows and all(r.expected_departures > 0 for r in rows)
+    assert rows and len(rows) == 168 * len({r.start_station_name_3 for r in rows})
     hours = sorted({r.forecast_hour for r in rows})
     assert (hours[-1] - hours[0]).total_seconds() <= 167 * 3600
     last = exact.execute("SELECT max(date_trunc('hour', started_at)) FROM cleaned").fetchall()[0][0]

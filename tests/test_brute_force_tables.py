@@ -102,7 +102,7 @@ def test_forecast_is_the_seasonal_mean(spark, small, con):
         "FROM cleaned GROUP BY ALL").fetchall()
     lo = min(h for _, h, _ in hourly)
     last = max(h for _, h, _ in hourly)
-    first = max(last - 8 * 168 + 1, lo)
+    first = lo
     occ = defaultdict(int)
     for h in range(first, last + 1):
         occ[(h + 72) % 168] += 1
@@ -113,9 +113,8 @@ def test_forecast_is_the_seasonal_mean(spark, small, con):
     want = {}
     for h in range(last + 1, last + 169):
         slot = (h + 72) % 168
-        for (s, sl), c in per_slot.items():
-            if sl == slot:
-                want[(s, h)] = c / occ[slot]
+        for s in {s for s, _ in per_slot}:
+            want[(s, h)] = per_slot.get((s, slot), 0) / occ[slot] if occ[slot] else 0
     got = {}
     for r in models.station_demand_forecast(spark, small).collect():
         h = int((r.forecast_hour - dt.datetime(1970, 1, 1)).total_seconds()) // 3600

@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same_bag, duck, scale_dir
-from ridewash.plans import analytics, audits, cleaning, cleaning_sql, directory, files, network
+from ridewash.plans import analytics, audits, cleaning, cleaning_sql, directory, files, network, planning
 
 ORDERED = {
     "top_start_stations",
@@ -109,6 +109,15 @@ CASES += [
     )
 ]
 CASES += [(network, network, "station_name_components")]
+CASES += [
+    (planning, planning, name)
+    for name in (
+        "station_capacity_pressure",
+        "member_retention_by_month",
+        "like_for_like_duration_gap",
+        "casual_ride_patterns",
+    )
+]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
