@@ -17,11 +17,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridewash.session import reliable_checkpoint
+
 LETTERS = re.compile(r"[^\W\d_]+")
 START, END = "\x02", "\x03"
 DISCOUNT = 0.75
 UNSEEN_CHARACTER = 1 / 0x110000
-CHUNKS_HELD = 200_000
+CHUNKS_HELD = 500_000
 TEXTS_AT_ONCE = 256
 GRAMS_SCHEMA = "label string, gram string, n long"
 
@@ -70,6 +72,7 @@ def bounded_grams(counts: DataFrame, max_grams: int) -> pd.DataFrame:
     If there are more, the least frequent ones are left to the shorter n-grams: the lowest count
     kept rises until the table fits, whatever the size of the corpus.
     """
+    counts = reliable_checkpoint(counts)
     sizes = counts.groupBy("n").agg(F.count("*").alias("rows")).orderBy(F.desc("n"))
     total = counts.count()
     if total > max_grams:
@@ -206,6 +209,9 @@ class ChunkScores:
         words = [LETTERS.findall(chunk.lower()) for chunk in chunks]
         flat = [w for found in words for w in found]
         owner = np.repeat(np.arange(len(chunks)), [len(found) for found in words])
-        lengths = np.fromiter(map(len, flat), np.float64, len(flat)) + 1
-        self.rows[start:end] = _sums(owner, np.column_stack([self.models.word_scores(flat), lengths]), len(chunks))
+        place = {word: i for i, word in enumerate(dict.fromkeys(flat))}
+        lengths = np.fromiter(map(len, place), np.float64, len(place)) + 1
+        scores = np.column_stack([self.models.word_scores(list(place)), lengths])
+        scores = scores[np.fromiter(map(place.__getitem__, flat), np.int64, len(flat))]
+        self.rows[start:end] = _sums(owner, scores, len(chunks))
         self.index.update(zip(chunks, range(start, end)))

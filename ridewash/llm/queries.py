@@ -16,7 +16,7 @@ from ridewash.llm.packing import pack_documents
 from ridewash.llm.sharding import numbered_in_shards, shard_of
 from ridewash.llm.simhash_dedup import near_duplicate_groups
 from ridewash.llm.token_counts import count_tokens
-from ridewash.llm.toxicity import learn_toxicity, toxicity_score
+from ridewash.llm.toxicity import learn_toxicity, toxicity_score, with_labels
 from ridewash.session import work_path
 from ridewash.sources.tables import table_path
 
@@ -102,16 +102,14 @@ def document_languages(spark: SparkSession, table_dir: str) -> DataFrame:
     return docs.select("doc_id", "held_out", found.alias("found")).select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.rejected")
 
 
-def labelled_documents(spark: SparkSession, table_dir: str, docs: DataFrame) -> DataFrame:
-    """(doc_id, text, toxic) of the documents that have a toxicity label."""
-    labels = spark.read.parquet(table_path(table_dir, "labels")).filter("toxic is not null").select("doc_id", "toxic")
-    return docs.select("doc_id", "text").join(labels, "doc_id")
+def read_labels(spark: SparkSession, table_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(table_dir, "labels"))
 
 
 def document_toxicity(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The toxicity of every document, learned from four fifths of the labelled ones."""
+    """The toxicity of every document, learned from labels of four fifths of them."""
     docs = read_documents(spark, table_dir)
-    models = learn_toxicity(labelled_documents(spark, table_dir, docs.filter(_fold(5) != 0)))
+    models = learn_toxicity(with_labels(docs, read_labels(spark, table_dir).filter(_fold(5) != 0)))
     scored = docs.select("doc_id", F.coalesce(_fold(5) == 0, F.lit(False)).alias("held_out"), toxicity_score(docs, models).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
