@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 from ridewash.llm.exact_dedup import exact_groups
 from ridewash.llm.language_id import identify_language, learn_languages
 from ridewash.llm.packing import pack_documents
-from ridewash.llm.queries import CONTEXT_TOKENS, END_OF_DOCUMENT, labelled_documents, read_documents, tokenizer_text
+from ridewash.llm.queries import CONTEXT_TOKENS, END_OF_DOCUMENT, read_documents, read_labels, tokenizer_text
 from ridewash.llm.simhash_dedup import near_duplicate_groups
-from ridewash.llm.toxicity import learn_toxicity, toxicity_score
+from ridewash.llm.toxicity import learn_toxicity, toxicity_score, with_labels
 from ridewash.session import work_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents whose toxicity score is under 0.5, learned from all labelled ones."""
-    models = learn_toxicity(labelled_documents(spark, sf_dir, docs))
+    """The documents whose toxicity score is under 0.5, learned from the labelled ones."""
+    models = learn_toxicity(with_labels(docs, read_labels(spark, sf_dir)))
     return docs.filter(toxicity_score(docs, models) < 0.5)
 
 
