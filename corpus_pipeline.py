@@ -20,8 +20,8 @@ from ridewash.session import work_path
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents whose toxicity score is under 0.5, learned from the labelled ones."""
-    models = learn_toxicity(with_labels(docs, read_labels(spark, sf_dir)))
-    return docs.filter(toxicity_score(docs, models) < 0.5)
+    model = learn_toxicity(with_labels(docs, read_labels(spark, sf_dir)))
+    return docs.filter(toxicity_score(docs, model) < 0.5)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -109,8 +109,8 @@ def read_labels(spark: SparkSession, table_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, table_dir: str) -> DataFrame:
     """The toxicity of every document, learned from labels of four fifths of them."""
     docs = read_documents(spark, table_dir)
-    models = learn_toxicity(with_labels(docs, read_labels(spark, table_dir).filter(_fold(5) != 0)))
-    scored = docs.select("doc_id", F.coalesce(_fold(5) == 0, F.lit(False)).alias("held_out"), toxicity_score(docs, models).alias("score"))
+    model = learn_toxicity(with_labels(docs, read_labels(spark, table_dir).filter(_fold(5) != 0)))
+    scored = docs.select("doc_id", F.coalesce(_fold(5) == 0, F.lit(False)).alias("held_out"), toxicity_score(docs, model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import zlib
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -133,3 +134,18 @@ def test_slots_have_no_gaps(spark, monkeypatch, tmp_path):
 def test_sharding_an_empty_table(spark):
     docs = documents(spark, []).drop("shard").select("doc_id", shard_of(F.col("doc_id"), 8).alias("shard"))
     assert numbered_in_shards(docs, ["doc_id"]).count() == 0
+
+
+def test_labels_of_held_out_documents_do_not_matter(spark, tmp_path):
+    draw = random.Random(9)
+    # Invented labels: one made-up insult marks the toxic texts.
+    texts = [(i, " ".join(draw.choices(["river", "stone", "walks", "green", "hills"], k=20)) + (" grumblefink" if i % 4 == 0 else "")) for i in range(200)]
+    found = []
+    for name, flipped in (("as labelled", 0), ("flipped", 1)):
+        folder = tmp_path / name
+        spark.createDataFrame(texts, "doc_id long, text string").write.parquet(str(folder / "documents.parquet"))
+        labels = [(i, int(i % 4 == 0) ^ (flipped if zlib.crc32(str(i).encode()) % 5 == 0 else 0)) for i, _ in texts]
+        spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(str(folder / "labels.parquet"))
+        found.append({r.doc_id: r.score for r in document_toxicity(spark, str(folder)).collect()})
+    assert found[0] == found[1]
+    assert all((score >= 0.5) == (i % 4 == 0) for i, score in found[0].items())
