@@ -49,6 +49,13 @@ def file_rank(published_at: Column, file_id: Column) -> Column:
     return F.struct(published_at.isNotNull().alias("known"), published_at.alias("published_at"), file_id.alias("file_id"))
 
 
+def latest_files(trips: DataFrame, files: DataFrame) -> DataFrame:
+    """The latest published file that carries each ride: ``ride_id`` and ``version``, its ``file_rank``."""
+    dim = bounded_broadcast(files.select("file_id", "published_at"))
+    ranked = trips.select("ride_id", "file_id").join(dim, "file_id", "left")
+    return ranked.groupBy("ride_id").agg(F.max(file_rank(F.col("published_at"), F.col("file_id"))).alias("version"))
+
+
 def latest_versions(trips: DataFrame, files: DataFrame) -> DataFrame:
     """The distinct rows of each ride in the latest published file that carries it.
 
@@ -58,11 +65,7 @@ def latest_versions(trips: DataFrame, files: DataFrame) -> DataFrame:
     rows, and an equi-join on (ride, file) keeps that file's rows.
     """
     rows = trips.select(*RAW_COLUMNS).distinct()
-    dim = bounded_broadcast(files.select("file_id", "published_at"))
-    ranked = rows.select("ride_id", "file_id").join(dim, "file_id", "left")
-    latest = ranked.groupBy("ride_id").agg(
-        F.max(file_rank(F.col("published_at"), F.col("file_id")))["file_id"].alias("_latest_file")
-    )
+    latest = latest_files(rows, files).select("ride_id", F.col("version.file_id").alias("_latest_file"))
     # Null-safe equality keeps Spark from inferring extra filters on one
     # side only, so both uses of ``rows`` plan identically and share one
     # shuffle (ride ids and file ids are never NULL, so the result is the same).

@@ -14,10 +14,10 @@ from ridewash.functions import names as nm
 from ridewash.operators import clean as op
 from ridewash.operators import rank
 from ridewash.plans.steps import CleanOptions, clean_trips as run_clean, kept, raw_duration
-from ridewash.schema import CLEAN_SCHEMA, RAW_COLUMNS
+from ridewash.schema import CLEAN_SCHEMA, RAW_COLUMNS, TRIPS_SCHEMA
 from ridewash.session import work_path
-from ridewash.sources.tables import load_name_rules, read_cleaned, scan_trips
-from ridewash.sources.writers import overwrite_partitions, write_table
+from ridewash.sources.tables import check_files, load_name_rules, read_cleaned, scan_trips, table_path
+from ridewash.sources.writers import latest_version, write_table, write_version
 
 
 def cleaned(spark: SparkSession, table_dir: str, options: CleanOptions = CleanOptions()) -> DataFrame:
@@ -50,8 +50,9 @@ def write_clean_trips(spark: SparkSession, table_dir: str, target: str, options:
 
     Fails if ``target`` exists.  The write is all-or-nothing (see
     ``sources.writers.write_table``), so a rerun after a stop leaves exactly
-    one complete table.
+    one complete table.  Every trip file must hold all declared columns.
     """
+    check_files(spark, table_path(table_dir, "trips"), TRIPS_SCHEMA, "trips")
     return write_table(cleaned(spark, table_dir, options), target)
 
 
@@ -203,14 +204,14 @@ def cleaned_with_month(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def export_by_month(df: DataFrame, target: str) -> str:
-    """Write one folder per ``start_month``; a rerun replaces each month's folder."""
-    return overwrite_partitions(df, target, ["start_month"])
+    """Write one folder per ``start_month`` as a new version of the export; return its folder."""
+    return write_version(df, target, ["start_month"])
 
 
 def read_export(spark: SparkSession, target: str) -> DataFrame:
-    """Read a monthly export back with its declared schema."""
+    """Read the newest version of a monthly export with its declared schema."""
     schema = T.StructType(list(CLEAN_SCHEMA.fields) + [T.StructField("start_month", T.StringType())])
-    return spark.read.schema(schema).parquet(target)
+    return spark.read.schema(schema).parquet(latest_version(spark, target))
 
 
 def export_cleaned_by_month(spark: SparkSession, table_dir: str) -> DataFrame:

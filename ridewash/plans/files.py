@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ridewash.operators import versions
 from ridewash.plans.cleaning_sql import cleaned_cte
 from ridewash.plans.steps import clean_trips as run_clean, kept
-from ridewash.sources.tables import load_name_rules, read_trip_files, scan_trips
+from ridewash.schema import TRIPS_SCHEMA
+from ridewash.sources.tables import check_files, load_name_rules, read_trip_files, scan_trips, table_path
+from ridewash.sources.writers import write_version
 
 
 def load_trip_files(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -78,13 +80,17 @@ FROM trips t LEFT JOIN trip_files f USING (file_id) GROUP BY t.file_id"""
 def load_trip_files_incrementally(spark: SparkSession, table_dir: str, root: str) -> DataFrame:
     """Load the delivered trips into a raw table under ``root`` and return the tagged rows.
 
-    Reruns with the same ``root`` load only files that are not yet loaded.
+    Reruns with the same ``root`` load only files that are not yet loaded.  Files whose row count
+    differs from the declared one are listed in a report under ``<root>/row_count_reports``.
     """
     from ridewash.sources.loader import TripFileLoader
 
     loader = TripFileLoader(spark, root)
+    files = read_trip_files(spark, table_dir)
+    check_files(spark, table_path(table_dir, "trips"), TRIPS_SCHEMA, "trips")
     loader.load(scan_trips(spark, table_dir))
-    return loader.tagged(read_trip_files(spark, table_dir))
+    write_version(loader.row_count_report(files), f"{loader.root}/row_count_reports")
+    return loader.tagged(files)
 
 
 def load_trip_files_into_work_folder(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from ridewash.rules import NameRules
 from ridewash.schema import (
@@ -29,6 +35,35 @@ def read_table(spark: SparkSession, source: str, schema, name: str) -> DataFrame
     return check_schema(spark.read.parquet(source), schema, name)
 
 
+# How Parquet stores the column types of the trip tables.
+STORED_AS = {"string": {"BYTE_ARRAY"}, "double": {"DOUBLE"}, "bigint": {"INT64"}, "int": {"INT32"}, "timestamp_ntz": {"INT64", "INT96"}}
+
+
+def check_files(spark: SparkSession, source: str, schema: T.StructType, name: str) -> None:
+    """Fail if a Parquet file under ``source`` lacks a column of ``schema`` or has it in another type.
+
+    Spark reads a column that only some files have as NULL in the others, so jobs that take in new
+    files call this first.  Spark lists the files and its tasks read their footers.
+    """
+    wanted = {f.name: STORED_AS[f.dataType.simpleString()] for f in schema.fields}
+
+    def faults(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = []
+            for path in batch["path"]:
+                filesystem, inside = fs.FileSystem.from_uri(path)
+                with filesystem.open_input_file(inside) as file:
+                    columns = pq.ParquetFile(file).schema
+                stored = {columns.column(i).path: columns.column(i).physical_type for i in range(len(columns))}
+                found += [(path, column) for column, types in wanted.items() if stored.get(column) not in types]
+            yield pd.DataFrame(found, columns=["path", "column"])
+
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source).select("path")
+    first = files.mapInPandas(faults, "path string, column string").take(5)
+    if first:
+        raise ValueError(f"{name}: missing or mistyped columns: " + "; ".join(f"{r.column} in {r.path}" for r in first))
+
+
 def scan_trips(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every row and column of the delivered trips table."""
     return read_table(spark, table_path(table_dir, "trips"), TRIPS_SCHEMA, "trips")
@@ -62,8 +97,7 @@ def _files_signature(spark: SparkSession, path: str) -> tuple:
     """(latest modification time, total bytes, file count) of the files under ``path``."""
     jvm = spark._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    it = fs.listFiles(jpath, True)
+    it = jpath.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(jpath, True)
     latest, size, count = 0, 0, 0
     while it.hasNext():
         st = it.next()

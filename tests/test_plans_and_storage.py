@@ -176,3 +176,61 @@ def test_broadcast_only_within_the_checked_size(spark):
     hinted = bounded_broadcast(dim, max_rows=3)
     assert hinted is not dim
     assert "broadcast" in hinted._jdf.queryExecution().logical().toString().lower()
+
+def test_export_leaves_out_months_that_no_longer_occur(spark, sf001, tmp_path):
+    target = str(tmp_path / "by_month")
+    rows = cleaning.cleaned_with_month(spark, sf001)
+    cleaning.export_by_month(rows, target)
+    month = cleaning.read_export(spark, target).agg({"start_month": "min"}).first()[0]
+    cleaning.export_by_month(rows.filter(rows["start_month"] != month), target)
+    assert cleaning.read_export(spark, target).filter(f"start_month = '{month}'").isEmpty()
+
+
+def test_a_file_without_a_column_fails_the_load(spark, sf001, tmp_path):
+    import shutil
+
+    from ridewash.plans.files import load_trip_files_incrementally
+    from ridewash.sources.tables import scan_trips
+
+    for name in ("trip_files", "name_rules"):
+        shutil.copyfile(f"{sf001}/{name}.parquet", tmp_path / f"{name}.parquet")
+    few = scan_trips(spark, sf001).limit(20)
+    path = str(tmp_path / "trips.parquet")
+    few.coalesce(1).write.parquet(path)
+    load_trip_files_incrementally(spark, str(tmp_path), str(tmp_path / "first"))
+    few.drop("member_casual").coalesce(1).write.mode("append").parquet(path)
+    for job in (load_trip_files_incrementally, cleaning.write_clean_trips):
+        with pytest.raises(ValueError, match="member_casual"):
+            job(spark, str(tmp_path), str(tmp_path / "second"))
+
+
+def test_load_reports_files_with_a_different_row_count(spark, sf001, tmp_path):
+    from ridewash.plans import files
+    from ridewash.sources.writers import latest_version
+
+    files.load_trip_files_incrementally(spark, sf001, str(tmp_path))
+    report = spark.read.parquet(latest_version(spark, str(tmp_path / "row_count_reports")))
+    want = files.file_row_count_check(spark, sf001).filter("status <> 'match'")
+    assert sorted(map(tuple, report.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_merging_the_newest_files_first_changes_nothing(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from ridewash.operators.versions import latest_versions
+    from ridewash.plans.steps import clean_trips
+    from ridewash.sources.merge import CleanedTableMerger
+    from ridewash.sources.tables import load_name_rules, read_trip_files, scan_trips
+
+    files, rules = read_trip_files(spark, sf001), load_name_rules(spark, sf001)
+    order = [r.file_id for r in files.orderBy("published_at", "file_id").collect()]
+    trips = scan_trips(spark, sf001).filter(F.col("file_id").isin(order))
+    # Made-up corrections: some rides of older files end at once in the newest file, so cleaning removes them.
+    void = clean_trips(trips, rules).filter(F.col("file_id") != order[-1]).orderBy("ride_id").limit(50).select(*trips.columns)
+    void = void.withColumn("ended_at", F.col("started_at")).withColumn("file_id", F.lit(order[-1]).cast("long"))
+    trips = trips.unionByName(void)
+    merger = CleanedTableMerger(spark, str(tmp_path / "backwards"), rules)
+    for part in (order[-1:], order[len(order) // 2 : -1], order[: len(order) // 2]):
+        merger.merge(trips.filter(F.col("file_id").isin(part)), files)
+    want = clean_trips(latest_versions(trips, files), rules)
+    assert sorted(map(tuple, merger.current().collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
