@@ -93,38 +93,38 @@ def _pagerank(
     return scores.select(F.col("n").alias("node"), (F.col("x") / F.lit(total)).alias("score"))
 
 
-def _label_propagation(edges: DataFrame, a: str = "a", b: str = "b", weight: str = "weight", iterations: int = 10) -> DataFrame:
+def _label_propagation(edges: DataFrame, a: str = "a", b: str = "b", weight: str = "weight") -> DataFrame:
     """Implementation of ``label_propagation``, run with adaptive execution off."""
-    und = (
-        edges.select(F.col(a).alias("u"), F.col(b).alias("v"), F.col(weight).cast("double").alias("w"))
-        .filter(F.col("u") != F.col("v"))
-    )
-    und = reliable_checkpoint(und.union(und.select(F.col("v").alias("u"), F.col("u").alias("v"), "w")).groupBy("u", "v").agg(F.sum("w").alias("w")))
+    one_way = edges.select(F.col(a).alias("u"), F.col(b).alias("v"), F.col(weight).cast("double").alias("w")).filter("u <> v")
+    both_ways = one_way.union(one_way.select(F.col("v").alias("u"), F.col("u").alias("v"), "w"))
+    links = reliable_checkpoint(both_ways.groupBy("u", "v").agg(F.sum("w").alias("w")))
     nodes = edges.select(F.col(a).alias("n")).union(edges.select(F.col(b).alias("n"))).distinct()
     labels = reliable_checkpoint(nodes.withColumn("label", F.col("n")))
-    for _ in range(iterations):
+    while True:
         votes = (
-            und.join(labels.withColumnRenamed("n", "v"), "v")
+            links.join(labels.select(F.col("n").alias("v"), "label"), "v")
             .groupBy("u", "label")
             .agg(F.sum("w").alias("score"))
+            .join(labels.select(F.col("n").alias("u"), F.col("label").alias("own")), "u")
         )
-        best = votes.groupBy("u").agg(F.max("score").alias("_best"))
-        top = votes.join(best, "u").filter(F.col("score") == F.col("_best"))
-        own = labels.withColumnRenamed("n", "u").withColumnRenamed("label", "own")
-        chosen = (
-            top.join(own, "u")
-            .groupBy("u", "own")
-            .agg(F.min("label").alias("min_label"), F.max((F.col("label") == F.col("own")).cast("int")).alias("own_top"))
-            .select(F.col("u").alias("n"), F.when(F.col("own_top") == 1, F.col("own")).otherwise(F.col("min_label")).alias("label"))
+        own_score = F.sum(F.when(F.col("label") == F.col("own"), F.col("score")).otherwise(0.0))
+        best = votes.groupBy("u", "own").agg(F.min(F.struct((-F.col("score")).alias("loss"), "label")).alias("best"), own_score.alias("score"))
+        gain = -F.col("best.loss") - F.col("score")
+        wishes = reliable_checkpoint(best.select("u", "own", F.col("best.label").alias("new"), gain.alias("gain")).filter("gain > 0"))
+        if wishes.isEmpty():
+            return labels.select(F.col("n").alias("node"), F.col("label").alias("community"))
+        mine, other = (wishes.select(*[F.col(c).alias(f"{side}_{c}") for c in wishes.columns]) for side in ("my", "their"))
+        in_the_way = (F.col("my_new") == F.col("their_own")) | (F.col("my_own") == F.col("their_new"))
+        goes_first = (F.col("their_gain") > F.col("my_gain")) | ((F.col("their_gain") == F.col("my_gain")) & (F.col("their_u") < F.col("my_u")))
+        waiting = (
+            links.select(F.col("u").alias("my_u"), F.col("v").alias("their_u"))
+            .join(mine, "my_u")
+            .join(other, "their_u")
+            .filter(in_the_way & goes_first)
+            .select(F.col("my_u").alias("u"))
         )
-        new = reliable_checkpoint(labels.join(chosen.withColumnRenamed("label", "nl"), "n", "left").select(
-            "n", F.coalesce("nl", "label").alias("label"), (F.coalesce("nl", "label") != F.col("label")).alias("changed")
-        ))
-        changed = new.filter("changed").limit(1).count() > 0
-        labels = new.select("n", "label")
-        if not changed:
-            break
-    return labels.select(F.col("n").alias("node"), F.col("label").alias("community"))
+        moves = wishes.join(waiting, "u", "left_anti").select(F.col("u").alias("n"), "new")
+        labels = reliable_checkpoint(labels.join(moves, "n", "left").select("n", F.coalesce("new", "label").alias("label")))
 
 
 # Iterations run with adaptive execution off: their tables are small and
@@ -175,16 +175,17 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
         return reliable_checkpoint(_pagerank(edges, src, dst, weight, damping, tol, max_iter))
 
 
-def label_propagation(edges: DataFrame, a: str = "a", b: str = "b", weight: str = "weight", iterations: int = 10) -> DataFrame:
-    """Weighted community detection by synchronous label propagation.
+def label_propagation(edges: DataFrame, a: str = "a", b: str = "b", weight: str = "weight") -> DataFrame:
+    """Weighted community detection by label propagation, run until no label changes.
 
     Edges are undirected (both directions are added); self loops are
-    ignored.  Each round every node takes the neighbouring label with the
-    largest total edge weight, ties to the smallest label, and keeps its own
-    label when that is tied for the largest.  Runs ``iterations`` rounds or
-    until no label changes.  Returns (node, community).
+    ignored.  Every node starts with a label of its own and wishes for the
+    neighbouring label with the largest total edge weight, ties to the
+    smallest label, if that outweighs its present one.  Of two neighbours of
+    which one would take the label that the other gives up, the one that
+    gains more moves first.  So each round raises the total weight of edges
+    within communities, and the rounds must end.  Returns (node, community).
     """
     edges = reliable_checkpoint(edges)
     with conf_override(edges.sparkSession, iterative_conf(edges)):
-        return reliable_checkpoint(_label_propagation(edges, a, b, weight, iterations))
-
+        return _label_propagation(edges, a, b, weight)

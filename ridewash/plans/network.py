@@ -47,13 +47,13 @@ def station_pagerank(spark: SparkSession, table_dir: str) -> DataFrame:
     return ranks.select(F.col("node").alias("station"), "score")
 
 
-def station_communities(spark: SparkSession, table_dir: str, iterations: int = 10) -> DataFrame:
+def station_communities(spark: SparkSession, table_dir: str) -> DataFrame:
     """Communities of stations that exchange many rides (weighted label propagation).
 
     Output: station, community (a member station's name that labels the
     community) and community_size.
     """
-    labels = graph.label_propagation(route_weights(cleaned(spark, table_dir)), "src", "dst", "weight", iterations)
+    labels = graph.label_propagation(route_weights(cleaned(spark, table_dir)), "src", "dst", "weight")
     sizes = labels.groupBy("community").agg(F.count(F.lit(1)).alias("community_size"))
     return labels.join(sizes, "community").select(F.col("node").alias("station"), "community", "community_size")
 

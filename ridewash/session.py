@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -58,15 +57,6 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{root}/ridewash/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str | None:
-    """The local file-system path of a ``file:`` or plain path, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)
-
-
 def reliable_checkpoint(df):
     """``df.checkpoint(eager=True)`` into the shared checkpoint folder.
 

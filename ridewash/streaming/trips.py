@@ -130,9 +130,7 @@ HOURLY_SCHEMA = T.StructType(
 )
 
 
-MARKS_EPOCH_SCHEMA = T.StructType(
-    [T.StructField("max_started_at", T.TimestampNTZType()), T.StructField("epoch", T.LongType())]
-)
+MARKS_SCHEMA = "file_id long, before timestamp_ntz, latest timestamp_ntz"
 
 
 def _delay_micros(delay_hours: float) -> int:
@@ -151,14 +149,16 @@ def hourly_departures_stream(
 ) -> StreamingQuery:
     """Hourly departures per cleaned start station with late rows dropped.
 
-    Each micro-batch (one delivered file) sees the watermark of all earlier
-    batches: the greatest ``started_at`` among their rows, cleaned or not,
-    minus ``delay_hours``.  Rows whose one-hour window ends at or before it
-    are dropped.  The batch writes its own greatest ``started_at`` to
+    Each delivery sees the watermark of all earlier ones: the greatest
+    ``started_at`` among their rows, cleaned or not, minus ``delay_hours``.
+    Rows whose one-hour window ends at or before it are dropped.  A delivery
+    may arrive as several Parquet files, one after the other; its parts share
+    one watermark.  Each micro-batch (one file) writes the greatest
+    ``started_at`` before its delivery and up to now to
     ``<target>/marks/epoch=<id>`` and its window counts to
     ``<target>/counts/epoch=<id>``; reading sums the counts per window.
-    Replaying a batch overwrites its own folders, and the watermark a batch
-    uses only reads marks of lower epochs, so a restart gives the same rows.
+    Replaying a batch overwrites its own folders, and a batch only reads the
+    marks of the one before it, so a restart gives the same rows.
 
     Spark's built-in watermark is not used here because its late-row
     filter lags one further micro-batch behind (it applies the previous
@@ -173,15 +173,12 @@ def hourly_departures_stream(
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         rows = batch.join(dim, "file_id", "left_semi") if dim is not None else batch
-        earlier = (
-            spark.read.schema(MARKS_EPOCH_SCHEMA)
-            .option("basePath", marks_path)
-            .parquet(f"{marks_path}/epoch=*")
-            .filter(F.col("epoch") < epoch_id)
-            if path_exists(spark, marks_path)
-            else None
-        )
-        wm = earlier.agg(F.max("max_started_at")).first()[0] if earlier is not None else None
+        last_marks = f"{marks_path}/epoch={epoch_id - 1}"
+        last = spark.read.schema(MARKS_SCHEMA).parquet(last_marks).first() if path_exists(spark, last_marks) else None
+        file_id, latest = last and last.file_id, last and last.latest
+        own = rows.agg(F.max("file_id").alias("file_id"), F.max("started_at").alias("latest")).first()
+        wm = last.before if last and own.file_id in (None, file_id) else latest
+        marks = (file_id if own.file_id is None else own.file_id, wm, max(filter(None, (latest, own.latest)), default=None))
         hour = hour_index_floor("started_at")
         cleaned = clean_trips(rows, rules)
         if wm is not None:
@@ -193,9 +190,7 @@ def hourly_departures_stream(
             F.count(F.lit(1)).alias("departures")
         )
         counts.write.mode("overwrite").parquet(f"{counts_path}/epoch={epoch_id}")
-        rows.agg(F.max("started_at").alias("max_started_at")).write.mode("overwrite").parquet(
-            f"{marks_path}/epoch={epoch_id}"
-        )
+        spark.createDataFrame([marks], MARKS_SCHEMA).write.mode("overwrite").parquet(f"{marks_path}/epoch={epoch_id}")
 
     return _run(read_trip_stream(spark, landing).writeStream.foreachBatch(write), checkpoint, available_now)
 

@@ -74,21 +74,22 @@ def test_communities_by_label_propagation(spark, small, con):
     for (a, b), c in weight.items():
         neighbours[a].append((b, c))
     label = {v: v for v in nodes}
-    for _ in range(10):
-        new = {}
+    while True:
+        wishes = {}
         for v in nodes:
             votes = defaultdict(float)
             for u, c in neighbours[v]:
                 votes[label[u]] += c
-            if not votes:
-                new[v] = label[v]
-                continue
-            best = max(votes.values())
-            top = [k for k, s in votes.items() if s == best]
-            new[v] = label[v] if label[v] in top else min(top)
-        if new == label:
+            if votes:
+                new = min(votes, key=lambda k: (-votes[k], k))
+                if votes[new] > votes.get(label[v], 0):
+                    wishes[v] = (new, votes[new] - votes.get(label[v], 0))
+        if not wishes:
             break
-        label = new
+        clash = lambda v, u: u in wishes and (wishes[v][0] == label[u] or wishes[u][0] == label[v])
+        first = lambda v: (-wishes[v][1], v)
+        moves = {v: new for v, (new, _) in wishes.items() if not any(clash(v, u) and first(u) < first(v) for u, _ in neighbours[v])}
+        label.update(moves)
     got = {r.station: (r.community, r.community_size) for r in network.station_communities(spark, small).collect()}
     sizes = defaultdict(int)
     for v in nodes:
