@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ridewash.functions import calendar as cal
 from ridewash.functions import names as nm
+from ridewash.operators.versions import repeated_rides, rows_of
 from ridewash.rules import NameRules
 from ridewash.schema import RAW_COLUMNS, TRIP_COLUMNS
 
@@ -73,10 +74,11 @@ def find_duplicate_rows(df: DataFrame, cols: Sequence[str] = TRIP_COLUMNS) -> Da
     """Groups of identical ``cols`` values seen more than once, with ``count``.
 
     NULLs group together.  Sorted by ``cols`` (``ride_id`` first), NULLs
-    last.  Removes nothing.
+    last.  Removes nothing.  Only rows whose ``ride_id`` repeats are compared.
     """
     return (
-        df.groupBy(*cols)
+        rows_of(df, repeated_rides(df))
+        .groupBy(*cols)
         .agg(F.count(F.lit(1)).alias("count"))
         .filter(F.col("count") > 1)
         .orderBy(*[F.col(c).asc_nulls_last() for c in cols])
@@ -151,13 +153,14 @@ def exact_duplicate_removal(df: DataFrame) -> DataFrame:
 def ride_id_conflicts(df: DataFrame, key: str = "ride_id", cols: Sequence[str] = TRIP_COLUMNS, file_col: str = "file_id") -> DataFrame:
     """Keys delivered with at least two distinct value combinations of ``cols``.
 
-    Rows are first counted per (value combination, file), which collapses
+    Only rows whose ``ride_id`` repeats are compared.  They are first
+    counted per (value combination, file), which collapses
     exact copies in every task before the shuffle.  One grouped pass per
     key then counts the distinct combinations, the distinct files and the
     rows; Spark aggregates each distinct count per (key, value) first, so a
     key with many rows never gathers them raw in one task.
     """
-    per_version_file = df.groupBy(*cols, file_col).agg(F.count(F.lit(1)).alias("n"))
+    per_version_file = rows_of(df, repeated_rides(df)).groupBy(*cols, file_col).agg(F.count(F.lit(1)).alias("n"))
     return (
         per_version_file.groupBy(key)
         .agg(

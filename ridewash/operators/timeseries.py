@@ -132,6 +132,38 @@ def bikes_in_use_by_hour(df: DataFrame) -> DataFrame:
     )
 
 
+def opening_stock(rides: DataFrame) -> DataFrame:
+    """Bikes and free docks each station needs at the start of a day so that no ride finds it empty or full.
+
+    The bikes taken since midnight are followed minute by minute: first within each minute, then
+    over the minutes of the day.  So a busy station's day is spread over many tasks.
+    """
+    ends = F.array(
+        F.struct(F.col("start_station_id").alias("station_id"), F.col("started_at").alias("at"), F.lit(1).alias("taken")),
+        F.struct(F.col("end_station_id").alias("station_id"), F.col("ended_at").alias("at"), F.lit(-1).alias("taken")),
+    )
+    moments = (
+        rides.select(F.inline(ends))
+        .filter("station_id IS NOT NULL AND at IS NOT NULL")
+        .groupBy("station_id", F.to_date("at").alias("day"), (F.hour("at") * 60 + F.minute("at")).alias("minute"), "at")
+        .agg(F.sum("taken").alias("taken"))
+    )
+    in_minute = Window.partitionBy("station_id", "day", "minute")
+    running = F.sum("taken").over(in_minute.orderBy("at").rowsBetween(Window.unboundedPreceding, 0))
+    minutes = (
+        moments.withColumn("running", running)
+        .groupBy("station_id", "day", "minute")
+        .agg(F.sum("taken").alias("taken"), F.max("running").alias("most"), F.min("running").alias("least"))
+    )
+    earlier = Window.partitionBy("station_id", "day").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("taken").over(earlier), F.lit(0))
+    return (
+        minutes.select("station_id", "day", (before + F.col("most")).alias("most"), (before + F.col("least")).alias("least"))
+        .groupBy("station_id", "day")
+        .agg(F.greatest(F.max("most"), F.lit(0)).alias("bikes_needed"), F.greatest(-F.min("least"), F.lit(0)).alias("docks_needed"))
+    )
+
+
 def daily_count_anomalies(df: DataFrame, threshold: float = 3.0, station: str = "start_station_name_3") -> DataFrame:
     """Station-days whose departures are at least ``threshold`` deviations from the station mean.
 

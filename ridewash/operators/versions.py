@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ridewash.operators.joins import bounded_broadcast
 from ridewash.schema import RAW_COLUMNS
+from ridewash.session import stored
 
 
 def tag_with_file(trips: DataFrame, files: DataFrame, cols=("file_name", "published_at")) -> DataFrame:
@@ -56,23 +57,37 @@ def latest_files(trips: DataFrame, files: DataFrame) -> DataFrame:
     return ranked.groupBy("ride_id").agg(F.max(file_rank(F.col("published_at"), F.col("file_id"))).alias("version"))
 
 
+def repeated_rides(trips: DataFrame) -> DataFrame:
+    """Ids of the rides with more than one row, as a stored table.
+
+    Few rides are delivered twice, so jobs that compare the rows of a ride find these ids first, by
+    shuffling one narrow column, and move whole rows for them only.
+    """
+    counts = trips.groupBy("ride_id").agg(F.count("*").alias("n"))
+    return stored(counts.filter("n > 1").select("ride_id"), "repeated-rides")
+
+
+def rows_of(trips: DataFrame, rides: DataFrame) -> DataFrame:
+    """The rows of ``trips`` whose ride is in ``rides``."""
+    return trips.join(rides, trips["ride_id"].eqNullSafe(rides["ride_id"]), "left_semi")
+
+
+def rows_without(trips: DataFrame, rides: DataFrame) -> DataFrame:
+    """The rows of ``trips`` whose ride is not in ``rides``."""
+    return trips.join(rides, trips["ride_id"].eqNullSafe(rides["ride_id"]), "left_anti")
+
+
 def latest_versions(trips: DataFrame, files: DataFrame) -> DataFrame:
     """The distinct rows of each ride in the latest published file that carries it.
 
-    Rows are deduplicated first (a grouped distinct, so copies of a row
-    collapse in every task before the shuffle, however many there are).
-    The latest file per ride is then a grouped ``max`` over the distinct
-    rows, and an equi-join on (ride, file) keeps that file's rows.
+    A ride with one row is its own latest version.  Only the rows of the other rides are shuffled.
     """
-    rows = trips.select(*RAW_COLUMNS).distinct()
-    latest = latest_files(rows, files).select("ride_id", F.col("version.file_id").alias("_latest_file"))
-    # Null-safe equality keeps Spark from inferring extra filters on one
-    # side only, so both uses of ``rows`` plan identically and share one
-    # shuffle (ride ids and file ids are never NULL, so the result is the same).
-    return rows.join(
-        latest,
-        rows["ride_id"].eqNullSafe(latest["ride_id"]) & rows["file_id"].eqNullSafe(latest["_latest_file"]),
-        "left_semi",
+    trips = trips.select(*RAW_COLUMNS)
+    repeated = repeated_rides(trips)
+    copies = rows_of(trips, repeated)
+    latest = latest_files(copies, files).select("ride_id", "version.file_id")
+    return rows_without(trips, repeated).unionByName(
+        copies.join(latest, ["ride_id", "file_id"], "left_semi").select(*RAW_COLUMNS).distinct()
     )
 
 

@@ -97,13 +97,12 @@ def service_station_usage(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def raw_audit_summary(spark: SparkSession, table_dir: str) -> DataFrame:
-    """One-row quality report over the raw trips, in one grouped pass.
+    """One-row quality report over the raw trips.
 
-    Every audited predicate depends only on the thirteen trip columns, so
-    rows are first grouped by those columns (which also finds duplicate
-    groups) and each predicate is summed over the groups' row counts.
+    All counts but that of duplicate groups come from one scan without a shuffle of trips.
     """
     rules = load_name_rules(spark, table_dir)
+    trips = scan_trips(spark, table_dir)
     preds = {
         "rows_with_nulls": audit.any_null(),
         "docked_bike_rows": audit.is_category(),
@@ -112,18 +111,9 @@ def raw_audit_summary(spark: SparkSession, table_dir: str) -> DataFrame:
         "short_trips": short_trip_predicate(rules),
         "null_start_name_with_id": audit.null_with_present(),
     }
-    groups = scan_trips(spark, table_dir).groupBy(*TRIP_COLUMNS).agg(
-        F.count(F.lit(1)).alias("n"), *[F.max(p.cast("int")).alias(k) for k, p in preds.items()]
-    )
-
-    def total(expr):
-        return F.coalesce(F.sum(expr), F.lit(0)).cast("long")
-
-    return groups.agg(
-        total(F.col("n")).alias("total_rows"),
-        F.count_if(F.col("n") > 1).alias("duplicate_groups"),
-        *[total(F.when(F.col(k) == 1, F.col("n"))).alias(k) for k in preds],
-    )
+    duplicate_groups = audit.find_duplicate_rows(trips).agg(F.count("*")).scalar()
+    counts = trips.agg(F.count("*").alias("total_rows"), *[F.count_if(p).alias(k) for k, p in preds.items()])
+    return counts.select("total_rows", duplicate_groups.alias("duplicate_groups"), *preds)
 
 
 _COLS13 = ", ".join(TRIP_COLUMNS)

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridewash.operators import versions
+from ridewash.operators import changes, versions
 from ridewash.plans.cleaning_sql import cleaned_cte
 from ridewash.plans.steps import clean_trips as run_clean, kept
-from ridewash.schema import TRIPS_SCHEMA
+from ridewash.schema import TRIP_COLUMNS, TRIPS_SCHEMA
+from ridewash.session import work_path
+from ridewash.sources.change_log import TripChangeLog
 from ridewash.sources.tables import check_files, load_name_rules, read_trip_files, scan_trips, table_path
 from ridewash.sources.writers import write_version
 
@@ -47,6 +49,19 @@ def file_ingest_log(spark: SparkSession, table_dir: str) -> DataFrame:
     return versions.file_ingest_counts(scan_trips(spark, table_dir), read_trip_files(spark, table_dir), kept(rules))
 
 
+def trip_change_log(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Log which rides each delivered file adds, corrects or repeats, into a table in the work folder."""
+    log = TripChangeLog(spark, work_path(spark, "change-log"))
+    log.append(scan_trips(spark, table_dir), read_trip_files(spark, table_dir))
+    return log.read()
+
+
+def monthly_rides_as_published(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each month's cleaned ride count after every delivered file that moved it."""
+    trips, files = scan_trips(spark, table_dir), read_trip_files(spark, table_dir)
+    return changes.monthly_rides_as_published(trips, files, load_name_rules(spark, table_dir))
+
+
 _RAW = """t.ride_id, t.rideable_type, t.started_at, t.ended_at, t.start_station_name, t.start_station_id,
   t.end_station_name, t.end_station_id, t.start_lat, t.start_lng, t.end_lat, t.end_lng, t.member_casual, t.file_id"""
 
@@ -95,14 +110,11 @@ def load_trip_files_incrementally(spark: SparkSession, table_dir: str, root: str
 
 def load_trip_files_into_work_folder(spark: SparkSession, table_dir: str) -> DataFrame:
     """``load_trip_files_incrementally`` into a fresh folder under the checkpoint root."""
-    from ridewash.session import work_path
-
     return load_trip_files_incrementally(spark, table_dir, work_path(spark, "raw_trips"))
 
 
 def merge_files_into_cleaned(spark: SparkSession, table_dir: str, root: str | None = None) -> DataFrame:
     """Upsert all unmerged delivered files into the cleaned table under ``root`` and return it."""
-    from ridewash.session import work_path
     from ridewash.sources.merge import CleanedTableMerger
 
     merger = CleanedTableMerger(spark, root or work_path(spark, "merged_cleaned"), load_name_rules(spark, table_dir))
@@ -112,3 +124,33 @@ def merge_files_into_cleaned(spark: SparkSession, table_dir: str, root: str | No
 
 LOAD_TRIP_FILES_INTO_WORK_FOLDER_SQL = LOAD_TRIP_FILES_SQL
 MERGE_FILES_INTO_CLEANED_SQL = MERGED_CLEANED_TRIPS_SQL
+
+_VALUE_SETS = ", ".join(f"list_sort(list(DISTINCT {{'v': {c}}})) AS {c}_set" for c in TRIP_COLUMNS)
+_SETS_DIFFER = ", ".join(f"CASE WHEN {c}_set IS DISTINCT FROM lag({c}_set) OVER w THEN '{c}' END" for c in TRIP_COLUMNS)
+
+TRIP_CHANGE_LOG_SQL = f"""WITH v AS (
+  SELECT ride_id, file_id, any_value(published_at) AS published_at, {_VALUE_SETS},
+    list_sort(list(DISTINCT {{{", ".join(f"'{c}': {c}" for c in TRIP_COLUMNS)}}})) AS row_set
+  FROM trips LEFT JOIN trip_files USING (file_id) GROUP BY ride_id, file_id),
+c AS (SELECT file_id, ride_id, lag(file_id) OVER w AS previous_file_id, row_set IS DISTINCT FROM lag(row_set) OVER w AS differs,
+    list_filter([{_SETS_DIFFER}], lambda x: x IS NOT NULL) AS names
+  FROM v WINDOW w AS (PARTITION BY ride_id ORDER BY published_at NULLS FIRST, file_id))
+SELECT file_id, ride_id, previous_file_id,
+  CASE WHEN previous_file_id IS NULL THEN 'new' WHEN differs THEN 'corrected' ELSE 'repeated' END AS change,
+  CASE WHEN previous_file_id IS NULL THEN [] ELSE names END AS changed_columns
+FROM c"""
+
+# Finds the latest version of every ride anew for each file.
+MONTHLY_RIDES_AS_PUBLISHED_SQL = f"""WITH {cleaned_cte()},
+f AS (SELECT file_id, published_at, row_number() OVER (ORDER BY published_at NULLS FIRST, file_id) AS k
+  FROM (SELECT DISTINCT file_id FROM trips) LEFT JOIN trip_files USING (file_id)),
+c AS (SELECT ride_id, k, date_trunc('month', started_at)::DATE AS month_start, count(*) AS n
+  FROM (SELECT DISTINCT * FROM cleaned) JOIN f USING (file_id) GROUP BY ALL),
+carried AS (SELECT DISTINCT ride_id, k FROM trips JOIN f USING (file_id)),
+state AS (SELECT f.k, ride_id, max(carried.k) AS latest FROM f JOIN carried ON carried.k <= f.k GROUP BY ALL),
+counts AS (SELECT state.k, month_start, sum(n) AS rides FROM state JOIN c ON c.ride_id = state.ride_id AND c.k = latest GROUP BY ALL),
+grid AS (SELECT f.*, m.month_start, coalesce(rides, 0)::BIGINT AS rides
+  FROM f CROSS JOIN (SELECT DISTINCT month_start FROM c) m LEFT JOIN counts ON counts.k = f.k AND counts.month_start = m.month_start)
+SELECT file_id, published_at, month_start, rides,
+  (rides - coalesce(lag(rides) OVER (PARTITION BY month_start ORDER BY k), 0))::BIGINT AS change
+FROM grid QUALIFY change <> 0"""

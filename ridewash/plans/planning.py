@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridewash.operators.timeseries import hour_index_floor, hour_start
+from ridewash.operators.member import duration_band
+from ridewash.operators.timeseries import hour_index_floor, hour_start, opening_stock
 from ridewash.plans.cleaning import cleaned
 from ridewash.plans.cleaning_sql import CLEANED_CTE
 from ridewash.plans.files import LATEST_TRIP_VERSIONS_SQL, MERGED_CLEANED_TRIPS_SQL, latest_trip_versions, merged_cleaned_trips
+from ridewash.session import reliable_checkpoint
 from ridewash.sources.tables import read_stations
 
 PATTERN_COLUMNS = ["start_station_name_3", "rideable_type", "month", "day_of_week", "start_hour"]
-PATTERN_SHARE = 0.01
+# A pattern is common if at least one ride in this many matches it.
+PATTERN_RIDES_PER_ROW = 100
 
 
 def station_capacity_pressure(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -73,19 +76,63 @@ def casual_ride_patterns(spark: SparkSession, table_dir: str) -> DataFrame:
     over-represented.
     """
     casual = F.count_if(F.col("member_casual") == "casual").alias("casual_rides")
-    groups = cleaned(spark, table_dir).cube(*PATTERN_COLUMNS).agg(F.count("*").alias("rides"), casual, F.grouping_id().alias("open"))
-    everything = F.col("open") == 2 ** len(PATTERN_COLUMNS) - 1
-    # The row that leaves every attribute open holds the totals.
-    totals = groups.filter(everything).select(F.col("rides").alias("all_rides"), F.try_divide("casual_rides", "rides").alias("all_share"))
-    total = totals.first()
-    if total is None:
-        total = (0, None)
+    # Rides are counted once by all attributes; the patterns add up these counts.
+    counts = reliable_checkpoint(cleaned(spark, table_dir).groupBy(*PATTERN_COLUMNS).agg(F.count("*").alias("rides"), casual))
+    all_rides, all_casual = counts.agg(F.sum("rides"), F.sum("casual_rides")).first()
+    groups = counts.cube(*PATTERN_COLUMNS).agg(
+        F.sum("rides").alias("rides"), F.sum("casual_rides").alias("casual_rides"), F.grouping_id().alias("open")
+    )
+    sets_any = F.col("open") < 2 ** len(PATTERN_COLUMNS) - 1
+    common = groups.filter(sets_any & (F.col("rides") * PATTERN_RIDES_PER_ROW >= (all_rides or 0)))
     share = F.col("casual_rides") / F.col("rides")
-    common = groups.filter(~everything & (F.col("rides") >= PATTERN_SHARE * total[0]))
-    lift = F.try_divide(share, F.lit(total[1]).cast("double"))
+    lift = F.try_divide(share, F.lit(all_casual / all_rides if all_rides else None).cast("double"))
     return common.select(*PATTERN_COLUMNS, "rides", "casual_rides", share.alias("casual_share"), lift.alias("lift"))
 
 
+def station_opening_stock(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Bikes and free docks that each station needs at midnight to get through the day.
+
+    Uses the current version of every trip, since every ride moves a bike, whatever its quality.
+    """
+    stock = opening_stock(latest_trip_versions(spark, table_dir))
+    return stock.join(read_stations(spark, table_dir).select("station_id", "capacity"), "station_id", "left")
+
+
+def casual_conversion_targets(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Start stations ranked by casual rides that look like member rides.
+
+    Rides are alike if they agree in bike type, start hour, weekend or not, duration band, and
+    whether they end where they began.  A kind of ride is member-like if it makes up a larger part
+    of all member rides than of all casual rides.
+    """
+    kind = ["rideable_type", "start_hour", "weekend", "duration_band", "round_trip"]
+    of = lambda group: F.count_if(F.col("member_casual") == group).alias(group)
+    counts = reliable_checkpoint(
+        cleaned(spark, table_dir)
+        .withColumns(
+            {
+                "weekend": F.col("day_of_week").isin("SAT", "SUN"),
+                "duration_band": duration_band(),
+                "round_trip": F.col("start_station_name_3") == F.col("end_station_name_3"),
+            }
+        )
+        .groupBy("start_station_name_3", *kind)
+        .agg(of("casual"), of("member"))
+    )
+    casual, member = counts.agg(F.sum("casual"), F.sum("member")).first()
+    part = lambda group, total: F.try_divide(F.sum(group), F.lit(total or None).cast("double"))
+    member_like = F.coalesce(part("member", member) > part("casual", casual), F.lit(False))
+    kinds = counts.groupBy(*kind).agg(member_like.alias("member_like"))
+    return (
+        counts.join(kinds, kind)
+        .groupBy("start_station_name_3")
+        .agg(F.sum("casual").alias("casual_rides"), F.sum(F.when(F.col("member_like"), F.col("casual")).otherwise(0)).alias("member_like_rides"))
+        .filter("casual_rides > 0")
+        .withColumn("member_like_share", F.col("member_like_rides") / F.col("casual_rides"))
+        .orderBy(F.desc("member_like_rides"), F.desc("member_like_share"), "start_station_name_3")
+    )
+
+
 STATION_CAPACITY_PRESSURE_SQL = f"""SELECT s.station_id, s.station_name, date_trunc('hour', t.started_at)::TIMESTAMP AS hour_start,
   count(DISTINCT t.ride_id) AS departures, s.capacity
 FROM ({LATEST_TRIP_VERSIONS_SQL}) t JOIN stations s ON s.station_id = t.start_station_id AND s.kind = 'dock'
@@ -113,3 +160,27 @@ SELECT start_station_name_3, rideable_type, month, day_of_week, start_hour, coun
   count(*) FILTER (WHERE member_casual = 'casual') / count(*) / nullif((SELECT share FROM t), 0) AS lift
 FROM cleaned GROUP BY CUBE (start_station_name_3, rideable_type, month, day_of_week, start_hour)
 HAVING grouping(start_station_name_3, rideable_type, month, day_of_week, start_hour) < 31 AND count(*) >= 0.01 * (SELECT n FROM t)"""
+
+
+STATION_OPENING_STOCK_SQL = f"""WITH e AS (
+  SELECT start_station_id AS station_id, started_at AS moment, 1 AS taken FROM ({LATEST_TRIP_VERSIONS_SQL})
+  UNION ALL SELECT end_station_id, ended_at, -1 FROM ({LATEST_TRIP_VERSIONS_SQL})),
+r AS (SELECT station_id, moment::DATE AS day, sum(taken) OVER (PARTITION BY station_id, moment::DATE ORDER BY moment) AS taken
+  FROM e WHERE station_id IS NOT NULL AND moment IS NOT NULL)
+SELECT r.station_id, day, greatest(max(taken), 0)::BIGINT AS bikes_needed, greatest(max(-taken), 0)::BIGINT AS docks_needed,
+  any_value(capacity) AS capacity
+FROM r LEFT JOIN stations s ON s.station_id = r.station_id GROUP BY ALL"""
+
+CASUAL_CONVERSION_TARGETS_SQL = f"""WITH {CLEANED_CTE},
+r AS (SELECT start_station_name_3, member_casual, (rideable_type, start_hour, day_of_week IN ('SAT', 'SUN'),
+    CASE WHEN trip_duration_minutes < 5 THEN 1 WHEN trip_duration_minutes < 10 THEN 2 WHEN trip_duration_minutes < 20 THEN 3
+         WHEN trip_duration_minutes < 30 THEN 4 WHEN trip_duration_minutes < 60 THEN 5 ELSE 6 END,
+    start_station_name_3 = end_station_name_3) AS kind
+  FROM cleaned WHERE member_casual IN ('casual', 'member')),
+k AS (SELECT kind, count(*) FILTER (WHERE member_casual = 'member') / (SELECT count(*) FROM r WHERE member_casual = 'member')
+    > count(*) FILTER (WHERE member_casual = 'casual') / (SELECT count(*) FROM r WHERE member_casual = 'casual') AS member_like
+  FROM r GROUP BY kind)
+SELECT start_station_name_3, count(*) AS casual_rides, count(*) FILTER (WHERE member_like) AS member_like_rides,
+  count(*) FILTER (WHERE member_like) / count(*) AS member_like_share
+FROM r JOIN k USING (kind) WHERE member_casual = 'casual' GROUP BY 1
+ORDER BY member_like_rides DESC, member_like_share DESC, start_station_name_3"""

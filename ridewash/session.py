@@ -68,6 +68,18 @@ def reliable_checkpoint(df):
     return df.checkpoint(eager=True)
 
 
+def stored(df, name: str):
+    """``df`` written as a table in the work folder and read back.
+
+    Cuts lineage like a checkpoint, and Spark knows the table's true size when it plans the joins
+    that follow.
+    """
+    spark = df.sparkSession
+    path = work_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 class conf_override:
     """Temporarily set session options; the previous values are restored on exit.
 

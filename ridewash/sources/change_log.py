@@ -1,0 +1,48 @@
+"""The log of what each delivered file changed, kept as a table that grows file by file."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ridewash.operators.changes import change_log
+from ridewash.operators.versions import rows_of
+from ridewash.session import reliable_checkpoint
+from ridewash.sources.ledger import FileLedger
+
+LOG_SCHEMA = "file_id bigint, ride_id string, previous_file_id bigint, change string, changed_columns array<string>"
+
+
+class TripChangeLog:
+    """Appends to the log under ``root``; a ledger there names the files already logged.
+
+    A step's rows count only once the ledger lists them, so a stopped run leaves no half-logged file
+    and a rerun logs none twice.  Files are expected in the order of their publication.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.ledger = FileLedger(spark, f"{self.root}/ledger")
+
+    def append(self, trips: DataFrame, files: DataFrame) -> int:
+        """Log the files of ``trips`` that are not logged yet; return the step number."""
+        pending = reliable_checkpoint(self.ledger.pending(trips))
+        last = self.ledger.last_step()[0]
+        if pending.isEmpty():
+            return last
+        if last:
+            # Only rides that a new file carries can get new entries.
+            trips = rows_of(trips, trips.join(pending, "file_id", "left_semi").select("ride_id").distinct())
+        output = f"{self.root}/log/{last + 1:08d}-{uuid.uuid4().hex[:8]}"
+        change_log(trips, files).join(pending, "file_id", "left_semi").write.parquet(output)
+        self.ledger.record(pending, output, last + 1)
+        return last + 1
+
+    def read(self) -> DataFrame:
+        """Every entry of the log."""
+        folders = [r.output for r in self.ledger.entries().select("output").distinct().collect()]
+        if not folders:
+            return self.spark.createDataFrame([], LOG_SCHEMA)
+        return self.spark.read.schema(LOG_SCHEMA).parquet(*folders)

@@ -156,6 +156,15 @@ def test_grouped_counts_aggregate_before_the_shuffle(spark, sf001):
     assert "HashAggregate" in t[exchange:]
 
 
+def test_only_repeated_rides_are_shuffled_whole(spark, sf001):
+    from ridewash.plans import audits
+
+    for job in (audits.duplicate_rows, audits.ride_id_conflicts):
+        t = tree(job(spark, sf001))
+        assert "SortMergeJoin" not in t
+        assert t.rindex("+- Exchange") < t.index("LeftSemi")
+
+
 def test_conf_override_restores_settings(spark):
     from ridewash.session import conf_override
 

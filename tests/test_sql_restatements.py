@@ -15,6 +15,7 @@ ORDERED = {
     "casual_share_by_station",
     "top_routes",
     "casual_routes_for_offers",
+    "casual_conversion_targets",
 }
 
 CASES = [
@@ -106,6 +107,8 @@ CASES += [
         "file_ingest_log",
         "merge_files_into_cleaned",
         "load_trip_files_into_work_folder",
+        "trip_change_log",
+        "monthly_rides_as_published",
     )
 ]
 CASES += [(network, network, "station_name_components")]
@@ -116,6 +119,8 @@ CASES += [
         "member_retention_by_month",
         "like_for_like_duration_gap",
         "casual_ride_patterns",
+        "station_opening_stock",
+        "casual_conversion_targets",
     )
 ]
 
