@@ -86,9 +86,9 @@ def names_kept(rules: NameRules, cols: Sequence[str] = RAW_NAME_COLUMNS, keep_un
     return out
 
 
-def duration_kept(col: str = "trip_duration_minutes", threshold: float = 1.0) -> Column:
+def duration_kept(duration: str | Column = "trip_duration_minutes", threshold: float = 1.0) -> Column:
     """``duration > threshold``; NULL durations are not kept."""
-    return F.col(col) > F.lit(Decimal(str(threshold)))
+    return (F.col(duration) if isinstance(duration, str) else duration) > F.lit(Decimal(str(threshold)))
 
 
 # ------------------------------------------------------------------- filters

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ridewash.functions import names as nm
 from ridewash.functions.geo import haversine_km
 from ridewash.operators.joins import bounded_broadcast
+from ridewash.operators.quantiles import exact_medians
 from ridewash.rules import NameRules
 from ridewash.schema import RAW_COLUMNS
 
@@ -91,13 +92,9 @@ def unknown_station_names(cleaned: DataFrame, stations: DataFrame, rules: NameRu
 
 
 def median_position(df: DataFrame, key: str) -> DataFrame:
-    """Rides and exact median start coordinates per ``key`` (NULL keys excluded), in one pass."""
-    from ridewash.operators.quantiles import exact_medians
-
+    """Rides with a start position, and exact median start coordinates, per ``key`` (NULL keys excluded)."""
     df = df.filter(F.col(key).isNotNull())
-    medians = exact_medians(df, [key], ["start_lat", "start_lng"], ["median_lat", "median_lng"])
-    rides = df.groupBy(key).agg(F.count(F.lit(1)).alias("rides"))
-    return rides.join(medians, key).select(key, "rides", "median_lat", "median_lng")
+    return exact_medians(df, [key], ["start_lat", "start_lng"], ["median_lat", "median_lng"], rows="rides")
 
 
 def classic_starts(df: DataFrame) -> DataFrame:

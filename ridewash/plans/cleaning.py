@@ -153,7 +153,7 @@ def cleaning_funnel(spark: SparkSession, table_dir: str) -> DataFrame:
     s1 = op.endpoints_present()
     s2 = s1 & op.category_kept()
     s3 = s2 & op.names_kept(rules)
-    s4 = s3 & (raw_duration() > F.lit(1).cast("decimal(15,2)"))
+    s4 = s3 & op.duration_kept(raw_duration())
     counts = scan_trips(spark, table_dir).agg(
         F.count(F.lit(1)).alias("c0"),
         F.count_if(s1).alias("c1"),
@@ -178,7 +178,7 @@ def rejected_trips(trips: DataFrame, rules, options: CleanOptions = CleanOptions
         F.when(~op.endpoints_present(), F.lit("no_endpoint"))
         .when(F.coalesce(~op.category_kept(), F.lit(True)), F.lit("bike_type"))
         .when(F.coalesce(~op.names_kept(rules, keep_unnamed=options.keep_unnamed), F.lit(True)), F.lit("station_name"))
-        .when(~F.coalesce(raw_duration(options) > F.lit(options.min_minutes).cast("decimal(15,2)"), F.lit(False)), F.lit("duration"))
+        .otherwise(F.lit("duration"))
     )
     return trips.filter(~kept(rules, options)).select(*RAW_COLUMNS, reason.alias("reason"))
 

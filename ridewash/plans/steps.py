@@ -3,15 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridewash.functions import calendar as cal
 from ridewash.operators import clean as op
-from ridewash.functions import names as nm
-from ridewash.rules import OUT_OF_STATION, NameRules
+from ridewash.rules import NameRules
 from ridewash.schema import CLEAN_EXTRA_SCHEMA
 
 
@@ -32,64 +30,24 @@ class CleanOptions:
     min_minutes: float = 1.0
 
 
-_EXPRESSION_CACHE: dict = {}
-
-
-def _clean_expressions(spark, rules: NameRules, options: CleanOptions):
-    """The cleaning job's Column expressions for one rule set and option set.
-
-    Columns are unresolved expression trees, independent of any DataFrame,
-    so they are built once per session and reused; building them is most
-    of the cost of planning the job.
-    """
-    key = (spark.sparkContext.applicationId, rules, options)
-    cached = _EXPRESSION_CACHE.get(key)
-    if cached is not None:
-        return cached
-    duration = cal.duration_minutes("started_at", "ended_at", options.basis)
-    condition = pre_duration_kept(rules, options) & duration_passes(duration, options)
-    labelled = [F.coalesce(F.col(src), F.lit(OUT_OF_STATION)).alias(dst) for src, dst in op.LABEL_COLUMNS.items()]
-    labelled += [
-        cal.weekday_label("started_at").alias("day_of_week"),
-        cal.month_label("started_at").alias("month"),
-        F.hour("started_at").alias("start_hour"),
-        F.hour("ended_at").alias("end_hour"),
-        duration.alias("trip_duration_minutes"),
-    ]
-    cuts = {dst: f"_cut_{dst}" for dst in op.FIRST_PASS_COLUMNS.values()}
-    cut_exprs = [
-        nm.first_affix_cut(src, rules, options.longest_first).alias(cuts[dst]) for src, dst in op.FIRST_PASS_COLUMNS.items()
-    ]
-    first_pass = {dst: nm.apply_cut(src, F.col(cuts[dst])) for src, dst in op.FIRST_PASS_COLUMNS.items()}
-    second_pass = {
-        dst: nm.strip_prefixes_once(first_pass[src], rules.second_pass_prefixes)
-        for src, dst in op.SECOND_PASS_COLUMNS.items()
-    }
-    names = {**first_pass, **second_pass}
-    extra = [names[c].alias(c) if c in names else F.col(c) for c in CLEAN_EXTRA_SCHEMA.fieldNames()]
-    cached = (condition, labelled, cut_exprs, extra)
-    _EXPRESSION_CACHE[key] = cached
-    return cached
-
-
 def clean_trips(df: DataFrame, rules: NameRules, options: CleanOptions = CleanOptions()) -> DataFrame:
     """Run every cleaning step and return the input columns plus 13 derived ones.
 
-    The steps are those of ``ridewash.operators.clean`` (endpoints, bike
-    type, labels, service stations, first- and second-pass names, calendar
-    parts, duration, short trips), composed as one filter over the raw
-    columns followed by three projections.  Keeping the plan this compact
-    makes it cheap to build, and it runs as a single narrow stage (scan,
-    filter, project): no shuffle and no Python evaluation.  Extra input
-    columns (such as ``file_id``) pass through after the trip attributes.
+    The steps are narrow, so Catalyst runs them as one stage: scan, filter, project, without a
+    shuffle or Python code.  Extra input columns (such as ``file_id``) pass through after the trip
+    attributes.
     """
-    extra_names = set(CLEAN_EXTRA_SCHEMA.fieldNames())
-    passthrough = [c for c in df.columns if c not in extra_names]
-    condition, labelled, cut_exprs, extra = _clean_expressions(df.sparkSession, rules, options)
-    kept_rows = df.filter(condition)
-    with_labels = kept_rows.select(*passthrough, *labelled)
-    with_cuts = with_labels.select("*", *cut_exprs)
-    return with_cuts.select(*passthrough, *extra)
+    derived = CLEAN_EXTRA_SCHEMA.fieldNames()
+    return (
+        df.filter(pre_duration_kept(rules, options))
+        .transform(op.fill_missing_labels)
+        .transform(op.strip_first_affix, rules, longest_first=options.longest_first)
+        .transform(op.strip_prefix, rules)
+        .transform(op.add_calendar_parts)
+        .transform(op.add_duration_minutes, basis=options.basis)
+        .transform(op.drop_short_trips, threshold=options.min_minutes)
+        .select(*[c for c in df.columns if c not in derived], *derived)
+    )
 
 
 def pre_duration_kept(rules: NameRules, options: CleanOptions = CleanOptions()) -> Column:
@@ -107,10 +65,5 @@ def kept(rules: NameRules, options: CleanOptions = CleanOptions()) -> Column:
 
     NULL-safe: the result is never NULL, so it can be negated.
     """
-    return F.coalesce(pre_duration_kept(rules, options) & duration_passes(raw_duration(options), options), F.lit(False))
-
-
-def duration_passes(duration: Column, options: CleanOptions = CleanOptions()) -> Column:
-    """The duration test of the cleaning job on an already computed duration."""
-    return duration > F.lit(Decimal(str(options.min_minutes)))
-
+    long_enough = op.duration_kept(raw_duration(options), options.min_minutes)
+    return F.coalesce(pre_duration_kept(rules, options) & long_enough, F.lit(False))
