@@ -9,17 +9,18 @@ and a lost executor recomputes at most a few iterations.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridewash.session import conf_override, reliable_checkpoint
+from ridewash.session import reliable_checkpoint, work_path
 
 CHECKPOINT_EVERY = 5
 
 
 def _connected_components(edges: DataFrame, left: str = "name", right: str = "id") -> DataFrame:
-    """Implementation of ``connected_components``, run with adaptive execution off."""
+    """The iterations of ``connected_components``."""
     e = reliable_checkpoint(edges.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct())
     labels = reliable_checkpoint(e.select("r").distinct().withColumn("label", F.col("r")))
     rounds = 0
@@ -54,7 +55,7 @@ def _pagerank(
     tol: float = 1e-6,
     max_iter: int = 1000,
 ) -> DataFrame:
-    """Implementation of ``pagerank``, run with adaptive execution off."""
+    """The iterations of ``pagerank``."""
     from ridewash.operators.joins import MAX_BROADCAST_ROWS
 
     e = edges.select(F.col(src).alias("s"), F.col(dst).alias("d"), F.col(weight).cast("double").alias("w"))
@@ -94,7 +95,7 @@ def _pagerank(
 
 
 def _label_propagation(edges: DataFrame, a: str = "a", b: str = "b", weight: str = "weight") -> DataFrame:
-    """Implementation of ``label_propagation``, run with adaptive execution off."""
+    """The iterations of ``label_propagation``."""
     one_way = edges.select(F.col(a).alias("u"), F.col(b).alias("v"), F.col(weight).cast("double").alias("w")).filter("u <> v")
     both_ways = one_way.union(one_way.select(F.col("v").alias("u"), F.col("u").alias("v"), "w"))
     links = reliable_checkpoint(both_ways.groupBy("u", "v").agg(F.sum("w").alias("w")))
@@ -127,19 +128,27 @@ def _label_propagation(edges: DataFrame, a: str = "a", b: str = "b", weight: str
         labels = reliable_checkpoint(labels.join(moves, "n", "left").select("n", F.coalesce("new", "label").alias("label")))
 
 
-# Iterations run with adaptive execution off: their tables are small and
-# pre-partitioned, so re-planning each stage only adds driver work.  The
-# shuffle width is then set from the edge count (about a million edges per
-# partition) instead of relying on adaptive coalescing.
 EDGES_PER_PARTITION = 1_000_000
 
 
-def iterative_conf(edges: DataFrame) -> dict:
+def in_own_session(edges: DataFrame, algorithm: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The result of ``algorithm(edges)``, computed in a session of its own.
+
+    The tables of an iteration are small and already partitioned, so planning every stage anew only
+    costs time.  Adaptive execution is therefore off, and the edge count sets the number of shuffle
+    partitions.  Other queries of the caller's session keep their settings.
+    """
     spark = edges.sparkSession
-    n = edges.count()
-    cap = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    parts = max(1, min(cap, math.ceil(n / EDGES_PER_PARTITION)))
-    return {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(parts)}
+    edges_path, result_path = work_path(spark, "edges"), work_path(spark, "graph")
+    edges.write.parquet(edges_path)
+    own = spark.newSession()
+    own.conf.set("spark.sql.adaptive.enabled", "false")
+    edges = own.read.schema(edges.schema).parquet(edges_path)
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    own.conf.set("spark.sql.shuffle.partitions", str(max(1, min(most, math.ceil(edges.count() / EDGES_PER_PARTITION)))))
+    result = algorithm(edges)
+    result.write.parquet(result_path)
+    return spark.read.schema(result.schema).parquet(result_path)
 
 
 def connected_components(edges: DataFrame, left: str = "name", right: str = "id") -> DataFrame:
@@ -150,9 +159,7 @@ def connected_components(edges: DataFrame, left: str = "name", right: str = "id"
     node's label changes.  Returns (side, node, component, component_size)
     with side ``"left"`` or ``"right"``.
     """
-    edges = reliable_checkpoint(edges)
-    with conf_override(edges.sparkSession, iterative_conf(edges)):
-        return reliable_checkpoint(_connected_components(edges, left, right))
+    return in_own_session(edges, lambda e: _connected_components(e, left, right))
 
 
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight", damping: float = 0.85, tol: float = 1e-6, max_iter: int = 1000) -> DataFrame:
@@ -170,9 +177,7 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
     more than ``tol`` of itself over ``CHECKPOINT_EVERY`` iterations, so small
     nodes are as exact as large ones; fails if ``max_iter`` comes first.
     """
-    edges = reliable_checkpoint(edges)
-    with conf_override(edges.sparkSession, iterative_conf(edges)):
-        return reliable_checkpoint(_pagerank(edges, src, dst, weight, damping, tol, max_iter))
+    return in_own_session(edges, lambda e: _pagerank(e, src, dst, weight, damping, tol, max_iter))
 
 
 def label_propagation(edges: DataFrame, a: str = "a", b: str = "b", weight: str = "weight") -> DataFrame:
@@ -186,6 +191,4 @@ def label_propagation(edges: DataFrame, a: str = "a", b: str = "b", weight: str
     gains more moves first.  So each round raises the total weight of edges
     within communities, and the rounds must end.  Returns (node, community).
     """
-    edges = reliable_checkpoint(edges)
-    with conf_override(edges.sparkSession, iterative_conf(edges)):
-        return _label_propagation(edges, a, b, weight)
+    return in_own_session(edges, lambda e: _label_propagation(e, a, b, weight))

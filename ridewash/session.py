@@ -78,31 +78,3 @@ def stored(df, name: str):
     path = work_path(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
-
-
-class conf_override:
-    """Temporarily set session options; the previous values are restored on exit.
-
-    Used by iterative jobs whose per-iteration tables are small and already
-    partitioned, where adaptive re-planning of every stage costs more than
-    it saves.
-    """
-
-    def __init__(self, spark: SparkSession, settings: dict):
-        self.spark = spark
-        self.settings = settings
-        self.saved: dict = {}
-
-    def __enter__(self):
-        for key, value in self.settings.items():
-            self.saved[key] = self.spark.conf.get(key, None)
-            self.spark.conf.set(key, value)
-        return self
-
-    def __exit__(self, *exc):
-        for key, value in self.saved.items():
-            if value is None:
-                self.spark.conf.unset(key)
-            else:
-                self.spark.conf.set(key, value)
-        return False

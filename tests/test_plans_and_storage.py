@@ -165,16 +165,19 @@ def test_only_repeated_rides_are_shuffled_whole(spark, sf001):
         assert t.rindex("+- Exchange") < t.index("LeftSemi")
 
 
-def test_conf_override_restores_settings(spark):
-    from ridewash.session import conf_override
-
-    before = spark.conf.get("spark.sql.adaptive.enabled")
-    spark.conf.unset("spark.sql.files.maxRecordsPerFile")
-    with conf_override(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.files.maxRecordsPerFile": "7"}):
-        assert spark.conf.get("spark.sql.adaptive.enabled") == "false"
-        assert spark.conf.get("spark.sql.files.maxRecordsPerFile") == "7"
-    assert spark.conf.get("spark.sql.adaptive.enabled") == before
-    assert spark.conf.get("spark.sql.files.maxRecordsPerFile") == "0"
+def test_graph_jobs_leave_the_session_settings_alone(spark):
+    from ridewash.operators.graph import in_own_session
+
+    names = ("spark.sql.adaptive.enabled", "spark.sql.shuffle.partitions")
+    before = [spark.conf.get(n) for n in names]
+    seen = []
+
+    def algorithm(edges):
+        seen.append([[session.conf.get(n) for n in names] for session in (edges.sparkSession, spark)])
+        return edges
+
+    assert in_own_session(spark.range(3), algorithm).sparkSession is spark
+    assert seen == [[["false", "1"], before]]
 
 
 def test_broadcast_only_within_the_checked_size(spark):
