@@ -76,6 +76,16 @@ def test_one_insult_in_a_long_text_is_found(spark):
     assert [s >= 0.5 for s in scores] == [False, True, False, False, False]
 
 
+def test_a_few_wrong_labels_do_not_hide_the_toxic_texts(spark):
+    draw = random.Random(6)
+    plain = lambda: " ".join(draw.choices(["the", "river", "stone", "walks", "under", "green", "hills", "and", "sings"], k=40))
+    # Invented labels: one made-up insult marks the toxic texts, and four of them are labelled as ordinary on purpose.
+    texts = [(i, plain() + (" grumblefink" if i % 5 == 0 else ""), int(i % 5 == 0 and i % 100 != 0)) for i in range(400)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, toxic int")
+    scores = {r[0]: r[1] for r in docs.select("doc_id", toxicity_score(docs, learn_toxicity(docs))).collect()}
+    assert all((score >= 0.5) == (i % 5 == 0) for i, score in scores.items())
+
+
 def test_notices_with_and_without_edits(spark):
     rows = [
         (1, "x CC-BY, and (cc by) again; All rights  reserved."),
