@@ -15,7 +15,9 @@ from ridewash.llm.packing import pack_documents
 from ridewash.llm.queries import CONTEXT_TOKENS, END_OF_DOCUMENT, read_documents, read_labels, tokenizer_text
 from ridewash.llm.simhash_dedup import near_duplicate_groups
 from ridewash.llm.toxicity import learn_toxicity, toxicity_score, with_labels
-from ridewash.session import work_path
+from ridewash.session import stored, work_path
+
+KEY = "corpus_row_key"
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,14 +32,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of texts that are equal apart from white space."""
-    return _only(docs, exact_groups(docs).filter("kept").select("doc_id"))
+    """One row of each group of texts that are equal apart from white space."""
+    docs = _with_keys(docs)
+    return _only(docs, exact_groups(docs, id_col=KEY).filter("kept").select("doc_id.row"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate group: 4-word shingles, at most 4 different bits."""
-    groups = near_duplicate_groups(docs, shingle_words=4, radius=4)
-    return _only(docs, groups.filter("doc_id = component_id").select("doc_id"))
+    """One row of each near-duplicate group: 4-word shingles, at most 4 different bits."""
+    docs = _with_keys(docs)
+    groups = near_duplicate_groups(docs, shingle_words=4, radius=4, id_col=KEY)
+    return _only(docs, groups.filter("doc_id.row = component_id.row").select("doc_id.row"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,9 +49,19 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return pack_documents(docs, tokenizer_text("byte_bpe_50k.json"), END_OF_DOCUMENT, CONTEXT_TOKENS)
 
 
-def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``docs`` with a kept id.  Rows without an id can't be told apart and all stay."""
-    return docs.join(kept.distinct(), "doc_id", "left_semi").unionByName(docs.filter(F.col("doc_id").isNull()))
+def _with_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key for each row, which sorts by doc_id, nulls last, and tells repeated rows apart.
+
+    The rows are stored with their keys, as a second run of the plan could number them differently.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.monotonically_increasing_id().alias("row"))
+    return stored(docs.withColumn(KEY, key), "corpus-keys")
+
+
+def _only(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose keys hold one of the numbers in ``rows``."""
+    kept = rows.select(F.col("row").alias("kept_row"))
+    return docs.join(kept, docs[KEY]["row"] == kept["kept_row"], "left_semi").drop(KEY)
 
 
 STAGES = [

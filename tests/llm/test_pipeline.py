@@ -37,6 +37,14 @@ def test_the_whole_pipeline(spark, folder):
     assert kept and not kept & {*range(0, 200, 10), 1, 301, 302, 303}
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies])
+def test_repeated_rows_and_rows_without_an_id_are_kept_once(spark, folder, stage):
+    texts = [sentence(i, 60, 3 + i) for i in range(3)]
+    docs = documents(spark, [(1, texts[0]), (1, texts[0]), (2, texts[0]), (None, texts[0]), (None, texts[1]), (None, texts[1]), (3, texts[2]), (3, texts[2])])
+    kept = stage(spark, docs, folder)
+    assert sorted((str(r.doc_id), texts.index(r.text)) for r in kept.collect()) == [("1", 0), ("3", 2), ("None", 1)]
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_stages_take_odd_and_empty_tables(spark, folder, name, stage):
     assert stage(spark, documents(spark, []), folder).count() == 0
