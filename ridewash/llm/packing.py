@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -16,6 +18,8 @@ TEXTS_AT_ONCE = 64
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 # The split pattern of byte-level BPE vocabularies of this kind.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# White space as that pattern sees it, in runs too long for its look-ahead: the matcher gives up at about a million.
+LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{10000,}")
 
 
 def byte_characters() -> dict[str, int]:
@@ -25,7 +29,7 @@ def byte_characters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-def byte_level_encoder(vocabulary: str) -> tiktoken.Encoding:
+def byte_level_encoder(vocabulary: str, pattern: str = WORDS) -> tiktoken.Encoding:
     """An encoder for the JSON text of a byte-level BPE tokenizer; its ids must be merge ranks."""
     spec, byte = json.loads(vocabulary), byte_characters()
     special = {token["content"]: token["id"] for token in spec["added_tokens"]}
@@ -33,7 +37,38 @@ def byte_level_encoder(vocabulary: str) -> tiktoken.Encoding:
     merged = [spec["model"]["vocab"]["".join(m if isinstance(m, list) else m.split(" "))] for m in spec["model"]["merges"]]
     if spec["pre_tokenizer"]["type"] != "ByteLevel" or spec["normalizer"] or merged != sorted(merged):
         raise ValueError("not a plain byte-level BPE vocabulary ordered by merge rank")
-    return tiktoken.Encoding("byte_level", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
+    return tiktoken.Encoding("byte_level", pat_str=pattern, mergeable_ranks=ranks, special_tokens=special)
+
+
+class LongTextEncoder:
+    """Token ids of a byte-level vocabulary for texts with white-space runs of any length."""
+
+    def __init__(self, vocabulary: str):
+        self.vocabulary = vocabulary
+        self.words = byte_level_encoder(vocabulary)
+        self.special = tuple(self.words.special_tokens_set)
+
+    @cached_property
+    def spaces(self) -> tiktoken.Encoding:
+        return byte_level_encoder(self.vocabulary, r"\s+")
+
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of ``text``; special tokens in it are encoded as such.
+
+        The split pattern makes one piece of a white-space run, without its last character if a word
+        follows.  Long runs are cut out at just these places and encoded on their own.
+        """
+        parts, start = [], 0
+        for run in LONG_SPACE.finditer(text):
+            end = run.end()
+            if end < len(text) and not text.startswith(self.special, end):
+                end -= 1
+            parts += [self._words(text[start : run.start()]), self.spaces.encode_to_numpy(text[run.start() : end])]
+            start = end
+        return np.concatenate([*parts, self._words(text[start:])])
+
+    def _words(self, text: str) -> np.ndarray:
+        return self.words.encode_to_numpy(text, allowed_special="all")
 
 
 def piece_lengths(tokens: int, max_length: int = MAX_LENGTH) -> list[int]:
@@ -57,7 +92,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int, max_length: in
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = byte_level_encoder(shared.value)
+        encoder = LongTextEncoder(shared.value)
         for batch in batches:
             for i in range(0, len(batch), TEXTS_AT_ONCE):
                 some = batch.iloc[i : i + TEXTS_AT_ONCE]
@@ -69,8 +104,8 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int, max_length: in
     return pieces.select("*", F.monotonically_increasing_id().alias("sequence_id"), F.lit(0).cast("long").alias("offset"), F.col("length").alias("bucket"))
 
 
-def _pieces(encoder: tiktoken.Encoding, text: str, end_id: int, max_length: int) -> Iterator[tuple[int, int, int, bytes]]:
-    ids = np.append(encoder.encode_to_numpy(text, allowed_special="all"), end_id).astype("<u4")
+def _pieces(encoder: LongTextEncoder, text: str, end_id: int, max_length: int) -> Iterator[tuple[int, int, int, bytes]]:
+    ids = np.append(encoder.encode(text), end_id).astype("<u4")
     start = 0
     for length in piece_lengths(len(ids), max_length):
         yield start, length, len(ids), ids[start : start + length].tobytes()

@@ -94,5 +94,17 @@ def test_packed_pieces_join_to_the_documents(spark, tmp_path):
         assert {r.doc_tokens for r in found[doc]} == {len(expected)}
 
 
+def test_white_space_runs_of_any_length_are_packed(spark):
+    model = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
+    texts = [head + space * 12000 + tail for space in (" ", "\n", "\xa0\t") for head in ("", "a") for tail in ("", "b", "\x1c", "<|endoftext|>")]
+    texts += ["a" + "\n" * 1_200_000 + "b", " " * 1_200_000]
+    pieces = pack_documents(documents(spark, list(enumerate(texts))), tokenizer_text("byte_bpe_50k.json"), end_id=1)
+    found = {}
+    for row in pieces.orderBy("doc_id", "start").collect():
+        found.setdefault(row.doc_id, []).extend(np.frombuffer(row.ids, "<u4").tolist())
+    for i, text in enumerate(texts):
+        assert found[i] == [*model.encode(text, add_special_tokens=False).ids, 1]
+
+
 def test_packing_an_empty_table(spark):
     assert pack_documents(documents(spark, []), tokenizer_text("byte_bpe_50k.json"), 1).count() == 0
