@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -10,37 +11,74 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridewash.llm.char_models import CharModels, ChunkScores, bounded_grams, gram_counts
+from ridewash.session import reliable_checkpoint
 
 ORDER = 4
 MAX_GRAMS = 2_000_000
 UNDETERMINED = "und"
 CERTAINTY_CHARACTERS = 24
+TRIAL_PARTS = 8
+USUAL = 0.75
+MARGIN = 1.25
 
 
-def learn_languages(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", max_grams: int = MAX_GRAMS) -> CharModels:
+@dataclass(frozen=True)
+class LanguageModel:
+    """Character models of the languages, and the cross-entropy from which each one's texts are rejected."""
+
+    models: CharModels
+    limits: np.ndarray
+
+
+def learn_languages(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", max_grams: int = MAX_GRAMS) -> LanguageModel:
     """Character models of every language named in ``docs``; rows without one are left out.
 
     All rows count.  The model that is sent to the tasks holds at most ``max_grams`` counted
     n-grams.
+
+    One in ``TRIAL_PARTS`` texts, equal ones together, is also scored by a model of the others.  A
+    language's limit lies ``MARGIN`` above the cross-entropy that the share ``USUAL`` of its texts
+    stays under there.  A language without such texts has no limit of its own.
     """
-    texts = docs.filter(F.col(lang_col).isNotNull()).select(F.col(lang_col).alias("label"), F.col(text_col).alias("text"))
-    return CharModels(bounded_grams(gram_counts(texts, ORDER), max_grams), ORDER)
+    trial = (F.pmod(F.xxhash64(text_col), F.lit(TRIAL_PARTS)) == 0).cast("int").cast("string")
+    texts = docs.filter(F.col(lang_col).isNotNull()).select(F.col(lang_col).cast("string").alias("lang"), trial.alias("trial"), F.col(text_col).alias("text"))
+    counts = bounded_grams(gram_counts(texts.select(F.concat("trial", "lang").alias("label"), "text"), ORDER), max_grams)
+    grams = counts.assign(label=counts["label"].str[1:])
+    models, others = CharModels(grams, ORDER), CharModels(grams[counts["label"].str[0] == "0"], ORDER)
+    scored = texts.filter("trial = '1'").select("lang", _own_entropy(docs, others).alias("entropy"))
+    usual = reliable_checkpoint(scored).groupBy("lang").agg(F.percentile_approx("entropy", USUAL).alias("usual")).filter("usual is not null")
+    limits = {row["lang"]: row["usual"] + MARGIN for row in usual.collect()}
+    return LanguageModel(models, np.array([limits.get(label, np.inf) for label in models.labels]))
+
 
+def _own_entropy(docs: DataFrame, models: CharModels) -> Column:
+    """The cross-entropy per character of each ``text`` under the model of its ``lang``; null if there is none."""
+    shared = docs.sparkSession.sparkContext.broadcast(models)
+
+    @F.pandas_udf("double")
+    def entropy(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        chunks, place = ChunkScores(shared.value), {label: i for i, label in enumerate(shared.value.labels)}
+        for texts, langs in batches:
+            totals = [rows.sum(axis=0) for rows in chunks.of(texts.fillna("").tolist())]
+            yield pd.Series([-t[place[lang]] / t[-1] if lang in place and t[-1] else None for t, lang in zip(totals, langs)], dtype="float64")
+
+    return entropy("text", "lang")
 
-def identify_language(docs: DataFrame, models: CharModels, text_col: str = "text") -> Column:
+
+def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> Column:
     """A struct (lang, score, rejected) for each text.
 
     ``lang`` is the language whose model gives the lowest cross-entropy per character, or ``und``
-    if the text is null or has no letter.  Letters drawn at random compete as one more model: its
-    entropy calibrates the rejection, so a text is rejected if no language explains it better than
-    chance.  ``score`` (0 to 1) is the share of the chosen language among all of these.  Ties go
-    to the first language in alphabetical order.
+    if the text is null or has no letter.  A text is rejected if its cross-entropy reaches the limit
+    of that language, or that of letters drawn at random, which compete as one more model.
+    ``score`` (0 to 1) is the share of the chosen language among all of these.  Ties go to the first
+    language in alphabetical order.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(models)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang string, score double, rejected boolean")
     def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        chunks = ChunkScores(shared.value)
+        chunks = ChunkScores(shared.value.models)
         for texts in batches:
             found = [_best(shared.value, rows) for rows in chunks.of(texts.fillna("").tolist())]
             yield pd.DataFrame(found, columns=["lang", "score", "rejected"])
@@ -48,11 +86,12 @@ def identify_language(docs: DataFrame, models: CharModels, text_col: str = "text
     return identify(F.col(text_col))
 
 
-def _best(models: CharModels, rows: np.ndarray) -> tuple[str, float, bool]:
+def _best(model: LanguageModel, rows: np.ndarray) -> tuple[str, float, bool]:
+    models = model.models
     total = rows.sum(axis=0)
     if not total[-1] or not models.labels:
         return UNDETERMINED, 0.0, True
     entropies = np.append(-total[:-1] / total[-1], np.log(models.letters))
     shares = np.exp((entropies.min() - entropies) * min(total[-1], CERTAINTY_CHARACTERS))
     best = int(entropies[:-1].argmin())
-    return models.labels[best], float(shares[best] / shares.sum()), bool(entropies[best] >= entropies[-1])
+    return models.labels[best], float(shares[best] / shares.sum()), bool(entropies[best] >= min(model.limits[best], entropies[-1]))

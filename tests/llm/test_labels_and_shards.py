@@ -48,6 +48,15 @@ def test_texts_without_a_language_are_rejected(spark, sf001):
     assert found[4][1] and found[5][1]
 
 
+def test_documents_in_a_language_that_was_not_learned_are_rejected(spark, sf001):
+    docs = read_documents(spark, sf001).filter("length(text) > 200")
+    for unknown in ("de", "en"):
+        model = learn_languages(docs.filter(F.col("lang") != unknown))
+        found = docs.select((F.col("lang") == unknown).alias("new"), identify_language(docs, model)["rejected"].cast("int").alias("rejected"))
+        shares = {r.new: r.share for r in found.groupBy("new").agg(F.avg("rejected").alias("share")).collect()}
+        assert shares[True] > 0.9 and shares[False] < 0.01
+
+
 def test_models_without_examples(spark):
     docs = documents(spark)
     none = docs.limit(0)
