@@ -13,6 +13,7 @@ from ridewash.llm.exact_dedup import exact_groups
 from ridewash.llm.language_id import identify_language, learn_languages
 from ridewash.llm.license_scan import find_notices
 from ridewash.llm.packing import pack_documents
+from ridewash.llm.secret_scan import KNOWN_FORMS, find_secrets
 from ridewash.llm.sharding import numbered_in_shards, shard_of
 from ridewash.llm.simhash_dedup import near_duplicate_groups
 from ridewash.llm.token_counts import count_tokens
@@ -133,6 +134,15 @@ def license_notices(spark: SparkSession, table_dir: str) -> DataFrame:
     )
 
 
+def secrets_in_documents(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The secrets in every document: how many of each known form, and where all of them stand."""
+    found = read_documents(spark, table_dir).select("doc_id", find_secrets().alias("found"))
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    of_kind = lambda *kinds: F.filter("found", lambda s: s["kind"].isin(*kinds))
+    counts = [F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in KNOWN_FORMS]
+    return found.select("doc_id", *counts, F.sha2(joined(of_kind(*KNOWN_FORMS)), 256).alias("base_sha256"), joined(F.col("found")).alias("spans"))
+
+
 def similar_vectors(spark: SparkSession, table_dir: str) -> DataFrame:
     """Groups of embeddings linked by a cosine of 0.9 or more, and the one of each to keep."""
     return similar_embeddings(spark.read.parquet(table_path(table_dir, "embeddings")), threshold=0.9)
