@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridewash.llm.alignment import align_tokens, score_links
 from ridewash.llm.bpe import encode_and_decode
 from ridewash.llm.embedding_dedup import similar_embeddings
 from ridewash.llm.exact_dedup import exact_groups
@@ -143,6 +144,14 @@ def secrets_in_documents(spark: SparkSession, table_dir: str) -> DataFrame:
     return found.select("doc_id", *counts, F.sha2(joined(of_kind(*KNOWN_FORMS)), 256).alias("base_sha256"), joined(F.col("found")).alias("spans"))
 
 
+def aligned_documents(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How two tokenizers cut every document, and how usual the pairs of their tokens are."""
+    with open(tokenizer_path("piece_bpe_32k.model"), "rb") as file:
+        aligned = align_tokens(read_documents(spark, table_dir), tokenizer_text("byte_bpe_50k.json"), file.read())
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return score_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+
+
 def similar_vectors(spark: SparkSession, table_dir: str) -> DataFrame:
     """Groups of embeddings linked by a cosine of 0.9 or more, and the one of each to keep."""
     return similar_embeddings(spark.read.parquet(table_path(table_dir, "embeddings")), threshold=0.9)
