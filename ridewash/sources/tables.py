@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import pandas as pd
@@ -35,15 +36,32 @@ def read_table(spark: SparkSession, source: str, schema, name: str) -> DataFrame
     return check_schema(spark.read.parquet(source), schema, name)
 
 
-# How Parquet stores the column types of the trip tables.
-STORED_AS = {"string": {"BYTE_ARRAY"}, "double": {"DOUBLE"}, "bigint": {"INT64"}, "int": {"INT32"}, "timestamp_ntz": {"INT64", "INT96"}}
+# How Parquet stores the column types of the trip tables, and what it says that the stored values mean.
+STORED_AS = {
+    "string": {("BYTE_ARRAY", "String")},
+    "double": {("DOUBLE", "None")},
+    "bigint": {("INT64", "None"), ("INT64", "Int 64")},
+    "int": {("INT32", "None"), ("INT32", "Int 32")},
+    "timestamp_ntz": {("INT64", "Timestamp")},
+}
+
+
+def _stored_type(column) -> tuple[str, str]:
+    """The stored type and meaning of a Parquet column, as ``STORED_AS`` names them."""
+    meaning = json.loads(column.logical_type.to_json())
+    kind = meaning["Type"]
+    if kind == "Int":
+        kind += f" {meaning['bitWidth']}" if meaning["isSigned"] else " unsigned"
+    if meaning.get("isAdjustedToUTC"):
+        kind += " with zone"
+    return column.physical_type, kind
 
 
 def check_files(spark: SparkSession, source: str, schema: T.StructType, name: str) -> None:
     """Fail if a Parquet file under ``source`` lacks a column of ``schema`` or has it in another type.
 
-    Spark reads a column that only some files have as NULL in the others, so jobs that take in new
-    files call this first.  Spark lists the files and its tasks read their footers.
+    Spark takes the types from one file, and reads a column that others lack as NULL and a time with a
+    zone as one without.  So jobs that take in new files call this first.  Spark lists the files and its tasks read their footers.
     """
     wanted = {f.name: STORED_AS[f.dataType.simpleString()] for f in schema.fields}
 
@@ -54,7 +72,7 @@ def check_files(spark: SparkSession, source: str, schema: T.StructType, name: st
                 filesystem, inside = fs.FileSystem.from_uri(path)
                 with filesystem.open_input_file(inside) as file:
                     columns = pq.ParquetFile(file).schema
-                stored = {columns.column(i).path: columns.column(i).physical_type for i in range(len(columns))}
+                stored = {columns.column(i).path: _stored_type(columns.column(i)) for i in range(len(columns))}
                 found += [(path, column) for column, types in wanted.items() if stored.get(column) not in types]
             yield pd.DataFrame(found, columns=["path", "column"])
 
