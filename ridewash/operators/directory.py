@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridewash.functions import names as nm
@@ -12,6 +12,9 @@ from ridewash.operators.quantiles import exact_medians
 from ridewash.rules import NameRules
 from ridewash.schema import RAW_COLUMNS
 
+# Stations of the directory that a name is compared with at a time.
+NAMES_PER_BLOCK = 512
+
 
 def enrich_with_directory(trips: DataFrame, stations: DataFrame, cols=("kind", "capacity")) -> DataFrame:
     """Attach directory attributes to both ends by station id; NULL when unmatched."""
@@ -91,6 +94,31 @@ def unknown_station_names(cleaned: DataFrame, stations: DataFrame, rules: NameRu
     return uses.join(known, "name_3", "left_anti")
 
 
+def closest_directory_names(names: DataFrame, stations: DataFrame, rules: NameRules, block: int = NAMES_PER_BLOCK) -> DataFrame:
+    """The directory stations whose normalized name is the fewest edits away from each ``name_3`` of ``names``.
+
+    Both are compared in lower case.  Edits are characters to insert, delete or replace; ties give
+    several rows.  The directory is cut into blocks of about ``block`` stations.  Each block gives a name its
+    best matches, so that no pair of names becomes a row unless it may be an answer, and all blocks of
+    all names are compared in parallel.
+    """
+    blocks = max(-(-stations.count() // block), 1)
+    known = F.struct(F.lower(nm.normalize_name("station_name", rules)).alias("name"), "station_id", "station_name")
+    known = stations.groupBy(F.pmod(F.xxhash64("station_id"), F.lit(blocks)).alias("block")).agg(F.collect_list(known).alias("known"))
+    asked = names.select("name_3", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block"))
+    edits = F.transform("known", lambda k: F.struct(F.levenshtein(F.lower("name_3"), k["name"]).alias("edits"), F.struct(k["station_id"], k["station_name"]).alias("station")))
+
+    def closer(best, found):
+        alone, tied = F.array(found["station"]), F.concat(best["stations"], F.array(found["station"]))
+        pick = lambda stations: F.struct(found["edits"].alias("edits"), stations.alias("stations"))
+        return F.when(best["edits"].isNull() | (found["edits"] < best["edits"]), pick(alone)).when(found["edits"] == best["edits"], pick(tied)).otherwise(best)
+
+    none = F.struct(F.lit(None).cast("int").alias("edits"), F.array().cast("array<struct<station_id:string,station_name:string>>").alias("stations"))
+    best = asked.join(known, "block").select("name_3", F.aggregate(edits, none, closer).alias("best")).select("name_3", "best.*").filter("edits IS NOT NULL")
+    best = best.withColumn("least", F.min("edits").over(Window.partitionBy("name_3"))).filter("edits = least")
+    return best.select("name_3", F.inline("stations"), "edits").toDF("name_3", "station_id", "station_name", "edits")
+
+
 def median_position(df: DataFrame, key: str) -> DataFrame:
     """Rides with a start position, and exact median start coordinates, per ``key`` (NULL keys excluded)."""
     df = df.filter(F.col(key).isNotNull())

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridewash.operators.joins import bounded_broadcast
@@ -91,6 +91,29 @@ def latest_versions(trips: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def version_history(trips: DataFrame, files: DataFrame) -> DataFrame:
+    """Every version of each ride, with ``valid_from`` and ``valid_to``, the period in which it was current.
+
+    A version is the ride's distinct rows in a file.  It is current from the file's publication, or since
+    ever if the file is not listed, until that of the next file with the ride; NULL means that it still
+    is.  Versions that another file replaced at the same moment never were current and are left out.
+    Only rides with several rows are shuffled.
+    """
+    trips, files = trips.select(*RAW_COLUMNS), files.select("file_id", "published_at")
+    repeated = repeated_rides(trips)
+    once = tag_with_file(rows_without(trips, repeated), files, ["published_at"])
+    once = once.select(*RAW_COLUMNS, F.col("published_at").alias("valid_from"), F.lit(None).cast("timestamp_ntz").alias("valid_to"))
+    copies = rows_of(trips, repeated)
+    carried = tag_with_file(copies, files, ["published_at"]).select("ride_id", "file_id", "published_at").distinct()
+    order = Window.partitionBy("ride_id").orderBy(file_rank(F.col("published_at"), F.col("file_id")))
+    replaced_at_once = F.lead("file_id").over(order).isNotNull() & F.lead("published_at").over(order).eqNullSafe(F.col("published_at"))
+    periods = carried.select(
+        "ride_id", "file_id", F.col("published_at").alias("valid_from"), F.lead("published_at").over(order).alias("valid_to"), replaced_at_once.alias("gone")
+    )
+    several = copies.distinct().join(periods.filter("NOT gone").drop("gone"), ["ride_id", "file_id"])
+    return once.unionByName(several.select(*once.columns))
+
+
 def file_ingest_counts(trips: DataFrame, files: DataFrame, kept: Column) -> DataFrame:
     """Rows per delivered file and how many pass cleaning, with file name and time."""
     counts = trips.groupBy("file_id").agg(

@@ -36,6 +36,11 @@ def unknown_station_names(spark: SparkSession, table_dir: str) -> DataFrame:
     return directory.unknown_station_names(cleaned(spark, table_dir), read_stations(spark, table_dir), rules)
 
 
+def misspelt_station_names(spark: SparkSession, table_dir: str) -> DataFrame:
+    """For each name that the directory doesn't know, the stations that it most likely means."""
+    return directory.closest_directory_names(unknown_station_names(spark, table_dir), read_stations(spark, table_dir), load_name_rules(spark, table_dir))
+
+
 def directory_position_drift(spark: SparkSession, table_dir: str) -> DataFrame:
     """Directory position versus observed classic-bike start position, per station."""
     return directory.directory_position_drift(scan_trips(spark, table_dir), read_stations(spark, table_dir))

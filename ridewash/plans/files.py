@@ -9,7 +9,7 @@ from ridewash.plans.cleaning_sql import cleaned_cte
 from ridewash.plans.steps import clean_trips as run_clean, kept
 from ridewash.schema import TRIP_COLUMNS, TRIPS_SCHEMA
 from ridewash.session import work_path
-from ridewash.sources.change_log import TripChangeLog
+from ridewash.sources.ride_tables import TripChangeLog, TripHistory
 from ridewash.sources.tables import check_files, load_name_rules, read_trip_files, scan_trips, table_path
 from ridewash.sources.writers import write_version
 
@@ -56,6 +56,13 @@ def trip_change_log(spark: SparkSession, table_dir: str) -> DataFrame:
     return log.read()
 
 
+def trip_version_history(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every version of each ride with the period in which it was current, as a table in the work folder."""
+    history = TripHistory(spark, work_path(spark, "trip-history"))
+    history.append(scan_trips(spark, table_dir), read_trip_files(spark, table_dir))
+    return history.read()
+
+
 def monthly_rides_as_published(spark: SparkSession, table_dir: str) -> DataFrame:
     """Each month's cleaned ride count after every delivered file that moved it."""
     trips, files = scan_trips(spark, table_dir), read_trip_files(spark, table_dir)
@@ -154,3 +161,10 @@ grid AS (SELECT f.*, m.month_start, coalesce(rides, 0)::BIGINT AS rides
 SELECT file_id, published_at, month_start, rides,
   (rides - coalesce(lag(rides) OVER (PARTITION BY month_start ORDER BY k), 0))::BIGINT AS change
 FROM grid QUALIFY change <> 0"""
+
+TRIP_VERSION_HISTORY_SQL = f"""WITH v AS (
+  SELECT ride_id, file_id, published_at AS valid_from, lead(published_at) OVER w AS valid_to, lead(file_id) OVER w AS next_file_id
+  FROM (SELECT DISTINCT ride_id, file_id, published_at FROM trips LEFT JOIN trip_files USING (file_id))
+  WINDOW w AS (PARTITION BY ride_id ORDER BY published_at NULLS FIRST, file_id))
+SELECT DISTINCT {_RAW}, v.valid_from, v.valid_to FROM trips t JOIN v ON v.ride_id = t.ride_id AND v.file_id = t.file_id
+WHERE next_file_id IS NULL OR valid_from IS DISTINCT FROM valid_to"""

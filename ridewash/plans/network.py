@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridewash.operators import graph
+from ridewash.operators import graph, reach
 from ridewash.plans.cleaning import cleaned
 from ridewash.sources.tables import scan_trips
 
@@ -41,6 +41,11 @@ def route_weights(df: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("weight"))
 
 
+def stations_within_30_minutes(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The stations that one ride, or several in a row, reach from each station within 30 minutes."""
+    return reach.reachable_within(reach.ride_times(cleaned(spark, table_dir)), minutes=30)
+
+
 def station_pagerank(spark: SparkSession, table_dir: str) -> DataFrame:
     """PageRank of cleaned stations in the ride network (damping 0.85)."""
     ranks = graph.pagerank(route_weights(cleaned(spark, table_dir)))

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridewash.operators.member import duration_band
+from ridewash.operators.rebalance import rebalancing_moves, station_gains
+from ridewash.operators.shifts import demand_shifts
 from ridewash.operators.timeseries import hour_index_floor, hour_start, opening_stock
 from ridewash.plans.cleaning import cleaned
 from ridewash.plans.cleaning_sql import CLEANED_CTE
@@ -98,6 +100,16 @@ def station_opening_stock(spark: SparkSession, table_dir: str) -> DataFrame:
     return stock.join(read_stations(spark, table_dir).select("station_id", "capacity"), "station_id", "left")
 
 
+def overnight_rebalancing_moves(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The bikes to move between stations each night to undo the day's imbalance, with the least driving."""
+    return rebalancing_moves(station_gains(latest_trip_versions(spark, table_dir), read_stations(spark, table_dir)))
+
+
+def station_demand_shifts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The weeks in which a station's share of all departures changed lastingly."""
+    return demand_shifts(merged_cleaned_trips(spark, table_dir))
+
+
 def casual_conversion_targets(spark: SparkSession, table_dir: str) -> DataFrame:
     """Start stations ranked by casual rides that look like member rides.
 

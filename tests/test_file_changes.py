@@ -1,10 +1,17 @@
 """What delivered files change, on small made-up deliveries."""
 
 import datetime as dt
+import os
+
+import pytest
+from pyspark.sql import functions as F
 
 from ridewash.operators.changes import change_log
+from ridewash.operators.versions import latest_versions, version_history
 from ridewash.schema import TRIP_FILES_SCHEMA, TRIPS_SCHEMA
-from ridewash.sources.change_log import TripChangeLog
+from ridewash.sources.ledger import FileLedger
+from ridewash.sources.ride_tables import TripChangeLog, TripHistory
+from ridewash.sources.tables import read_trip_files, scan_trips
 
 NOON = dt.datetime(2023, 5, 1, 12)
 
@@ -61,3 +68,46 @@ def test_log_grows_by_the_new_files_only(spark, tmp_path):
     assert steps == [1, 1, 2, 2]
     assert log.read().count() == 5
     assert entries(log.read()) == entries(change_log(trips, files))
+
+
+@pytest.mark.parametrize("table,whole", [(TripChangeLog, change_log), (TripHistory, version_history)])
+def test_files_may_arrive_in_any_order(spark, tmp_path, table, whole):
+    rows = [trip("a", 1), trip("b", 1), trip("a", 2, end="B"), trip("c", 2), trip("a", 3, end="B"), trip("b", 3, end="C"), trip("d", 3)]
+    trips, files = tables(spark, rows, order=[1, 2, 3])
+    wanted = sorted(map(str, whole(trips, files).collect()))
+    for arrival in [(3, 1, 2), (2, 3, 1)]:
+        stored = table(spark, str(tmp_path / "-".join(map(str, arrival))))
+        for i in range(3):
+            stored.append(trips.filter(F.col("file_id").isin(*arrival[: i + 1])), files)
+        assert sorted(map(str, stored.read().collect())) == wanted
+
+
+def test_a_step_that_stops_before_it_is_recorded_leaves_no_trace(spark, tmp_path, monkeypatch):
+    rows = [trip("a", 1), trip("b", 1), trip("a", 2, end="B"), trip("c", 2)]
+    trips, files = tables(spark, rows, order=[1, 2])
+    log = TripChangeLog(spark, str(tmp_path / "log"))
+    log.append(trips.filter("file_id = 1"), files)
+    before = entries(log.read())
+    with monkeypatch.context() as stop:
+        # Made-up failure: the data is written, the ledger is not.
+        stop.setattr(FileLedger, "record", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(RuntimeError):
+            log.append(trips, files)
+    assert entries(log.read()) == before
+    log.append(trips, files)
+    assert log.read().count() == 4 and entries(log.read()) == entries(change_log(trips, files))
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_history_gives_the_rides_as_known_on_any_date(spark, tmp_path, scale):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    trips, files = scan_trips(spark, folder), read_trip_files(spark, folder)
+    history = TripHistory(spark, str(tmp_path / "history"))
+    history.append(trips.filter("file_id % 2 = 0"), files)
+    history.append(trips, files)
+    moments = sorted({r.published_at for r in files.collect()})
+    for moment in (moments[0] - dt.timedelta(days=1), moments[len(moments) // 2], moments[-1]):
+        later = files.filter(F.col("published_at") > moment).select("file_id")
+        wanted = latest_versions(trips.join(later, "file_id", "left_anti"), files)
+        found = history.as_of(moment)
+        assert found.count() == wanted.count() and found.exceptAll(wanted).isEmpty()

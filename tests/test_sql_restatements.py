@@ -108,6 +108,7 @@ CASES += [
         "merge_files_into_cleaned",
         "load_trip_files_into_work_folder",
         "trip_change_log",
+        "trip_version_history",
         "monthly_rides_as_published",
     )
 ]
