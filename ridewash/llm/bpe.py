@@ -22,6 +22,8 @@ TEXTS_AT_ONCE = 256
 # Latin letters, whose case and kind no Unicode version changes.
 LATIN_END = "\u0370"
 SYMBOLS_AT_ONCE = 1 << 18
+# From this width on, all equal pairs of a word are merged at once.
+WIDE = 128
 NONE = np.iinfo(np.int64).max
 
 
@@ -31,6 +33,9 @@ class SegmentTreeBpe:
     The leaves of a word's tree hold the ranks of its adjacent pairs, so that its root is the lowest
     rank, the leftmost one if there are several.  A merge changes three leaves and what is above
     them; a word is done when its root holds no rank.
+
+    In a long word, all pairs of the lowest rank are merged together, from left to right.  That gives
+    the same tokens, since a merge makes only pairs of higher ranks.
     """
 
     def __init__(self, vocab: dict[str, int], merges: list[list[str] | str], suffix: str):
@@ -43,6 +48,9 @@ class SegmentTreeBpe:
         pairs = [merge if isinstance(merge, list) else merge.split(" ") for merge in merges]
         keys = np.array([vocab[a] * self.size + vocab[b] for a, b in pairs], np.int64)
         self.merged = np.array([vocab[a + b] for a, b in pairs], np.int64)
+        made = dict(zip(self.merged.tolist(), range(len(pairs))))
+        if any(max(made.get(vocab[a], -1), made.get(vocab[b], -1)) >= rank for rank, (a, b) in enumerate(pairs)):
+            raise ValueError("a merge comes before those that make its parts")
         self.rank_of = np.argsort(keys, kind="stable")
         self.keys = keys[self.rank_of]
 
@@ -81,8 +89,8 @@ class SegmentTreeBpe:
         pair = places < lengths[:, None] - 1
         row, at = np.nonzero(pair)
         tree[row, width + at] = self._leaf(symbols[row, at], symbols[row, at + 1], at, width)
-        for node in range(width - 1, 0, -1):
-            np.minimum(tree[:, 2 * node], tree[:, 2 * node + 1], out=tree[:, node])
+        for start in (width >> level for level in range(1, width.bit_length())):
+            tree[:, start : 2 * start] = tree[:, 2 * start : 4 * start].reshape(n, start, 2).min(axis=2)
         # Neighbours of each place; ``width`` and -1 stand for none.
         after = np.tile(np.arange(1, width + 2), (n, 1))
         after[np.arange(n), lengths - 1] = width
@@ -97,20 +105,40 @@ class SegmentTreeBpe:
 
         rows = np.flatnonzero(tree[:, 1] < NONE) if width > 1 else np.zeros(0, np.int64)
         while len(rows):
-            rank, at = np.divmod(tree[rows, 1], width)
+            words, (rank, at) = rows, np.divmod(tree[rows, 1], width)
+            if width >= WIDE:
+                rows, rank, at = self._equal_pairs(tree, rows, rank, after)
             gone = after[rows, at]
-            then, ahead = after[rows, gone], before[rows, at]
+            then = after[rows, gone]
             symbols[rows, at] = self.merged[rank]
             held[rows, gone] = False
             after[rows, at] = then
             before[rows, then] = at
+            ahead = before[rows, at]
             put(rows, gone, NONE)
             put(rows, at, np.where(then < width, self._leaf(symbols[rows, at], symbols[rows, then], at, width), NONE))
             if (some := ahead >= 0).any():
                 put(rows[some], ahead[some], self._leaf(symbols[rows[some], ahead[some]], symbols[rows[some], at[some]], ahead[some], width))
-            rows = rows[tree[rows, 1] < NONE]
+            rows = words[tree[words, 1] < NONE]
         return symbols[:, :width], held
 
+    @staticmethod
+    def _equal_pairs(tree: np.ndarray, rows: np.ndarray, rank: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(row, rank, place) of all pairs with the lowest rank of their word, without those that overlap one to their left."""
+        width, node = tree.shape[1] // 2, np.ones(len(rows), np.int64)
+        while node[0] < width:
+            rows, rank, node = np.tile(rows, 2), np.tile(rank, 2), np.concatenate([2 * node, 2 * node + 1])
+            lowest = tree[rows, node] // width == rank
+            rows, rank, node = rows[lowest], rank[lowest], node[lowest]
+        order = np.lexsort((node, rows))
+        rows, rank, at = rows[order], rank[order], node[order] - width
+        # In a run of equal symbols, every other pair is merged.
+        starts = np.ones(len(rows), bool)
+        starts[1:] = (rows[1:] != rows[:-1]) | (after[rows[:-1], at[:-1]] != at[1:])
+        places = np.arange(len(rows))
+        taken = (places - places[starts][np.cumsum(starts) - 1]) % 2 == 0
+        return rows[taken], rank[taken], at[taken]
+
 
 class WordBpeTokenizer:
     """A tokenizer whose words never cross white space, from the JSON text of its file.

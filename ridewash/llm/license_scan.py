@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import Column
@@ -91,9 +92,12 @@ def find_notices(text_col: str = "text", notices: dict[str, str] | None = None)
 def _scan(text: str | None, notices: list[Notice]) -> tuple[int, list[dict]]:
     words = (text or "").encode("utf-8", "surrogatepass").lower().translate(TO_WORDS).split()
     joined = b" " + b" ".join(words) + b" "
-    matches = []
-    for notice in notices:
-        for start, end, edits in notice.find(joined):
-            word, length = joined.count(b" ", 0, start) - 1, joined.count(b" ", start, end) + 1
-            matches.append({"phrase": notice.phrase, "label": notice.label, "word": word, "words": length, "edits": edits, "similarity": 1 - edits / notice.length})
-    return len(words), matches
+    found = [(notice, *match) for notice in notices for match in notice.find(joined)]
+    if not found:
+        return len(words), []
+    spaces = np.flatnonzero(np.frombuffer(joined, np.uint8) == ord(" "))
+    first, beyond = np.searchsorted(spaces, [[start, end] for _, start, end, _ in found]).T.tolist()
+    return len(words), [
+        {"phrase": notice.phrase, "label": notice.label, "word": word - 1, "words": last - word + 1, "edits": edits, "similarity": 1 - edits / notice.length}
+        for (notice, _, _, edits), word, last in zip(found, first, beyond)
+    ]
