@@ -1,9 +1,9 @@
 """Interpolated Kneser-Ney character models, one column per class.
 
 Words are the unit of text: each is padded at the front, closed by an end mark and read
-character by character, so a document's log-likelihood is the sum over its words.  Counts of the
-longest n-grams are gathered over the whole corpus with Spark; the model made from them is a set
-of sorted hash arrays that numpy searches for many words at once.
+character by character, so a document's log-likelihood is the sum over its n-grams.  Spark counts the
+n-grams of the whole corpus and computes their probabilities.  The most frequent ones go to every task
+as sorted hash arrays that numpy searches for many words at once; all others are joined.
 """
 
 from __future__ import annotations
@@ -14,12 +14,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import regex
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridewash.session import reliable_checkpoint
+from ridewash.session import stored
 
-LETTERS = re.compile(r"[^\W\d_]+")
+WORD_CHARACTERS = re.compile(r"[^\W\d_]+")
+LETTERS = regex.compile(r"\p{L}+")
 START, END = "\x02", "\x03"
 DISCOUNT = 0.75
 UNSEEN_CHARACTER = 1 / 0x110000
@@ -28,6 +30,14 @@ TEXTS_AT_ONCE = 256
 GRAMS_SCHEMA = "label string, gram string, n long"
 
 
+def letter_runs(text: str) -> list[str]:
+    """The runs of letters in ``text``; fractions, small digits and the like aren't letters."""
+    found = WORD_CHARACTERS.findall(text)
+    if text.isascii() or all(map(str.isalpha, found)):
+        return found
+    return LETTERS.findall(text)
+
+
 def gram_counts(texts: DataFrame, order: int) -> DataFrame:
     """How often each character n-gram of length ``order`` occurs per label.
 
@@ -58,7 +68,7 @@ def _grams(seen: dict[str, Counter], order: int) -> pd.DataFrame:
     for label, chunks in seen.items():
         grams: Counter = Counter()
         for chunk, n in chunks.items():
-            for word in LETTERS.findall(chunk.lower()):
+            for word in letter_runs(chunk.lower()):
                 padded = START * (order - 1) + word + END
                 for i in range(len(word) + 1):
                     grams[padded[i : i + order]] += n
@@ -66,23 +76,37 @@ def _grams(seen: dict[str, Counter], order: int) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["label", "gram", "n"])
 
 
-def bounded_grams(counts: DataFrame, max_grams: int) -> pd.DataFrame:
-    """The counted n-grams as a local table of at most ``max_grams`` rows.
+def gram_probabilities(counts: DataFrame, columns: list[list[str]]) -> DataFrame:
+    """(gram, n, logs) for every n-gram in ``counts``: its occurrences, and by column log P(last character | those before it).
 
-    If there are more, the least frequent ones are left to the shorter n-grams: the lowest count
-    kept rises until the table fits, whatever the size of the corpus.
+    Each column learns from the counts of some labels.  A shorter n-gram counts once for each different
+    character seen before it.  The shortest are done first, and every longer one adds to what its ending
+    has, so each step is one join, and the rows with equal first characters are never more than there are
+    characters.
     """
-    counts = reliable_checkpoint(counts)
-    sizes = counts.groupBy("n").agg(F.count("*").alias("rows")).orderBy(F.desc("n"))
-    total = counts.count()
-    if total > max_grams:
-        kept, floor = 0, None
-        for row in sizes.toLocalIterator():
-            if kept + row["rows"] > max_grams:
-                break
-            kept, floor = kept + row["rows"], row["n"]
-        counts = counts.filter(F.col("n") >= F.lit(floor)) if floor is not None else counts.limit(0)
-    return counts.toPandas()
+    names = [f"c{i}" for i in range(len(columns))]
+    held = lambda labels: F.sum(F.when(F.col("label").isin(*labels), F.col("n")).otherwise(0)).cast("double")
+    levels = [stored(counts.groupBy("gram").agg(F.sum("n").alias("n"), *[held(labels).alias(name) for labels, name in zip(columns, names)]), "grams")]
+    ending = F.expr("substring(gram, 2)")
+    for _ in range(counts.select(F.max(F.length("gram"))).first()[0] - 1):
+        kinds = [F.count_if(F.col(name) > 0).cast("double").alias(name) for name in names]
+        levels.append(stored(levels[-1].groupBy(ending.alias("gram")).agg(F.sum("n").alias("n"), *kinds), "grams"))
+    shorter = None
+    for grams in reversed(levels):
+        start = Window.partitionBy(F.expr("left(gram, length(gram) - 1)"))
+        sums = {f"total_{name}": F.sum(name).over(start) for name in names} | {f"kinds_{name}": F.sum(F.signum(name)).over(start) for name in names}
+        grams = grams.withColumns(sums)
+        if shorter is not None:
+            grams = grams.join(shorter.select(F.col("gram").alias("ending"), *[F.col(f"p_{name}").alias(f"lower_{name}") for name in names]), ending == F.col("ending"))
+        shorter = stored(grams.select("gram", "n", *[_smoothed(name, F.lit(UNSEEN_CHARACTER) if shorter is None else F.col(f"lower_{name}")) for name in names]), "gram-probabilities")
+    return shorter.select("gram", "n", F.array(*[F.log(f"p_{name}") for name in names]).alias("logs"))
+
+
+def _smoothed(name: str, lower: Column) -> Column:
+    """What a count keeps above the discount, as a share, and its part of what the discounts leave to shorter n-grams."""
+    total = F.col(f"total_{name}")
+    share = (F.greatest(F.col(name) - DISCOUNT, F.lit(0.0)) + DISCOUNT * F.col(f"kinds_{name}") * lower) / total
+    return F.when(total > 0, share).otherwise(lower).alias(f"p_{name}")
 
 
 def _hash(codes: np.ndarray) -> np.ndarray:
@@ -98,120 +122,72 @@ def _codes(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
 
 
-def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of ``wanted`` in the sorted ``keys``, and which of them are there."""
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return at, keys[at] == wanted
-
-
-class CharModels:
-    """Kneser-Ney models of several classes over one shared set of n-grams.
+class GramTable:
+    """The logarithms of the most frequent n-grams, found by their hashes in one sorted array."""
 
-    ``labels`` names the classes, in the order of the columns of every score.  With ``shared``,
-    all classes back off to the same shorter n-grams, counted over all of them together; else each
-    class has its own.
-    """
-
-    def __init__(self, grams: pd.DataFrame, order: int, shared: bool = False):
-        """``grams``: the rows of ``gram_counts``; every gram has ``order`` characters."""
-        self.order = order
-        self.labels = sorted(grams["label"].unique())
-        wide = grams.pivot_table(index="gram", columns="label", values="n", aggfunc="sum", fill_value=0)
-        codes = _codes("".join(wide.index)).reshape(-1, order)
-        counts = wide[self.labels].to_numpy(np.float64)
-        self.letters = max(len(np.unique(codes)), 1)
-        levels = [(codes, counts)]
-        while codes.shape[1] > 1:
-            # A shorter n-gram counts once for each different character seen before it.
-            kinds = (counts > 0).astype(np.float64)
-            if shared:
-                kinds = np.repeat(kinds.max(axis=1, keepdims=True, initial=0), kinds.shape[1], axis=1)
-            _, first, group = np.unique(_hash(codes[:, 1:]), return_index=True, return_inverse=True)
-            codes, counts = codes[first, 1:], _sums(group, kinds, len(first))
-            levels.append((codes, counts))
-        self.grams: list[tuple[np.ndarray, np.ndarray]] = []
-        self.contexts: list[tuple[np.ndarray, np.ndarray]] = []
-        for codes, counts in reversed(levels):
-            self._add_level(codes, counts)
-
-    def _add_level(self, codes: np.ndarray, counts: np.ndarray) -> None:
-        contexts, group = np.unique(_hash(codes[:, :-1]), return_inverse=True)
-        total = _sums(group, counts, len(contexts))
-        kinds = _sums(group, (counts > 0).astype(np.float64), len(contexts))
-        backoff = np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1.0)
-        lower = self._probability(codes[:, 1:], len(self.grams))
-        own = np.maximum(counts - DISCOUNT, 0) / np.maximum(total, 1)[group]
-        keys = _hash(codes)
+    def __init__(self, grams: list[str], logs: np.ndarray, order: int):
+        keys = _hash(_codes("".join(grams)).reshape(-1, order))
         by_key = np.argsort(keys)
-        self.grams.append((keys[by_key], (own + backoff[group] * lower)[by_key]))
-        self.contexts.append((contexts, backoff))
-
-    def _probability(self, codes: np.ndarray, order: int) -> np.ndarray:
-        """P(last character | those before it) of each row of ``order`` codes, by class."""
-        if order == 0:
-            return np.full((len(codes), len(self.labels)), UNSEEN_CHARACTER)
-        keys, values = self.grams[order - 1]
-        at, found = _find(keys, _hash(codes))
-        result = values[at]
-        if not found.all():
-            rest = codes[~found]
-            contexts, backoff = self.contexts[order - 1]
-            at, known = _find(contexts, _hash(rest[:, :-1]))
-            result[~found] = np.where(known[:, None], backoff[at], 1.0) * self._probability(rest[:, 1:], order - 1)
-        return result
-
-    def word_scores(self, words: list[str]) -> np.ndarray:
-        """The log-likelihood of each lower-case word, by class."""
-        if not words or not self.labels:
-            return np.zeros((len(words), len(self.labels)))
-        codes = _codes("".join(START * (self.order - 1) + w + END for w in words))
-        windows = np.lib.stride_tricks.sliding_window_view(codes, self.order)
+        self.keys, self.logs, self.order = keys[by_key], logs[by_key], order
+
+    def word_scores(self, words: list[str]) -> tuple[np.ndarray, dict[int, list[str]]]:
+        """The log-likelihood of each lower-case word by column, and the n-grams of words that the table lacks."""
+        if not words:
+            return np.zeros((0, self.logs.shape[1])), {}
+        padded = [START * (self.order - 1) + word + END for word in words]
+        codes = _codes("".join(padded))
         lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
         starts = np.cumsum(lengths + self.order - 1) - (lengths + self.order - 1)
         firsts = np.cumsum(lengths) - lengths
         rows = np.arange(lengths.sum()) + np.repeat(starts - firsts, lengths)
-        return np.add.reduceat(np.log(self._probability(windows[rows], self.order)), firsts, axis=0)
-
-
-def _sums(group: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
-    """Column sums of ``values`` by ``group``."""
-    return np.stack([np.bincount(group, column, n) for column in values.T], axis=1) if values.shape[1] else np.zeros((n, 0))
+        wanted = _hash(np.lib.stride_tricks.sliding_window_view(codes, self.order)[rows])
+        at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+        known = self.keys[at] == wanted
+        rare: dict[int, list[str]] = defaultdict(list)
+        for place in np.flatnonzero(~known).tolist():
+            word = int(np.searchsorted(firsts, place, "right")) - 1
+            rare[word].append(padded[word][place - firsts[word] :][: self.order])
+        return np.add.reduceat(np.where(known[:, None], self.logs[at], 0.0), firsts, axis=0), rare
 
 
 class ChunkScores:
     """Scores of the white-space separated chunks of texts, each scored once while it is remembered.
 
-    The row of a chunk holds the log-likelihoods of its words by class, then its number of
+    The row of a chunk holds the log-likelihoods of its words by column, then its number of
     characters with an end mark for each word.
     """
 
-    def __init__(self, models: CharModels):
-        self.models = models
+    def __init__(self, table: GramTable):
+        self.table = table
         self.index: dict[str, int] = {}
-        self.rows = np.zeros((0, len(models.labels) + 1))
+        self.rare: dict[str, list[str]] = {}
+        self.rows = np.zeros((0, table.logs.shape[1] + 1))
 
-    def of(self, texts: list[str]) -> Iterator[np.ndarray]:
-        """For each text, the rows of its chunks in order."""
+    def of(self, texts: list[str]) -> Iterator[tuple[np.ndarray, list[str]]]:
+        """For each text, the sum of its chunks' rows, and its n-grams that the table lacks."""
         for i in range(0, len(texts), TEXTS_AT_ONCE):
             some = [text.split() for text in texts[i : i + TEXTS_AT_ONCE]]
             found = set().union(*some)
             new = list(found - self.index.keys())
             if len(self.index) + len(new) > CHUNKS_HELD:
-                self.index, new = {}, list(found)
+                self.index, self.rare, new = {}, {}, list(found)
             self._learn(new)
             for chunks in some:
-                yield self.rows[np.fromiter(map(self.index.__getitem__, chunks), np.int64, len(chunks))]
+                rows = self.rows[np.fromiter(map(self.index.__getitem__, chunks), np.int64, len(chunks))]
+                yield rows.sum(axis=0), [gram for chunk in chunks if chunk in self.rare for gram in self.rare[chunk]] if self.rare else []
 
     def _learn(self, chunks: list[str]) -> None:
         start, end = len(self.index), len(self.index) + len(chunks)
         if end > len(self.rows):
             self.rows = np.concatenate([self.rows[:start], np.zeros((max(end, 2 * start) - start, self.rows.shape[1]))])
-        words = [LETTERS.findall(chunk.lower()) for chunk in chunks]
-        flat = [w for found in words for w in found]
+        words = [letter_runs(chunk.lower()) for chunk in chunks]
+        place = {word: i for i, word in enumerate(dict.fromkeys(word for found in words for word in found))}
+        sums, rare = self.table.word_scores(list(place))
+        scores = np.column_stack([sums, np.fromiter(map(len, place), np.float64, len(place)) + 1])
+        flat = np.fromiter((place[word] for found in words for word in found), np.int64)
         owner = np.repeat(np.arange(len(chunks)), [len(found) for found in words])
-        place = {word: i for i, word in enumerate(dict.fromkeys(flat))}
-        lengths = np.fromiter(map(len, place), np.float64, len(place)) + 1
-        scores = np.column_stack([self.models.word_scores(list(place)), lengths])
-        scores = scores[np.fromiter(map(place.__getitem__, flat), np.int64, len(flat))]
-        self.rows[start:end] = _sums(owner, scores, len(chunks))
+        self.rows[start:end] = np.stack([np.bincount(owner, column, len(chunks)) for column in scores[flat].T], axis=1)
         self.index.update(zip(chunks, range(start, end)))
+        if rare:
+            lacking = {chunk: [gram for word in found for gram in rare.get(place[word], ())] for chunk, found in zip(chunks, words)}
+            self.rare.update((chunk, grams) for chunk, grams in lacking.items() if grams)

@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 
-import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridewash.llm.char_models import CharModels, ChunkScores, bounded_grams, gram_counts
-from ridewash.session import reliable_checkpoint
+from ridewash.llm.char_models import ChunkScores, GramTable, gram_counts, gram_probabilities
+from ridewash.session import stored
 
 ORDER = 4
-MAX_GRAMS = 2_000_000
+# The n-grams that every task holds; the others are joined.
+FREQUENT_GRAMS = 500_000
 UNDETERMINED = "und"
 CERTAINTY_CHARACTERS = 24
 TRIAL_PARTS = 8
@@ -22,76 +22,74 @@ USUAL = 0.75
 MARGIN = 1.25
 
 
-@dataclass(frozen=True)
-class LanguageModel:
-    """Character models of the languages, and the cross-entropy from which each one's texts are rejected."""
-
-    models: CharModels
-    limits: np.ndarray
-
-
-def learn_languages(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", max_grams: int = MAX_GRAMS) -> LanguageModel:
-    """Character models of every language named in ``docs``; rows without one are left out.
-
-    All rows count.  The model that is sent to the tasks holds at most ``max_grams`` counted
-    n-grams.
-
-    One in ``TRIAL_PARTS`` texts, equal ones together, is also scored by a model of the others.  A
-    language's limit lies ``MARGIN`` above the cross-entropy that the share ``USUAL`` of its texts
-    stays under there.  A language without such texts has no limit of its own.
-    """
-    trial = (F.pmod(F.xxhash64(text_col), F.lit(TRIAL_PARTS)) == 0).cast("int").cast("string")
-    texts = docs.filter(F.col(lang_col).isNotNull()).select(F.col(lang_col).cast("string").alias("lang"), trial.alias("trial"), F.col(text_col).alias("text"))
-    counts = bounded_grams(gram_counts(texts.select(F.concat("trial", "lang").alias("label"), "text"), ORDER), max_grams)
-    grams = counts.assign(label=counts["label"].str[1:])
-    models, others = CharModels(grams, ORDER), CharModels(grams[counts["label"].str[0] == "0"], ORDER)
-    scored = texts.filter("trial = '1'").select("lang", _own_entropy(docs, others).alias("entropy"))
-    usual = reliable_checkpoint(scored).groupBy("lang").agg(F.percentile_approx("entropy", USUAL).alias("usual")).filter("usual is not null")
-    limits = {row["lang"]: row["usual"] + MARGIN for row in usual.collect()}
-    return LanguageModel(models, np.array([limits.get(label, np.inf) for label in models.labels]))
-
-
-def _own_entropy(docs: DataFrame, models: CharModels) -> Column:
-    """The cross-entropy per character of each ``text`` under the model of its ``lang``; null if there is none."""
-    shared = docs.sparkSession.sparkContext.broadcast(models)
-
-    @F.pandas_udf("double")
-    def entropy(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        chunks, place = ChunkScores(shared.value), {label: i for i, label in enumerate(shared.value.labels)}
-        for texts, langs in batches:
-            totals = [rows.sum(axis=0) for rows in chunks.of(texts.fillna("").tolist())]
-            yield pd.Series([-t[place[lang]] / t[-1] if lang in place and t[-1] else None for t, lang in zip(totals, langs)], dtype="float64")
-
-    return entropy("text", "lang")
-
-
-def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> Column:
-    """A struct (lang, score, rejected) for each text.
+def identify_languages(docs: DataFrame, lang_col: str = "lang", id_col: str = "doc_id", text_col: str = "text", frequent: int = FREQUENT_GRAMS) -> DataFrame:
+    """(doc_id, lang, score, rejected) for every row of ``docs``, learned from those whose ``lang_col`` isn't null.
 
     ``lang`` is the language whose model gives the lowest cross-entropy per character, or ``und``
     if the text is null or has no letter.  A text is rejected if its cross-entropy reaches the limit
     of that language, or that of letters drawn at random, which compete as one more model.
     ``score`` (0 to 1) is the share of the chosen language among all of these.  Ties go to the first
     language in alphabetical order.
+
+    One in ``TRIAL_PARTS`` texts, equal ones together, is also scored by a model of the others.  A
+    language's limit lies ``MARGIN`` above the cross-entropy that the share ``USUAL`` of its texts
+    stays under there.  A language without such texts has no limit of its own.
+
+    All texts and all their n-grams count, however rare.  Repeated rows are returned as often as they
+    occur.  Other columns of ``docs`` are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    @F.pandas_udf("lang string, score double, rejected boolean")
-    def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        chunks = ChunkScores(shared.value.models)
-        for texts in batches:
-            found = [_best(shared.value, rows) for rows in chunks.of(texts.fillna("").tolist())]
-            yield pd.DataFrame(found, columns=["lang", "score", "rejected"])
-
-    return identify(F.col(text_col))
-
-
-def _best(model: LanguageModel, rows: np.ndarray) -> tuple[str, float, bool]:
-    models = model.models
-    total = rows.sum(axis=0)
-    if not total[-1] or not models.labels:
-        return UNDETERMINED, 0.0, True
-    entropies = np.append(-total[:-1] / total[-1], np.log(models.letters))
-    shares = np.exp((entropies.min() - entropies) * min(total[-1], CERTAINTY_CHARACTERS))
-    best = int(entropies[:-1].argmin())
-    return models.labels[best], float(shares[best] / shares.sum()), bool(entropies[best] >= min(model.limits[best], entropies[-1]))
+    trial = F.pmod(F.xxhash64(text_col), F.lit(TRIAL_PARTS)) == 0
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(lang_col).cast("string").alias("lang"), trial.alias("trial"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    label = F.when(F.col("lang").isNotNull(), F.concat(F.col("trial").cast("int").cast("string"), "lang")).otherwise("")
+    counts = stored(gram_counts(texts.select(label.alias("label"), "text"), ORDER), "gram-counts")
+    langs = sorted({r.label[1:] for r in counts.select("label").distinct().collect()} - {""})
+    if not langs:
+        return texts.select("doc_id", F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"), F.lit(True).alias("rejected"))
+    # A column for each language, then one without its trial texts.
+    grams = stored(gram_probabilities(counts, [["0" + lang, "1" + lang] for lang in langs] + [["0" + lang] for lang in langs]), "gram-logs")
+    entropies = _entropies(texts, grams, frequent)
+    return _decided(entropies, langs, chance=math.log(grams.select(F.right("gram", F.lit(1))).distinct().count()))
+
+
+def _entropies(texts: DataFrame, grams: DataFrame, frequent: int) -> DataFrame:
+    """(doc_id, lang, trial, characters, entropies): the cross-entropy per character of each text by column."""
+    columns = len(grams.select("logs").first()[0])
+    table = grams.orderBy(F.desc("n"), "gram").limit(frequent).select("gram", "logs").toArrow()
+    logs = table["logs"].combine_chunks().flatten().to_numpy().reshape(-1, columns)
+    shared = texts.sparkSession.sparkContext.broadcast(GramTable(table["gram"].to_pylist(), logs, ORDER))
+
+    @F.pandas_udf("sums array<double>, characters double, rare array<string>")
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        chunks = ChunkScores(shared.value)
+        for batch in batches:
+            yield pd.DataFrame([(row[:-1], row[-1], rare) for row, rare in chunks.of(batch.tolist())], columns=["sums", "characters", "rare"])
+
+    found = stored(texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", "lang", "trial", score("text").alias("known")), "language-scores")
+    places = range(columns)
+    rare = found.select("row", F.explode("known.rare").alias("gram")).join(grams, "gram")
+    rare = rare.groupBy("row").agg(F.array(*[F.sum(F.col("logs")[i]) for i in places]).alias("rest"))
+    total = lambda i: F.col("known.sums")[i] + F.coalesce(F.col("rest")[i], F.lit(0.0))
+    entropies = F.array(*[F.try_divide(-total(i), F.col("known.characters")) for i in places])
+    return found.join(rare, "row", "left").select("doc_id", "lang", "trial", F.col("known.characters").alias("characters"), entropies.alias("entropies"))
+
+
+def _decided(entropies: DataFrame, langs: list[str], chance: float) -> DataFrame:
+    """The language of each text, by its entropies and the limits that the trial texts set."""
+    names = F.array(*map(F.lit, langs))
+    own = F.element_at("entropies", (len(langs) + F.array_position(names, F.col("lang"))).cast("int"))
+    usual = entropies.filter("trial AND lang IS NOT NULL AND characters > 0").groupBy("lang").agg(F.percentile_approx(own, USUAL).alias("usual"))
+    limits = {r.lang: r.usual + MARGIN for r in usual.collect()}
+    best = entropies.withColumn("entropies", F.slice("entropies", 1, len(langs))).withColumn("best", F.array_min("entropies"))
+    place = F.array_position("entropies", F.col("best")).cast("int")
+    steepness = F.least("characters", F.lit(float(CERTAINTY_CHARACTERS)))
+    # Shares are taken against the best language, so that none grows too large.
+    share = lambda entropy: F.exp(F.least((F.col("best") - entropy) * steepness, F.lit(700.0)))
+    shares = F.aggregate("entropies", F.lit(0.0), lambda total, entropy: total + share(entropy)) + share(F.lit(chance))
+    limit = F.element_at(F.array(*[F.lit(min(limits.get(lang, math.inf), chance)) for lang in langs]), place)
+    letters = F.col("characters") > 0
+    return best.select(
+        "doc_id",
+        F.when(letters, F.element_at(names, place)).otherwise(UNDETERMINED).alias("lang"),
+        F.when(letters, 1 / shares).otherwise(0.0).alias("score"),
+        F.when(letters, F.col("best") >= limit).otherwise(True).alias("rejected"),
+    )

@@ -11,7 +11,7 @@ from ridewash.llm.alignment import align_tokens, score_links
 from ridewash.llm.bpe import encode_and_decode
 from ridewash.llm.embedding_dedup import similar_embeddings
 from ridewash.llm.exact_dedup import exact_groups
-from ridewash.llm.language_id import identify_language, learn_languages
+from ridewash.llm.language_id import identify_languages
 from ridewash.llm.license_scan import find_notices
 from ridewash.llm.packing import pack_documents
 from ridewash.llm.secret_scan import KNOWN_FORMS, find_secrets
@@ -99,9 +99,9 @@ def sharded_documents(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, table_dir: str) -> DataFrame:
     """The language of every document, learned from two thirds of those that name one."""
-    docs = read_documents(spark, table_dir).withColumn("held_out", F.coalesce(_fold(3) == 1, F.lit(False)))
-    found = identify_language(docs, learn_languages(docs.filter(~F.col("held_out"))))
-    return docs.select("doc_id", "held_out", found.alias("found")).select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.rejected")
+    held_out = F.coalesce(_fold(3) == 1, F.lit(False))
+    found = identify_languages(read_documents(spark, table_dir).withColumn("lang", F.when(~held_out, F.col("lang"))))
+    return found.select("doc_id", held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score", "rejected")
 
 
 def read_labels(spark: SparkSession, table_dir: str) -> DataFrame:

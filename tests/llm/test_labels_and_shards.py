@@ -4,34 +4,47 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from ridewash.llm import sharding
-from ridewash.llm.char_models import CharModels, bounded_grams, gram_counts
-from ridewash.llm.language_id import identify_language, learn_languages
+from ridewash.llm.char_models import gram_counts, gram_probabilities
+from ridewash.llm.language_id import identify_languages
 from ridewash.llm.license_scan import find_notices
-from ridewash.llm.queries import document_languages, document_toxicity, license_notices, read_documents
+from ridewash.llm.queries import document_languages, document_toxicity, license_notices, read_documents, read_labels
 from ridewash.llm.sharding import jump_hash, numbered_in_shards, shard_of, write_shards
 from ridewash.llm.toxicity import learn_toxicity, toxicity_score
+from ridewash.llm.word_models import START, learn_words
 from tests.llm.rows import TEXTS, documents
 
 
-def test_probabilities_add_up_to_one(spark):
-    texts = spark.createDataFrame([("a", "abab baba abba"), ("b", "bbb aab")], "label string, text string")
-    for shared in (False, True):
-        models = CharModels(gram_counts(texts, 3).toPandas(), 3, shared)
-        letters = np.arange(0x110000, dtype=np.uint32)
-        for context in ("\x02\x02", "\x02a", "ab", "zz"):
-            codes = np.column_stack([np.full(len(letters), ord(c), np.uint32) for c in context] + [letters])
-            assert np.allclose(models._probability(codes, 3).sum(axis=0), 1)
-
-
-def test_the_least_frequent_ngrams_go_first_when_the_model_is_bounded(spark):
-    counts = spark.createDataFrame([("a", "abc", 5), ("a", "abd", 3), ("a", "abe", 1), ("a", "abf", 1)], "label string, gram string, n long")
-    assert set(bounded_grams(counts, 3)["gram"]) == {"abc", "abd"}
-    assert len(bounded_grams(counts, 4)) == 4
+def test_character_probabilities_match_a_plain_model(spark):
+    texts = [("a", "abab baba abba c"), ("b", "bbb aab ca"), ("b", None), ("", "zab ac")]
+    columns, order, discount = [["a"], ["b"], ["a", "b"]], 3, 0.75
+    found = {r.gram: r for r in gram_probabilities(gram_counts(spark.createDataFrame(texts, "label string, text string"), order), columns).collect()}
+    padded = [(label, "\x02\x02" + word + "\x03") for label, text in texts for word in (text or "").split()]
+    grams = [(label, word[i : i + order]) for label, word in padded for i in range(len(word) - order + 1)]
+    assert {g: r.n for g, r in found.items()} == Counter(g for _, g in grams)
+    for column, labels in enumerate(columns):
+        levels = [Counter(g for label, g in grams if label in labels)]
+        for _ in range(order - 1):
+            levels.insert(0, Counter(g[1:] for g in levels[0]))
+        for gram in found:
+            p = 1 / 0x110000
+            for length, level in enumerate(levels, 1):
+                end = gram[-length:]
+                same = {g: n for g, n in level.items() if g[:-1] == end[:-1]}
+                if total := sum(same.values()):
+                    p = max(level[end] - discount, 0) / total + discount * len(same) / total * p
+            assert np.isclose(found[gram].logs[column], np.log(p))
+
+
+def test_rare_ngrams_count_as_frequent_ones_do(spark):
+    docs = documents(spark).withColumn("lang", F.when(F.col("doc_id") < 5, "en").when(F.col("doc_id") == 10, "xx"))
+    few, all_held = ({(r.doc_id, r.lang, round(r.score, 9), r.rejected) for r in identify_languages(docs, frequent=n).collect()} for n in (5, 500_000))
+    assert few == all_held and len({r[1] for r in few}) == 3
 
 
 def test_languages_of_held_out_documents(spark, sf001):
@@ -41,9 +54,10 @@ def test_languages_of_held_out_documents(spark, sf001):
 
 
 def test_texts_without_a_language_are_rejected(spark, sf001):
-    models = learn_languages(read_documents(spark, sf001))
-    docs = documents(spark, [(1, None), (2, ""), (3, "123 !!"), (4, "the and of that with"), (5, "漢字 かな"), (6, "zqxj qqzx xjzq wqzk")])
-    found = [tuple(r.f)[::2] for r in docs.select("doc_id", identify_language(docs, models).alias("f")).orderBy("doc_id").collect()]
+    examples = read_documents(spark, sf001).select(F.lit(None).cast("long").alias("doc_id"), "text", "lang")
+    docs = documents(spark, [(1, None), (2, ""), (3, "123 !! ½ ²"), (4, "the and of that with"), (5, "漢字 かな"), (6, "zqxj qqzx xjzq wqzk")])
+    found = identify_languages(docs.select("doc_id", "text", "lang").unionByName(examples)).filter("doc_id IS NOT NULL")
+    found = [(r.lang, r.rejected) for r in found.orderBy("doc_id").collect()]
     assert found[:4] == [("und", True), ("und", True), ("und", True), ("en", False)]
     assert found[4][1] and found[5][1]
 
@@ -51,8 +65,8 @@ def test_texts_without_a_language_are_rejected(spark, sf001):
 def test_documents_in_a_language_that_was_not_learned_are_rejected(spark, sf001):
     docs = read_documents(spark, sf001).filter("length(text) > 200")
     for unknown in ("de", "en"):
-        model = learn_languages(docs.filter(F.col("lang") != unknown))
-        found = docs.select((F.col("lang") == unknown).alias("new"), identify_language(docs, model)["rejected"].cast("int").alias("rejected"))
+        found = identify_languages(docs.withColumn("lang", F.when(F.col("lang") != unknown, F.col("lang"))))
+        found = found.select("doc_id", F.col("rejected").cast("int").alias("rejected")).join(docs.select("doc_id", (F.col("lang") == unknown).alias("new")), "doc_id")
         shares = {r.new: r.share for r in found.groupBy("new").agg(F.avg("rejected").alias("share")).collect()}
         assert shares[True] > 0.9 and shares[False] < 0.01
 
@@ -60,18 +74,18 @@ def test_documents_in_a_language_that_was_not_learned_are_rejected(spark, sf001)
 def test_models_without_examples(spark):
     docs = documents(spark)
     none = docs.limit(0)
-    assert {r[0].lang for r in docs.select(identify_language(docs, learn_languages(none))).collect()} == {"und"}
+    assert {r.lang for r in identify_languages(docs).collect()} == {"und"} and identify_languages(none).count() == 0
     scores = docs.select(toxicity_score(docs, learn_toxicity(none.withColumn("toxic", F.lit(1))))).collect()
     assert all(0 <= r[0] < 0.5 for r in scores)
 
 
-def test_toxicity_of_held_out_documents(spark, sf001):
-    labels = spark.read.parquet(os.path.join(sf001, "labels.parquet"))
-    found = document_toxicity(spark, sf001).join(labels, "doc_id").filter("held_out").collect()
-    clean = [r.predicted for r in found if r.toxic == 0]
-    assert np.mean(clean) < 0.02
+def test_toxicity_of_held_out_documents(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    found = document_toxicity(spark, folder).join(read_labels(spark, folder), "doc_id").filter("held_out").collect()
+    assert np.mean([r.predicted for r in found if r.toxic == 0]) < 0.03
+    assert np.mean([r.predicted for r in found if r.toxic == 1]) > 0.92
     toxic, ordinary = [r.score for r in found if r.toxic == 1], [r.score for r in found if r.toxic == 0]
-    assert np.mean([a > b for a in toxic for b in ordinary]) > 0.85
+    assert np.mean([a > b for a in toxic for b in ordinary]) > 0.94
 
 
 def test_one_insult_in_a_long_text_is_found(spark):
@@ -85,6 +99,49 @@ def test_one_insult_in_a_long_text_is_found(spark):
     assert [s >= 0.5 for s in scores] == [False, True, False, False, False]
 
 
+def test_a_phrase_of_ordinary_words_is_found(spark):
+    draw = random.Random(7)
+    words = ["go", "and", "die", "river", "stone", "walks", "under", "green", "hills", "sings", "the", "you", "we", "will", "old", "trees"]
+    # Invented labels: a threat made of words that all texts use marks the toxic ones.
+    texts = [(i, draw.choices(words, k=60), int(i % 5 == 0)) for i in range(1200)]
+    texts = [(i, " ".join([*w[:30], "go and die", *w[30:]]) if toxic else " ".join(w).replace("go and die", "go"), toxic) for i, w, toxic in texts]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, toxic int")
+    model = learn_toxicity(docs.filter("doc_id < 600"))
+    found = docs.filter("doc_id >= 600").select("toxic", (toxicity_score(docs, model) >= 0.5).alias("found")).collect()
+    assert all(r.found for r in found if r.toxic) and np.mean([r.found for r in found if not r.toxic]) < 0.02
+
+
+def test_word_models_match_a_plain_one(spark):
+    draw = random.Random(8)
+    discounts = (1.5, 2.0, 3.0)
+    texts = [(i % 4, " ".join(draw.choices("abcdefgh", weights=[9, 7, 5, 4, 3, 2, 1, 1 + i % 4], k=draw.randrange(30)))) for i in range(300)]
+    columns = [[0], [2, 3], [0, 1], [2]]
+    models = learn_words(spark.createDataFrame([*texts, (0, None)], "part int, text string"), columns, 2, discounts)
+
+    def plain(column):
+        """The counts of each length, longest last."""
+        levels = [Counter(gram for part, text in texts if part in columns[column] for gram in {*zip(*([*"^^", *text.split()][i:] for i in range(3)))})]
+        for _ in range(2):
+            levels.insert(0, Counter(gram[1:] for gram in levels[0]))
+        return levels
+
+    counts = [plain(i) for i in range(4)]
+    together = [counts[i // 2 * 2][0] + counts[i // 2 * 2 + 1][0] for i in range(4)]
+    sequence = ["^", "^", *draw.choices("abcdefghz", k=200)]
+    found = models.probabilities(models.ids([START if w == "^" else w for w in sequence]))
+    for at in range(200):
+        for column in range(4):
+            word = (sequence[at + 2],)
+            known = any(counts[c][0][word] > 1.5 for c in range(4))
+            p = max(together[column][word] if known else 1, 1) / sum(together[column].values())
+            for length, (level, discount) in enumerate(zip(counts[column], discounts), 1):
+                gram = tuple(sequence[at + 3 - length : at + 3])
+                same = {g: n for g, n in level.items() if g[:-1] == gram[:-1]}
+                if total := sum(same.values()):
+                    p = max(level[gram] - discount, 0) / total + sum(min(n, discount) for n in same.values()) / total * p
+            assert np.isclose(found[at, column], p)
+
+
 def test_a_few_wrong_labels_do_not_hide_the_toxic_texts(spark):
     draw = random.Random(6)
     plain = lambda: " ".join(draw.choices(["the", "river", "stone", "walks", "under", "green", "hills", "and", "sings"], k=40))
