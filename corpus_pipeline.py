@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridewash.llm.exact_dedup import exact_groups
-from ridewash.llm.language_id import identify_language, learn_languages
+from ridewash.llm.language_id import identify_languages
 from ridewash.llm.packing import pack_documents
 from ridewash.llm.queries import CONTEXT_TOKENS, END_OF_DOCUMENT, read_documents, read_labels, tokenizer_text
 from ridewash.llm.simhash_dedup import near_duplicate_groups
@@ -21,14 +21,15 @@ KEY = "corpus_row_key"
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents whose toxicity score is under 0.5, learned from the labelled ones."""
+    """The documents whose toxicity score is under 0.5, learned from the labelled ones; null and empty texts stay."""
     model = learn_toxicity(with_labels(docs, read_labels(spark, sf_dir)))
     return docs.filter(toxicity_score(docs, model) < 0.5)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents in a language that the corpus names; null texts and texts without letters go."""
-    return docs.filter(~identify_language(docs, learn_languages(docs))["rejected"])
+    docs = _with_keys(docs)
+    return _only(docs, identify_languages(docs, id_col=KEY).filter("NOT rejected").select("doc_id.row"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,7 +46,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Training sequences of at most 2048 tokens."""
+    """Training sequences of at most 2048 tokens; a null text gives the end mark alone."""
     return pack_documents(docs, tokenizer_text("byte_bpe_50k.json"), END_OF_DOCUMENT, CONTEXT_TOKENS)
 
 
