@@ -77,6 +77,16 @@ TRIP_FILES_SCHEMA = T.StructType(
     ]
 )
 
+RIDER_ACCOUNTS_SCHEMA = T.StructType([T.StructField("ride_id", T.StringType()), T.StructField("rider_id", T.LongType())])
+
+WEATHER_SCHEMA = T.StructType(
+    [
+        T.StructField("observed_at", T.TimestampNTZType()),
+        T.StructField("temperature_c", T.DoubleType()),
+        T.StructField("precipitation_mm", T.DoubleType()),
+    ]
+)
+
 # Columns the cleaning job appends, in output order.
 DURATION_TYPE = T.DecimalType(15, 2)
 CLEAN_EXTRA_SCHEMA = T.StructType(

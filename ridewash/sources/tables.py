@@ -15,9 +15,11 @@ from ridewash.rules import NameRules
 from ridewash.schema import (
     CLEAN_SCHEMA,
     NAME_RULES_SCHEMA,
+    RIDER_ACCOUNTS_SCHEMA,
     STATIONS_SCHEMA,
     TRIP_FILES_SCHEMA,
     TRIPS_SCHEMA,
+    WEATHER_SCHEMA,
     check_schema,
 )
 
@@ -104,6 +106,14 @@ def read_trip_files(spark: SparkSession, table_dir: str) -> DataFrame:
     return read_table(spark, table_path(table_dir, "trip_files"), TRIP_FILES_SCHEMA, "trip_files")
 
 
+def read_rider_accounts(spark: SparkSession, table_dir: str) -> DataFrame:
+    return read_table(spark, table_path(table_dir, "rider_accounts"), RIDER_ACCOUNTS_SCHEMA, "rider_accounts")
+
+
+def read_weather(spark: SparkSession, table_dir: str) -> DataFrame:
+    return read_table(spark, table_path(table_dir, "weather"), WEATHER_SCHEMA, "weather")
+
+
 def read_name_rules_table(spark: SparkSession, table_dir: str) -> DataFrame:
     return read_table(spark, table_path(table_dir, "name_rules"), NAME_RULES_SCHEMA, "name_rules")
 

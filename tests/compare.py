@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("trips", "stations", "name_rules", "trip_files")
+TABLES = ("trips", "stations", "name_rules", "trip_files", "rider_accounts", "weather")
 
 
 def data_root() -> str:
