@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridewash.operators import graph, reach
+from ridewash.operators import graph, hidden_demand, reach, rhythms
 from ridewash.plans.cleaning import cleaned
 from ridewash.sources.tables import scan_trips
 
@@ -46,6 +46,16 @@ def stations_within_30_minutes(spark: SparkSession, table_dir: str) -> DataFrame
     return reach.reachable_within(reach.ride_times(cleaned(spark, table_dir)), minutes=30)
 
 
+def stations_with_alike_rhythms(spark: SparkSession, table_dir: str) -> DataFrame:
+    """For each station, the ten stations used most alike over the day and week."""
+    return rhythms.most_alike(rhythms.station_rhythms(cleaned(spark, table_dir)))
+
+
+def unridden_route_demand(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The monthly rides to expect on routes that nobody has ridden yet."""
+    return hidden_demand.expected_rides(hidden_demand.monthly_routes(cleaned(spark, table_dir)))
+
+
 def station_pagerank(spark: SparkSession, table_dir: str) -> DataFrame:
     """PageRank of cleaned stations in the ride network (damping 0.85)."""
     ranks = graph.pagerank(route_weights(cleaned(spark, table_dir)))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ridewash.operators.chains import shortage_chains
 from ridewash.operators.member import duration_band
 from ridewash.operators.rebalance import rebalancing_moves, station_gains
 from ridewash.operators.shifts import demand_shifts
@@ -105,6 +106,11 @@ def overnight_rebalancing_moves(spark: SparkSession, table_dir: str) -> DataFram
     return rebalancing_moves(station_gains(latest_trip_versions(spark, table_dir), read_stations(spark, table_dir)))
 
 
+def ride_chains_behind_shortages(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The chains of rides that typically come before a docked station runs out of bikes or free docks."""
+    return shortage_chains(latest_trip_versions(spark, table_dir), read_stations(spark, table_dir))
+
+
 def station_demand_shifts(spark: SparkSession, table_dir: str) -> DataFrame:
     """The weeks in which a station's share of all departures changed lastingly."""
     return demand_shifts(merged_cleaned_trips(spark, table_dir))
@@ -196,3 +202,23 @@ SELECT start_station_name_3, count(*) AS casual_rides, count(*) FILTER (WHERE me
   count(*) FILTER (WHERE member_like) / count(*) AS member_like_share
 FROM r JOIN k USING (kind) WHERE member_casual = 'casual' GROUP BY 1
 ORDER BY member_like_rides DESC, member_like_share DESC, start_station_name_3"""
+
+
+# Joins every two rides of a station by time alone.
+RIDE_CHAINS_BEHIND_SHORTAGES_SQL = f"""WITH latest AS ({LATEST_TRIP_VERSIONS_SQL}),
+r AS (SELECT DISTINCT ride_id, start_station_id AS a, started_at AS left_at, end_station_id AS b, ended_at AS reached_at FROM latest
+  WHERE a IS NOT NULL AND b IS NOT NULL AND ended_at >= started_at),
+ends AS (SELECT a AS station_id, left_at AS moment, 1 AS n FROM r UNION ALL SELECT b, reached_at, -1 FROM r),
+flow AS (SELECT station_id, moment, capacity, sum(n) OVER (PARTITION BY station_id, moment::DATE ORDER BY moment) AS n
+  FROM ends JOIN stations USING (station_id) WHERE kind = 'dock' AND capacity > 0),
+s AS (SELECT station_id, 'empty' AS shortage, min(moment) AS short_at FROM flow WHERE n >= capacity GROUP BY station_id, moment::DATE
+  UNION ALL SELECT station_id, 'full', min(moment) FROM flow WHERE -n >= capacity GROUP BY station_id, moment::DATE),
+own AS (SELECT s.*, r.* FROM s JOIN r ON (shortage = 'empty' AND a = station_id AND left_at BETWEEN short_at - INTERVAL 2 HOUR AND short_at AND left_at::DATE = short_at::DATE)
+  OR (shortage = 'full' AND b = station_id AND reached_at BETWEEN short_at - INTERVAL 2 HOUR AND short_at AND reached_at::DATE = short_at::DATE)),
+c AS (SELECT station_id, shortage, short_at, [a, b] AS chain FROM own
+  UNION ALL SELECT station_id, shortage, short_at, [p.a, o.a, o.b]
+  FROM own o JOIN r p ON p.b = o.a AND p.ride_id <> o.ride_id AND p.reached_at BETWEEN o.left_at - INTERVAL 30 MINUTE AND o.left_at),
+n AS (SELECT station_id, shortage, count(*) AS all_shortages FROM s GROUP BY ALL)
+SELECT station_id, shortage, chain, count(DISTINCT short_at) AS shortages, count(DISTINCT short_at) / all_shortages AS share
+FROM c JOIN n USING (station_id, shortage) GROUP BY station_id, shortage, chain, all_shortages
+HAVING count(DISTINCT short_at) >= 2 AND count(DISTINCT short_at) * 5 >= all_shortages"""
