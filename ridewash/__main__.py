@@ -17,7 +17,7 @@ import importlib
 
 from ridewash.session import build_session
 
-JOB_MODULES = ("cleaning", "audits", "analytics", "directory", "files", "approximate", "network", "models")
+JOB_MODULES = ("cleaning", "audits", "analytics", "directory", "files", "approximate", "network", "models", "planning", "riders")
 
 
 def find_job(name: str):
