@@ -1,10 +1,10 @@
 """Streaming versions of the cleaning job and its running aggregates.
 
 Source: a landing folder of Parquet trip files with the declared 14-column
-schema, read one file per micro-batch so that each delivered file is a
-unit of progress.  Progress and aggregation state live in each query's
-checkpoint folder, so a restarted query resumes without losing or
-repeating rows.
+schema.  A micro-batch takes all files that have arrived, up to ``BATCH_BYTES``,
+so a backlog of many small files costs few batches.  Progress and aggregation
+state live in each query's checkpoint folder, so a restarted query resumes
+without losing or repeating rows.
 
 Every aggregate writes each micro-batch's output to its own
 ``epoch=<batch id>`` folder, overwriting that folder if the batch is
@@ -32,17 +32,18 @@ from ridewash.sources.writers import path_exists
 
 
 ANY_AGE = "36500d"
+BATCH_BYTES = 1 << 30
 
 
-def read_trip_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream of delivered trip rows, oldest file first, ``files_per_batch`` files per micro-batch.
+def read_trip_stream(spark: SparkSession, landing: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Stream of delivered trip rows, oldest file first, in micro-batches of whole files with about ``batch_bytes``.
 
     A file counts whatever its age: Spark would otherwise ignore files that are more than a week
     older than the newest one seen.
     """
     return (
         spark.readStream.schema(TRIPS_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", batch_bytes)
         .option("maxFileAge", ANY_AGE)
         .parquet(landing)
     )
@@ -146,6 +147,7 @@ def hourly_departures_stream(
     files: DataFrame | None = None,
     delay_hours: float = 72.0,
     available_now: bool = True,
+    batch_bytes: int = BATCH_BYTES,
 ) -> StreamingQuery:
     """Hourly departures per cleaned start station with late rows dropped.
 
@@ -153,12 +155,13 @@ def hourly_departures_stream(
     ``started_at`` among their rows, cleaned or not, minus ``delay_hours``.
     Rows whose one-hour window ends at or before it are dropped.  A delivery
     may arrive as several Parquet files, one after the other; its parts share
-    one watermark.  Each micro-batch (one file) writes the greatest
-    ``started_at`` before its delivery and up to now to
-    ``<target>/marks/epoch=<id>`` and its window counts to
-    ``<target>/counts/epoch=<id>``; reading sums the counts per window.
-    Replaying a batch overwrites its own folders, and a batch only reads the
-    marks of the one before it, so a restart gives the same rows.
+    one watermark.  A micro-batch may hold many deliveries: they are put in order
+    of arrival, by the times of their files, and each gets its own watermark.
+    The batch writes the last one's mark to ``<target>/marks/epoch=<id>`` and
+    its window counts to ``<target>/counts/epoch=<id>``; reading sums the
+    counts per window.  Replaying a batch overwrites its own folders, and a
+    batch only reads the mark of the one before it, so a restart gives the
+    same rows.
 
     Spark's built-in watermark is not used here because its late-row
     filter lags one further micro-batch behind (it applies the previous
@@ -169,30 +172,33 @@ def hourly_departures_stream(
 
     marks_path, counts_path = f"{target}/marks", f"{target}/counts"
     dim = bounded_broadcast(files.select("file_id")) if files is not None else None
-    delay = _delay_micros(delay_hours)
+    delay = F.lit(-_delay_micros(delay_hours))
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         rows = batch.join(dim, "file_id", "left_semi") if dim is not None else batch
         last_marks = f"{marks_path}/epoch={epoch_id - 1}"
         last = spark.read.schema(MARKS_SCHEMA).parquet(last_marks).first() if path_exists(spark, last_marks) else None
-        file_id, latest = last and last.file_id, last and last.latest
-        own = rows.agg(F.max("file_id").alias("file_id"), F.max("started_at").alias("latest")).first()
-        wm = last.before if last and own.file_id in (None, file_id) else latest
-        marks = (file_id if own.file_id is None else own.file_id, wm, max(filter(None, (latest, own.latest)), default=None))
+        file_id, before, latest = last or (None, None, None)
+        deliveries = rows.groupBy("file_id").agg(F.min("arrived_at").alias("arrived_at"), F.max("started_at").alias("latest"))
+        marks = []
+        for delivery in deliveries.orderBy("arrived_at", "file_id").collect():
+            if delivery.file_id != file_id:
+                file_id, before = delivery.file_id, latest
+            latest = max(filter(None, (latest, delivery.latest)), default=None)
+            marks.append((file_id, before, latest))
         hour = hour_index_floor("started_at")
-        cleaned = clean_trips(rows, rules)
-        if wm is not None:
-            # The mark is a wall-clock time; pass it as text so no zone applies.
-            mark = F.lit(wm.isoformat(sep=" ")).cast("timestamp_ntz")
-            limit = F.timestamp_add("MICROSECOND", F.lit(-delay), mark)
-            cleaned = cleaned.filter(hour_start(hour + 1) > limit)
-        counts = cleaned.groupBy("start_station_name_3", hour_start(hour).alias("window_start")).agg(
+        limits = F.broadcast(spark.createDataFrame(marks, MARKS_SCHEMA).select("file_id", F.timestamp_add("MICROSECOND", delay, "before").alias("limit")))
+        cleaned = clean_trips(rows, rules).join(limits, "file_id")
+        on_time = cleaned.filter(F.col("limit").isNull() | (hour_start(hour + 1) > F.col("limit")))
+        counts = on_time.groupBy("start_station_name_3", hour_start(hour).alias("window_start")).agg(
             F.count(F.lit(1)).alias("departures")
         )
         counts.write.mode("overwrite").parquet(f"{counts_path}/epoch={epoch_id}")
-        spark.createDataFrame([marks], MARKS_SCHEMA).write.mode("overwrite").parquet(f"{marks_path}/epoch={epoch_id}")
+        mark = spark.createDataFrame([(file_id, before, latest)], MARKS_SCHEMA)
+        mark.write.mode("overwrite").parquet(f"{marks_path}/epoch={epoch_id}")
 
-    return _run(read_trip_stream(spark, landing).writeStream.foreachBatch(write), checkpoint, available_now)
+    trips = read_trip_stream(spark, landing, batch_bytes).select("*", F.col("_metadata.file_modification_time").alias("arrived_at"))
+    return _run(trips.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
 def read_hourly_departures(spark: SparkSession, target: str) -> DataFrame:
@@ -229,8 +235,7 @@ def ingest_log_stream(
 ) -> StreamingQuery:
     """Append one log row per delivered file: rows received and rows that pass cleaning.
 
-    Each micro-batch holds whole files, so per-batch counts are per-file
-    counts; a replayed batch overwrites its own log folder, so no file is
+    Each micro-batch holds whole files, and its counts are kept by file; a replayed batch overwrites its own log folder, so no file is
     logged twice.
     """
     dim = bounded_broadcast(files.select("file_id", "file_name", "published_at"))

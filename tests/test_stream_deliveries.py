@@ -1,11 +1,16 @@
 """Deliveries that arrive in several files."""
 
+import os
+
+import pytest
+
 from ridewash.plans.cleaning import clean_trips
 from ridewash.sources.tables import load_name_rules
 from ridewash.streaming import trips as st
 
 
-def test_parts_of_a_delivery_share_one_watermark(spark, sf001, tmp_path):
+@pytest.mark.parametrize("batch_bytes, batches", [(1, 4), (st.BATCH_BYTES, 1)])
+def test_parts_of_a_delivery_share_one_watermark(spark, sf001, tmp_path, batch_bytes, batches):
     from pyspark.sql import functions as F
 
     from ridewash.schema import RAW_COLUMNS
@@ -18,5 +23,6 @@ def test_parts_of_a_delivery_share_one_watermark(spark, sf001, tmp_path):
         rows = row.withColumn("started_at", start).withColumn("ended_at", start + F.expr("INTERVAL 20 MINUTES"))
         rows.withColumn("file_id", F.lit(file_id).cast("long")).coalesce(1).write.mode("append").parquet(landing)
     out, rules = str(tmp_path / "out"), load_name_rules(spark, sf001)
-    st.hourly_departures_stream(spark, landing, out, str(tmp_path / "checkpoint"), rules).awaitTermination()
+    st.hourly_departures_stream(spark, landing, out, str(tmp_path / "checkpoint"), rules, batch_bytes=batch_bytes).awaitTermination()
     assert sorted(r.window_start.day for r in st.read_hourly_departures(spark, out).collect()) == [1, 2, 20]
+    assert len(os.listdir(f"{out}/marks")) == batches
