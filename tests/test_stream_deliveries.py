@@ -5,7 +5,8 @@ import os
 import pytest
 
 from ridewash.plans.cleaning import clean_trips
-from ridewash.sources.tables import load_name_rules
+from ridewash.sources.tables import load_name_rules, read_stations, read_trip_files, scan_trips
+from ridewash.streaming import alerts
 from ridewash.streaming import trips as st
 
 
@@ -26,3 +27,20 @@ def test_parts_of_a_delivery_share_one_watermark(spark, sf001, tmp_path, batch_b
     st.hourly_departures_stream(spark, landing, out, str(tmp_path / "checkpoint"), rules, batch_bytes=batch_bytes).awaitTermination()
     assert sorted(r.window_start.day for r in st.read_hourly_departures(spark, out).collect()) == [1, 2, 20]
     assert len(os.listdir(f"{out}/marks")) == batches
+
+
+@pytest.fixture
+def landing(spark, sf001, tmp_path):
+    """A folder in which five files have arrived."""
+    scan_trips(spark, sf001).limit(500).repartition(5).write.parquet(str(tmp_path / "landing"))
+    return str(tmp_path / "landing")
+
+
+def batches_of(checkpoint):
+    return [name for name in os.listdir(f"{checkpoint}/commits") if name.isdigit()]
+
+
+def test_station_counts_take_waiting_files_at_once(spark, sf001, landing, tmp_path):
+    out, checkpoint = str(tmp_path / "out"), str(tmp_path / "checkpoint")
+    st.station_counts_stream(spark, landing, out, checkpoint, load_name_rules(spark, sf001)).awaitTermination()
+    assert batches_of(checkpoint) == ["0"]
