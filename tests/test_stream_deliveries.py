@@ -56,3 +56,9 @@ def test_cleaning_takes_waiting_files_at_once(spark, sf001, landing, tmp_path):
     out, checkpoint = str(tmp_path / "out"), str(tmp_path / "checkpoint")
     st.clean_stream(spark, landing, out, checkpoint, load_name_rules(spark, sf001)).awaitTermination()
     assert batches_of(checkpoint) == ["0"]
+
+
+def test_ingest_log_takes_waiting_files_at_once(spark, sf001, landing, tmp_path):
+    out, checkpoint = str(tmp_path / "out"), str(tmp_path / "checkpoint")
+    st.ingest_log_stream(spark, landing, out, checkpoint, load_name_rules(spark, sf001), read_trip_files(spark, sf001)).awaitTermination()
+    assert batches_of(checkpoint) == ["0"]
