@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from compare import scale_dir
 from ridewash.operators.directory import closest_directory_names
+from ridewash.operators.reach import reachable_within
 from ridewash.operators.rebalance import cheapest_flow
 from ridewash.operators.shifts import best_cuts
 from ridewash.plans import directory, network, planning
@@ -128,6 +129,20 @@ def test_shortest_chains_match_dijkstra(spark):
     assert found == wanted and any(b not in ways[a] or t < ways[a][b] for (a, b), t in found.items())
 
 
+def test_shortest_chains_across_strips_of_stations(spark):
+    """A made-up ring of 23 stations with a few shortcuts, in strips of about four stations."""
+    draw, n = np.random.default_rng(4), 23
+    time = np.full((n, n), 10**6)
+    time[np.arange(n), (np.arange(n) + 1) % n] = draw.integers(1000, 3000, n)
+    time[draw.integers(0, n, 9), draw.integers(0, n, 9)] = draw.integers(2000, 40000, 9)
+    rides = [(f"s{a}", f"s{b}", int(time[a, b])) for a in range(n) for b in range(n) if a != b and time[a, b] < 10**6]
+    for change in range(n):
+        time = np.minimum(time, time[:, change, None] + time[change])
+    found = reachable_within(spark.createDataFrame(rides, "from_station string, to_station string, time long"), 30, tile_rows=4).collect()
+    wanted = {(f"s{a}", f"s{b}", int(time[a, b])) for a in range(n) for b in range(n) if a != b and time[a, b] <= 30000}
+    assert {(r.from_station, r.to_station, int(r.minutes * 1000)) for r in found} == wanted and len(found) == len(wanted)
+
+
 def all_cuts(weeks, least, start=0):
     yield []
     for cut in range(start + least, weeks - least + 1):
