@@ -12,6 +12,8 @@ from ridewash.functions.geo import EARTH_RADIUS_KM
 MOVES = "day date, from_station_id string, to_station_id string, bikes long, distance_km double"
 # Ways whose lengths differ by less than this, in km, are equally long.
 SAME_KM = 1e-9
+# Tasks among which the days are dealt out.
+DAY_TASKS = 200
 
 
 def station_gains(rides: DataFrame, stations: DataFrame) -> DataFrame:
@@ -32,9 +34,10 @@ def rebalancing_moves(gains: DataFrame) -> DataFrame:
     """The moves that undo each day's ``gains`` with the fewest bike kilometres.
 
     Stations that gained bikes send them to those that lost some, until one side is settled.  A day has
-    at most one row for each station, however many rides it had, so each is planned in one task.
+    at most one row for each station, however many rides it had, so each is planned in one task.  Its rows
+    are few but take long, so the number of tasks is fixed: Spark would choose it by the rows' size.
     """
-    return gains.select("day", "station_id", "gain", "lat", "lng").groupBy("day").applyInPandas(_moves_of_day, MOVES)
+    return gains.select("day", "station_id", "gain", "lat", "lng").repartition(DAY_TASKS, "day").groupBy("day").applyInPandas(_moves_of_day, MOVES)
 
 
 def _moves_of_day(gains: pd.DataFrame) -> pd.DataFrame:

@@ -1,5 +1,6 @@
 """Searches for the best moves, names, chains and cuts, each against trying everything."""
 
+import datetime as dt
 import heapq
 import itertools
 import math
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from compare import scale_dir
 from ridewash.operators.directory import closest_directory_names
 from ridewash.operators.reach import reachable_within
-from ridewash.operators.rebalance import cheapest_flow
+from ridewash.operators.rebalance import cheapest_flow, rebalancing_moves
 from ridewash.operators.shifts import best_cuts
 from ridewash.plans import directory, network, planning
 from ridewash.plans.cleaning import cleaned
@@ -42,6 +43,13 @@ def km(a, b):
     return 2 * 6371.0 * math.asin(math.sqrt(math.sin((q - p) / 2) ** 2 + math.cos(p) * math.cos(q) * math.sin((m - l) / 2) ** 2))
 
 
+def test_nights_are_planned_in_tasks_of_their_own(spark):
+    gains = [(dt.date(2023, 1, day), name, gain, 41.0, lng) for day in range(1, 21) for name, gain, lng in (("a", 2, -87.0), ("b", -2, -87.5))]
+    moves = rebalancing_moves(spark.createDataFrame(gains, "day date, station_id string, gain long, lat double, lng double"))
+    tasks = [r.task for r in moves.select(F.spark_partition_id().alias("task")).collect()]
+    assert len(tasks) == 20 and len(set(tasks)) > 10
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_no_change_of_a_nights_moves_saves_driving(spark, scale):
     folder = scale_dir(scale)
