@@ -33,6 +33,18 @@ from ridewash.sources.writers import path_exists
 
 ANY_AGE = "36500d"
 BATCH_BYTES = 1 << 30
+# Tasks that list the files of a micro-batch; Spark would start one for each file.
+LISTING_TASKS = 32
+
+
+def stream_session(spark: SparkSession) -> SparkSession:
+    """A session for one stream query, with the settings of ``spark`` but for those that many small files need."""
+    own = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name):
+            own.conf.set(name, value)
+    own.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", LISTING_TASKS)
+    return own
 
 
 def read_trip_stream(spark: SparkSession, landing: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
@@ -42,7 +54,8 @@ def read_trip_stream(spark: SparkSession, landing: str, batch_bytes: int = BATCH
     older than the newest one seen.
     """
     return (
-        spark.readStream.schema(TRIPS_SCHEMA)
+        stream_session(spark)
+        .readStream.schema(TRIPS_SCHEMA)
         .option("maxBytesPerTrigger", batch_bytes)
         .option("maxFileAge", ANY_AGE)
         .parquet(landing)

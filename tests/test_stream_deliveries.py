@@ -46,6 +46,12 @@ def test_station_counts_take_waiting_files_at_once(spark, sf001, landing, tmp_pa
     assert batches_of(checkpoint) == ["0"]
 
 
+def test_streams_list_many_files_in_few_tasks(spark, landing):
+    own = st.read_trip_stream(spark, landing).sparkSession
+    assert int(own.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism")) == st.LISTING_TASKS
+    assert own.conf.get("spark.sql.session.timeZone") == spark.conf.get("spark.sql.session.timeZone")
+
+
 def test_alerts_take_waiting_files_at_once(spark, sf001, landing, tmp_path):
     ends, checkpoint = str(tmp_path / "ends"), str(tmp_path / "checkpoint")
     alerts.ride_versions_stream(spark, landing, ends, checkpoint, read_trip_files(spark, sf001), read_stations(spark, sf001)).awaitTermination()
