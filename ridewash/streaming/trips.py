@@ -35,26 +35,35 @@ ANY_AGE = "36500d"
 BATCH_BYTES = 1 << 30
 # Tasks that list the files of a micro-batch; Spark would start one for each file.
 LISTING_TASKS = 32
+# A few thousand stations need few state stores, and each costs files in every micro-batch.
+STATION_STATE_PARTITIONS = 16
 
 
-def stream_session(spark: SparkSession) -> SparkSession:
-    """A session for one stream query, with the settings of ``spark`` but for those that many small files need."""
+def stream_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
+    """A session for one stream query, with the settings of ``spark`` but for those that many small files need.
+
+    A query keeps the number of its state stores for as long as its checkpoint lives.
+    """
     own = spark.newSession()
     for name, value in spark.conf.getAll.items():
         if spark.conf.isModifiable(name):
             own.conf.set(name, value)
     own.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", LISTING_TASKS)
+    if state_partitions:
+        own.conf.set("spark.sql.shuffle.partitions", min(state_partitions, int(spark.conf.get("spark.sql.shuffle.partitions"))))
     return own
 
 
-def read_trip_stream(spark: SparkSession, landing: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+def read_trip_stream(
+    spark: SparkSession, landing: str, batch_bytes: int = BATCH_BYTES, state_partitions: int | None = None
+) -> DataFrame:
     """Stream of delivered trip rows, oldest file first, in micro-batches of whole files with about ``batch_bytes``.
 
     A file counts whatever its age: Spark would otherwise ignore files that are more than a week
     older than the newest one seen.
     """
     return (
-        stream_session(spark)
+        stream_session(spark, state_partitions)
         .readStream.schema(TRIPS_SCHEMA)
         .option("maxBytesPerTrigger", batch_bytes)
         .option("maxFileAge", ANY_AGE)
@@ -124,7 +133,7 @@ def station_counts_stream(
 ) -> StreamingQuery:
     """Running count of cleaned trips per start station, kept in the query's state store."""
     counts = (
-        clean_trips(read_trip_stream(spark, landing), rules)
+        clean_trips(read_trip_stream(spark, landing, state_partitions=STATION_STATE_PARTITIONS), rules)
         .groupBy("start_station_name_3")
         .agg(F.count(F.lit(1)).alias("count_station"))
     )

@@ -46,6 +46,13 @@ def test_station_counts_take_waiting_files_at_once(spark, sf001, landing, tmp_pa
     assert batches_of(checkpoint) == ["0"]
 
 
+def test_station_counts_keep_few_state_stores(spark, sf001, landing, tmp_path):
+    many, checkpoint = spark.newSession(), str(tmp_path / "checkpoint")
+    many.conf.set("spark.sql.shuffle.partitions", 40)
+    st.station_counts_stream(many, landing, str(tmp_path / "out"), checkpoint, load_name_rules(spark, sf001)).awaitTermination()
+    assert sum(name.isdigit() for name in os.listdir(f"{checkpoint}/state/0")) == st.STATION_STATE_PARTITIONS
+
+
 def test_streams_list_many_files_in_few_tasks(spark, landing):
     own = st.read_trip_stream(spark, landing).sparkSession
     assert int(own.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism")) == st.LISTING_TASKS
