@@ -20,9 +20,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ridewash.operators.versions import file_rank
 from ridewash.schema import RAW_COLUMNS
-from ridewash.streaming.trips import ANY_AGE, _epoch_writer, _run, read_latest_per_key, read_trip_stream
+from ridewash.streaming.trips import ANY_AGE, _epoch_writer, _run, read_latest_per_key, read_trip_stream, stream_session
 
-ENDS_SCHEMA = "station_id string, day date, moment timestamp_ntz, bikes_out int, row string, current boolean"
+ENDS_SCHEMA = "station_id string, day date, moment timestamp_ntz, bikes_out int, row long, current boolean"
 
 ALERTS_SCHEMA = T.StructType(
     [
@@ -44,8 +44,9 @@ def ride_versions_stream(
 ) -> StreamingQuery:
     """Write the departures and arrivals at docked stations of every ride that a file delivers to ``ends``."""
     docks = docks_with_capacity(stations).select("station_id")
-    # The text of a whole row tells copies, which count once, from different rows of a ride.
-    row = F.sha2(F.to_json(F.struct(*RAW_COLUMNS)), 256)
+    # A hash of the whole row tells copies, which count once, from different rows of a ride.  The hash passes
+    # over missing values, so it has to be told where they are.
+    row = F.xxhash64(*RAW_COLUMNS, *[F.isnull(name) for name in RAW_COLUMNS])
     version = F.struct(
         file_rank(F.col("published_at"), F.col("file_id")).alias("file"), row.alias("row"), "start_station_id", "started_at", "end_station_id", "ended_at"
     )
@@ -80,7 +81,8 @@ def first_shortages(days: DataFrame) -> DataFrame:
     station's capacity.
     """
     keys = ["station_id", "day", "capacity"]
-    ends = days.select(*keys, F.explode("ends").alias("end")).select(*keys, "end.*")
+    # All steps work within a station's day, so it is brought together once, while it is still one row.
+    ends = days.repartition("station_id", "day").select(*keys, F.explode("ends").alias("end")).select(*keys, "end.*")
     current = ends.groupBy(*keys, "row", "moment", "bikes_out").agg(F.min("current").alias("current"))
     moments = current.groupBy(*keys, "moment").agg(F.sum(F.when(F.col("current"), F.col("bikes_out"))).alias("bikes_out"))
     so_far = Window.partitionBy(*keys).orderBy("moment")
@@ -98,7 +100,7 @@ def station_alerts_stream(
     no alert, or no longer one.
     """
     docks = docks_with_capacity(stations)
-    changes = spark.readStream.schema(ENDS_SCHEMA).option("maxFileAge", ANY_AGE).parquet(f"{ends}/epoch=*")
+    changes = stream_session(spark).readStream.schema(ENDS_SCHEMA).option("maxFileAge", ANY_AGE).parquet(f"{ends}/epoch=*")
     days = changes.groupBy("station_id", "day").agg(F.collect_set(F.struct("row", "moment", "bikes_out", "current")).alias("ends"))
     write_epoch = _epoch_writer(target)
 
