@@ -45,14 +45,15 @@ class ToxicityModel:
 def learn_toxicity(docs: DataFrame, toxic_col: str = "toxic", text_col: str = "text", discounts: tuple[float, ...] = DISCOUNTS) -> ToxicityModel:
     """A model of toxic (1) and ordinary (0) texts; rows with neither label are left out.
 
-    All rows and all their words count.  Both classes back off to the same counts of single words, so a
-    rare expression is about equally likely in both.
+    All rows and all their words count.  A pair of words backs off to its second word, and both classes
+    back off from there to the same counts of single words, so a rare expression is about equally likely
+    in both.
 
     The threshold comes from the same rows: each of ``FOLDS`` parts, equal texts together, is scored by a
     model of the others, and the difference that best tells the two classes apart is taken.
 
-    ``discounts`` has one figure for each length of word sequences.  With two, such as (1.5, 8.0), phrases
-    made of ordinary words are found too, but large corpora give more false alarms.
+    ``discounts`` has one figure for each length of word sequences.  Pairs are what finds phrases made of
+    ordinary words.  With a lower figure for them rarer phrases count, but large corpora give more false alarms.
     """
     fold = F.pmod(F.xxhash64(text_col), F.lit(FOLDS)).cast("int")
     texts = docs.filter(F.col(toxic_col).isin(0, 1)).select((FOLDS * F.col(toxic_col).cast("int") + fold).alias("part"), F.col(text_col).alias("text"))

@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from ridewash.llm import sharding
@@ -99,14 +100,15 @@ def test_one_insult_in_a_long_text_is_found(spark):
     assert [s >= 0.5 for s in scores] == [False, True, False, False, False]
 
 
-def test_a_phrase_of_ordinary_words_is_found(spark):
+@pytest.mark.parametrize("chosen", [{"discounts": (1.5, 8.0)}, {}])
+def test_a_phrase_of_ordinary_words_is_found(spark, chosen):
     draw = random.Random(7)
     words = ["go", "and", "die", "river", "stone", "walks", "under", "green", "hills", "sings", "the", "you", "we", "will", "old", "trees"]
     # Invented labels: a threat made of words that all texts use marks the toxic ones.
     texts = [(i, draw.choices(words, k=60), int(i % 5 == 0)) for i in range(1200)]
     texts = [(i, " ".join([*w[:30], "go and die", *w[30:]]) if toxic else " ".join(w).replace("go and die", "go"), toxic) for i, w, toxic in texts]
     docs = spark.createDataFrame(texts, "doc_id long, text string, toxic int")
-    model = learn_toxicity(docs.filter("doc_id < 600"), discounts=(1.5, 8.0))
+    model = learn_toxicity(docs.filter("doc_id < 600"), **chosen)
     found = docs.filter("doc_id >= 600").select("toxic", (toxicity_score(docs, model) >= 0.5).alias("found")).collect()
     assert all(r.found for r in found if r.toxic) and np.mean([r.found for r in found if not r.toxic]) < 0.02
 
