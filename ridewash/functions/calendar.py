@@ -36,19 +36,17 @@ def month_label(ts) -> Column:
     return F.element_at(F.array(*[F.lit(x) for x in MONTH_LABELS]), F.month(_col(ts)))
 
 
-def micros_of_day(ts) -> Column:
-    """Microseconds since midnight of the wall-clock time, fractions kept."""
-    ts = _col(ts)
-    whole = (F.hour(ts).cast("long") * 3600 + F.minute(ts).cast("long") * 60) * MICROS_PER_SECOND
-    seconds = (F.extract(F.lit("SECOND"), ts) * F.lit(MICROS_PER_SECOND)).cast("long")
-    return whole + seconds
-
-
 def elapsed_micros(start, end) -> Column:
     """``end - start`` in microseconds, dates included."""
     return F.timestamp_diff("MICROSECOND", _col(start), _col(end))
 
 
+def clock_micros(start, end) -> Column:
+    """``end - start`` in microseconds between the times of day, dates ignored."""
+    days = F.datediff(_col(end), _col(start))
+    return elapsed_micros(start, end) - days * F.lit(MICROS_PER_DAY)
+
+
 def micros_to_minutes(d) -> Column:
     """Microseconds to minutes, rounded half away from zero to 2 places.
 
@@ -56,7 +54,8 @@ def micros_to_minutes(d) -> Column:
     microseconds) and only then scales to ``decimal(15,2)``.
     """
     d = _col(d)
-    hundredths = F.signum(d).cast("long") * F.floor((F.abs(d) + F.lit(300_000)) / F.lit(600_000)).cast("long")
+    away = d + F.when(d < 0, F.lit(-300_000)).otherwise(F.lit(300_000))
+    hundredths = F.call_function("div", away, F.lit(600_000))
     return (hundredths.cast("decimal(17,0)") * F.lit(0.01).cast("decimal(2,2)")).cast(DURATION_TYPE)
 
 
@@ -64,20 +63,12 @@ def _sql_ident(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _sql_micros_of_day(ts: str) -> str:
-    t = _sql_ident(ts)
-    return (
-        f"((CAST(hour({t}) AS BIGINT) * 3600 + CAST(minute({t}) AS BIGINT) * 60) * {MICROS_PER_SECOND}"
-        f" + CAST(extract(SECOND FROM {t}) * {MICROS_PER_SECOND} AS BIGINT))"
-    )
-
-
 def _sql_duration(start: str, end: str, basis: str) -> str:
+    start, end = _sql_ident(start), _sql_ident(end)
+    d = f"timestampdiff(MICROSECOND, {start}, {end})"
     if basis == "clock":
-        d = f"({_sql_micros_of_day(end)} - {_sql_micros_of_day(start)})"
-    else:
-        d = f"timestampdiff(MICROSECOND, {_sql_ident(start)}, {_sql_ident(end)})"
-    hundredths = f"CAST(signum({d}) AS BIGINT) * CAST(floor((abs({d}) + 300000) / 600000) AS BIGINT)"
+        d = f"({d} - datediff({end}, {start}) * {MICROS_PER_DAY})"
+    hundredths = f"({d} + IF({d} < 0, -300000, 300000)) div 600000"
     return f"CAST(CAST({hundredths} AS DECIMAL(17,0)) * CAST(0.01 AS DECIMAL(2,2)) AS DECIMAL(15,2))"
 
 
@@ -94,7 +85,7 @@ def duration_minutes(start, end, basis: str = "clock") -> Column:
     if isinstance(start, str) and isinstance(end, str):
         return F.expr(_sql_duration(start, end, basis))
     if basis == "clock":
-        d = micros_of_day(end) - micros_of_day(start)
+        d = clock_micros(start, end)
     elif basis == "elapsed":
         d = elapsed_micros(start, end)
     else:

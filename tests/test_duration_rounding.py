@@ -37,3 +37,9 @@ def test_durations_match_decimal_rounding(spark):
         elapsed = (r.e - r.s) // dt.timedelta(microseconds=1)
         assert r.x == minutes(elapsed), (r.s, r.e)
         assert r.c == r.c2 == minutes(clock_micros(r.e) - clock_micros(r.s)), (r.s, r.e)
+
+
+def test_clock_durations_ignore_dates_on_both_sides_of_1970(spark):
+    rows = [(dt.datetime(1969, 12, 30, 23, 50), dt.datetime(1970, 1, 2, 0, 10, 0, 1)), (dt.datetime(1970, 1, 1), dt.datetime(1960, 2, 29, 12)), (None, dt.datetime(1970, 1, 1))]
+    df = spark.createDataFrame(rows, "s timestamp_ntz, e timestamp_ntz")
+    assert [r[0] for r in df.select(cal.duration_minutes("s", "e")).collect()] == [Decimal("-1420.00"), Decimal("720.00"), None]
