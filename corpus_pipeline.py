@@ -15,7 +15,7 @@ from ridewash.llm.packing import pack_documents
 from ridewash.llm.queries import CONTEXT_TOKENS, END_OF_DOCUMENT, read_documents, read_labels, tokenizer_text
 from ridewash.llm.simhash_dedup import near_duplicate_groups
 from ridewash.llm.toxicity import learn_toxicity, toxicity_score, with_labels
-from ridewash.session import stored, work_path
+from ridewash.session import work_path
 
 KEY = "corpus_row_key"
 
@@ -29,20 +29,21 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents in a language that the corpus names; null texts and texts without letters go."""
     docs = _with_keys(docs)
-    return _only(docs, identify_languages(docs, id_col=KEY).filter("NOT rejected").select("doc_id.row"))
+    known = identify_languages(docs, id_col=KEY).filter("NOT rejected").select(F.col("doc_id").alias(KEY))
+    return docs.join(known, KEY, "left_semi").drop(KEY)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row of each group of texts that are equal apart from white space."""
     docs = _with_keys(docs)
-    return _only(docs, exact_groups(docs, id_col=KEY).filter("kept").select("doc_id.row"))
+    return _one_row_each(docs, exact_groups(docs, id_col=KEY).filter("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row of each near-duplicate group: 4-word shingles, at most 4 different bits."""
     docs = _with_keys(docs)
     groups = near_duplicate_groups(docs, shingle_words=4, radius=4, id_col=KEY)
-    return _only(docs, groups.filter("doc_id.row = component_id.row").select("doc_id.row"))
+    return _one_row_each(docs, groups.filter("doc_id = component_id"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,18 +52,18 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def _with_keys(docs: DataFrame) -> DataFrame:
-    """``docs`` with a key for each row, which sorts by doc_id, nulls last, and tells repeated rows apart.
+    """``docs`` with a key for each row, which sorts by doc_id, nulls last, and tells different texts apart.
 
-    The rows are stored with their keys, as a second run of the plan could number them differently.
+    The key follows from the row alone, so a second run of the plan gives the same one, and no copy
+    of the texts has to be stored with it.
     """
-    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.monotonically_increasing_id().alias("row"))
-    return stored(docs.withColumn(KEY, key), "corpus-keys")
+    digest = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
+    return docs.withColumn(KEY, F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", digest.alias("digest")))
 
 
-def _only(docs: DataFrame, rows: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose keys hold one of the numbers in ``rows``."""
-    kept = rows.select(F.col("row").alias("kept_row"))
-    return docs.join(kept, docs[KEY]["row"] == kept["kept_row"], "left_semi").drop(KEY)
+def _one_row_each(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each key in the doc_id column of ``chosen``, however often the row is repeated."""
+    return docs.dropDuplicates([KEY]).join(chosen.select(F.col("doc_id").alias(KEY)), KEY, "left_semi").drop(KEY)
 
 
 STAGES = [

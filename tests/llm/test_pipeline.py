@@ -1,10 +1,14 @@
 """The corpus pipeline's stages on small invented documents."""
 
+import random
+from pathlib import Path
+
 import corpus_pipeline
 import pytest
 from pyspark.sql import functions as F
 
 from ridewash.llm.queries import read_documents
+from ridewash.session import checkpoint_root
 from tests.llm.rows import SCHEMA, documents, sentence
 
 
@@ -45,6 +49,18 @@ def test_repeated_rows_and_rows_without_an_id_are_kept_once(spark, folder, stage
     assert sorted((str(r.doc_id), texts.index(r.text)) for r in kept.collect()) == [("1", 0), ("3", 2), ("None", 1)]
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies])
+def test_dedup_stages_store_no_copy_of_the_texts(spark, folder, stage):
+    rnd = random.Random(5)
+    texts = [rnd.randbytes(100_000).hex(" ", 4) for _ in range(40)]
+    docs = documents(spark, list(enumerate(texts)))
+    work = Path(checkpoint_root(spark).removeprefix("file:"))
+    size = lambda: sum(p.stat().st_size for p in work.rglob("*") if p.is_file())
+    before = size()
+    assert stage(spark, docs, folder).count() == len(texts)
+    assert size() - before < sum(map(len, texts)) / 2
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_stages_take_odd_and_empty_tables(spark, folder, name, stage):
     assert stage(spark, documents(spark, []), folder).count() == 0
